@@ -1,0 +1,70 @@
+"""Each job against its reference SQL (DuckDB) over the stored sf0.01 tables."""
+
+import datetime as dt
+import decimal
+import os
+
+import duckdb
+import pytest
+
+from tickerbook import jobs
+from tickerbook.plans import reference_sql as R
+
+TABLES = ["payloads", "quotes_daily", "balance_sheets", "cashflow_statements", "income_statements", "dividend_events"]
+
+CASES = {
+    "dividend_yield": R.DIVIDEND_YIELD_SQL,
+    "dividend_yield_yearly_avg": R.DIVIDEND_YIELD_YEARLY_AVG_SQL,
+    "dividend_full_coverage_stocks": R.DIVIDEND_FULL_COVERAGE_SQL,
+    "top_yield_stocks": R.TOP_YIELD_STOCKS_SQL,
+    "trading_calendar": R.TRADING_CALENDAR_SQL,
+    "last_market_date": R.LAST_MARKET_DATE_SQL,
+    "next_exdividend_date": R.NEXT_EXDIVIDEND_DATE_SQL,
+    "dividend_fill": R.DIVIDEND_FILL_SQL,
+    "dividend_fill_by_year": R.DIVIDEND_FILL_BY_YEAR_SQL,
+    "dividend_fill_summary": R.DIVIDEND_FILL_SUMMARY_SQL,
+    "pre_ex_price_check": R.PRE_EX_PRICE_CHECK_SQL,
+    "quote_duplicate_report": R.QUOTE_DUPLICATE_REPORT_SQL,
+    "quote_gaps": R.QUOTE_GAPS_SQL,
+    "market_daily_turnover": R.MARKET_DAILY_TURNOVER_SQL,
+    "quote_report_lines": R.QUOTE_REPORT_LINES_SQL,
+    "income_ratio": R.INCOME_RATIO_SQL,
+    "debt_ratio_history": R.DEBT_RATIO_HISTORY_SQL,
+    "debt_ratio_latest": R.DEBT_RATIO_LATEST_SQL,
+    "cashflow_ratio": R.CASHFLOW_RATIO_SQL,
+    "statement_coverage": R.STATEMENT_COVERAGE_SQL,
+    "loaded_periods": R.LOADED_PERIODS_SQL,
+    "period_list": R.PERIOD_LIST_SQL,
+    "top_traded_securities_approx": R.TOP_TRADED_SECURITIES_SQL,
+}
+
+
+def _norm(value):
+    if isinstance(value, (float, decimal.Decimal)):
+        return round(float(value), 6)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    return value
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    con = duckdb.connect()
+    folder = os.path.join(data_root, "sf0.01")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, duck, mid_dir, name):
+    df = getattr(jobs, name)(spark, mid_dir)
+    want = duck.execute(CASES[name])
+    columns = [d[0] for d in want.description]
+    expected = _rows(want.fetchall())
+    assert columns == df.columns
+    assert _rows(df.collect()) == expected

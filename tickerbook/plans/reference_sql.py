@@ -1,0 +1,268 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is a self-contained query over the stored tables registered as
+views under their own names. The tests run them next to the Spark jobs and
+compare the results, which checks the Spark plans against a second, plain
+statement of the same rules.
+"""
+
+# Text helpers shared by the statements below: strip Unicode white space,
+# recognise a plain number, read year/month/day with slashes.
+_STRIP = r"regexp_replace({x}, '^[\s\p{{Zs}}]+|[\s\p{{Zs}}]+$', '', 'g')"
+_PLAIN = r"regexp_full_match({x}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+
+def _strip(x: str) -> str:
+    return _STRIP.format(x=x)
+
+
+def _plain(x: str) -> str:
+    return _PLAIN.format(x=x)
+
+
+_DATE = (
+    "try_cast(regexp_extract({s}, '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})$', 1) || '-' || "
+    "lpad(regexp_extract({s}, '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})$', 2), 2, '0') || '-' || "
+    "lpad(regexp_extract({s}, '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})$', 3), 2, '0') AS DATE)"
+)
+
+DIVIDEND_YIELD_SQL = f"""
+WITH kept AS (
+  SELECT *,
+    {_strip('pre_ex_dividend_close_price')} AS p_txt,
+    {_strip('rights_dividend_value')} AS d_txt,
+    {_strip('ex_dividend_date')} AS e_txt
+  FROM dividend_events
+  WHERE rights_dividend_value IS NOT NULL AND rights_dividend_value <> '-'
+    AND NOT coalesce({_plain(_strip('rights_dividend_value'))}
+                     AND try_cast({_strip('rights_dividend_value')} AS DOUBLE) = 0, false)
+    AND pre_ex_dividend_close_price IS NOT NULL AND pre_ex_dividend_close_price <> '-'
+    AND dropa IS NOT NULL AND dropb IS NOT NULL
+), typed AS (
+  SELECT {_DATE.format(s='e_txt')} AS ex_dividend_date, stock_code,
+    CAST(CASE WHEN {_plain('p_txt')} THEN try_cast(p_txt AS DECIMAL(10,2)) END AS DOUBLE) AS price,
+    CAST(CASE WHEN {_plain('d_txt')} THEN try_cast(d_txt AS DECIMAL(10,4)) END AS DOUBLE) AS dividend
+  FROM kept
+)
+SELECT ex_dividend_date, stock_code, price AS pre_ex_dividend_close_price,
+  dividend AS rights_dividend_value,
+  CASE WHEN price <> 0 THEN round_even(dividend / price * 100 * 1000, 0) / 1000 END AS dividend_yield
+FROM typed WHERE ex_dividend_date IS NOT NULL
+"""
+
+DIVIDEND_YIELD_YEARLY_AVG_SQL = f"""
+WITH y AS ({DIVIDEND_YIELD_SQL}),
+g AS (
+  SELECT stock_code, year(ex_dividend_date) AS yr, avg(dividend_yield) AS avg_dividend_yield
+  FROM y WHERE year(ex_dividend_date) BETWEEN 2020 AND 2024 GROUP BY 1, 2
+)
+SELECT make_date(yr, 1, 1) AS format_year, stock_code, avg_dividend_yield FROM g
+WHERE stock_code IN (SELECT stock_code FROM g GROUP BY 1 HAVING count(*) = 5)
+"""
+
+DIVIDEND_FULL_COVERAGE_SQL = f"""
+WITH y AS ({DIVIDEND_YIELD_SQL})
+SELECT stock_code, CAST(count(DISTINCT year(ex_dividend_date)) AS INTEGER) AS years_paid,
+  CAST(count(*) AS BIGINT) AS events
+FROM y WHERE year(ex_dividend_date) BETWEEN 2020 AND 2024
+GROUP BY 1 HAVING count(DISTINCT year(ex_dividend_date)) = 5
+"""
+
+TOP_YIELD_STOCKS_SQL = f"""
+WITH y AS ({DIVIDEND_YIELD_SQL}),
+m AS (
+  SELECT CAST(year(ex_dividend_date) AS INTEGER) AS year, stock_code, avg(dividend_yield) AS avg_dividend_yield
+  FROM y GROUP BY 1, 2 HAVING avg(dividend_yield) IS NOT NULL
+),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY avg_dividend_yield DESC) AS INTEGER) AS rank FROM m)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+TRADING_CALENDAR_SQL = """
+SELECT record_date, CAST(row_number() OVER (ORDER BY record_date) AS INTEGER) AS day_no
+FROM (SELECT DISTINCT record_date FROM quotes_daily)
+"""
+
+LAST_MARKET_DATE_SQL = "SELECT max(record_date) AS last_date FROM quotes_daily"
+
+NEXT_EXDIVIDEND_DATE_SQL = f"""
+WITH d AS (SELECT DISTINCT stock_code, ex_dividend_date FROM ({DIVIDEND_YIELD_SQL}))
+SELECT stock_code, ex_dividend_date,
+  lead(ex_dividend_date) OVER (PARTITION BY stock_code ORDER BY ex_dividend_date) AS next_ex_dividend_date
+FROM d
+"""
+
+DIVIDEND_FILL_SQL = f"""
+WITH ev AS (SELECT stock_code, ex_dividend_date, pre_ex_dividend_close_price AS p FROM ({DIVIDEND_YIELD_SQL})),
+cal AS (SELECT record_date, row_number() OVER (ORDER BY record_date) AS n FROM (SELECT DISTINCT record_date FROM quotes_daily)),
+px AS (SELECT stock_code, record_date, max(highest_price) AS h FROM quotes_daily GROUP BY 1, 2),
+nx AS (
+  SELECT stock_code, ex_dividend_date,
+    coalesce(lead(ex_dividend_date) OVER (PARTITION BY stock_code ORDER BY ex_dividend_date),
+             (SELECT max(record_date) FROM quotes_daily)) AS end_date
+  FROM (SELECT DISTINCT stock_code, ex_dividend_date FROM ev)
+),
+hit AS (
+  SELECT e.stock_code, e.ex_dividend_date, e.p, min(x.record_date) AS hit_date
+  FROM (SELECT DISTINCT * FROM ev) e JOIN nx USING (stock_code, ex_dividend_date)
+  JOIN px x ON x.stock_code = e.stock_code
+   AND (x.record_date = e.ex_dividend_date OR (x.record_date > e.ex_dividend_date AND x.record_date < nx.end_date))
+   AND x.h >= e.p - 0.01
+  GROUP BY 1, 2, 3
+),
+days AS (
+  SELECT h.*, CASE WHEN hit_date = ex_dividend_date THEN 1
+    ELSE 1 + (SELECT count(*) FROM cal WHERE cal.record_date > h.ex_dividend_date AND cal.record_date <= h.hit_date) END AS td
+  FROM hit h
+)
+SELECT e.stock_code, e.ex_dividend_date,
+  CASE WHEN q.stock_code IS NULL THEN NULL ELSE d.td IS NOT NULL END AS fill_result,
+  CAST(CASE WHEN q.stock_code IS NOT NULL THEN d.td END AS INTEGER) AS trading_days
+FROM ev e
+LEFT JOIN days d ON d.stock_code = e.stock_code AND d.ex_dividend_date = e.ex_dividend_date AND d.p = e.p
+LEFT JOIN (SELECT DISTINCT stock_code FROM quotes_daily) q ON q.stock_code = e.stock_code
+"""
+
+DIVIDEND_FILL_BY_YEAR_SQL = f"""
+SELECT CAST(year(ex_dividend_date) AS INTEGER) AS year, count(*) AS events,
+  count(*) FILTER (WHERE fill_result) AS filled,
+  (count(*) FILTER (WHERE fill_result))::DOUBLE / nullif(count(fill_result), 0) AS fill_rate,
+  avg(trading_days) AS avg_trading_days
+FROM ({DIVIDEND_FILL_SQL}) GROUP BY 1
+"""
+
+DIVIDEND_FILL_SUMMARY_SQL = f"""
+SELECT stock_code, count(*) AS events, count(*) FILTER (WHERE fill_result) AS filled,
+  count(*) FILTER (WHERE NOT fill_result) AS not_filled, count(*) FILTER (WHERE fill_result IS NULL) AS unknown,
+  avg(trading_days) AS avg_trading_days, CAST(max(trading_days) AS INTEGER) AS max_trading_days
+FROM ({DIVIDEND_FILL_SQL}) GROUP BY 1
+"""
+
+PRE_EX_PRICE_CHECK_SQL = f"""
+WITH ev AS (
+  SELECT DISTINCT stock_code, ex_dividend_date, pre_ex_dividend_close_price FROM ({DIVIDEND_YIELD_SQL})
+  WHERE stock_code IN (SELECT stock_code FROM quotes_daily)
+),
+pr AS (
+  SELECT ev.*, (SELECT max(record_date) FROM quotes_daily q WHERE q.record_date < ev.ex_dividend_date) AS prior_date
+  FROM ev
+),
+cl AS (SELECT stock_code, record_date, max(closing_price) AS c FROM quotes_daily GROUP BY 1, 2)
+SELECT pr.stock_code, pr.ex_dividend_date, pr.pre_ex_dividend_close_price, pr.prior_date, cl.c AS prior_close
+FROM pr LEFT JOIN cl ON cl.stock_code = pr.stock_code AND cl.record_date = pr.prior_date
+WHERE pr.prior_date IS NOT NULL
+  AND (cl.c IS NULL OR pr.pre_ex_dividend_close_price IS NULL OR abs(pr.pre_ex_dividend_close_price - cl.c) > 0.005)
+"""
+
+QUOTE_DUPLICATE_REPORT_SQL = """
+SELECT record_date, stock_code, CAST(count(*) AS BIGINT) AS copies,
+  CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM quotes_daily q WHERE q.record_date = g.record_date AND q.stock_code = g.stock_code)) AS BIGINT) AS versions
+FROM quotes_daily g GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+QUOTE_GAPS_SQL = """
+WITH cal AS (SELECT DISTINCT record_date FROM quotes_daily),
+s AS (SELECT stock_code, min(record_date) AS first_date, max(record_date) AS last_date,
+        count(DISTINCT record_date) AS quoted_days FROM quotes_daily GROUP BY 1)
+SELECT s.stock_code, s.first_date, s.last_date,
+  CAST((SELECT count(*) FROM cal WHERE cal.record_date BETWEEN s.first_date AND s.last_date) AS BIGINT) AS market_days,
+  CAST(s.quoted_days AS BIGINT) AS quoted_days,
+  CAST((SELECT count(*) FROM cal WHERE cal.record_date BETWEEN s.first_date AND s.last_date) - s.quoted_days AS BIGINT) AS missing_days
+FROM s
+"""
+
+MARKET_DAILY_TURNOVER_SQL = """
+WITH d AS (SELECT record_date, stock_code, max(transaction_amount) AS a, max(transaction_volume) AS v
+           FROM quotes_daily GROUP BY 1, 2)
+SELECT record_date, count(*) FILTER (WHERE v > 0) AS securities, sum(coalesce(a, 0)) AS total_amount
+FROM d GROUP BY 1
+"""
+
+QUOTE_REPORT_LINES_SQL = r"""
+WITH l AS (
+  SELECT payload_id, generate_subscripts(string_split_regex(body, '\r?\n'), 1) AS line_no,
+    unnest(string_split_regex(body, '\r?\n')) AS raw
+  FROM payloads WHERE source = 'quote_report'
+), k AS (
+  SELECT payload_id, CAST(line_no AS INTEGER) AS line_no, replace(raw, ' ', '') AS line FROM l
+  WHERE len(string_split(replace(raw, ' ', ''), '",')) = 17 AND NOT starts_with(replace(raw, ' ', ''), '=')
+)
+SELECT payload_id, line_no, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY line_no) AS r FROM k
+) WHERE r > 1
+"""
+
+INCOME_RATIO_SQL = f"""
+WITH n AS (
+  SELECT stock_code, year, quarter,
+    {', '.join(f"CASE WHEN {_plain(c)} AND isfinite(try_cast({c} AS DOUBLE)) THEN try_cast({c} AS DOUBLE) END AS {c}" for c in ['operating_revenue', 'operating_cost', 'operating_profit', 'net_profit', 'basic_eps'])}
+  FROM income_statements
+), m AS (
+  SELECT stock_code, year, quarter, operating_revenue - operating_cost AS gross_profit,
+    CASE WHEN operating_revenue <> 0 THEN (operating_revenue - operating_cost) / operating_revenue * 100 END AS gross_profit_margin,
+    CASE WHEN operating_revenue <> 0 THEN operating_profit / operating_revenue * 100 END AS operating_profit_margin,
+    CASE WHEN operating_revenue <> 0 THEN net_profit / operating_revenue * 100 END AS net_profit_margin,
+    basic_eps AS earnings_per_share
+  FROM n
+)
+SELECT * FROM m WHERE gross_profit IS NOT NULL AND gross_profit_margin IS NOT NULL
+  AND operating_profit_margin IS NOT NULL AND net_profit_margin IS NOT NULL AND earnings_per_share IS NOT NULL
+"""
+
+_DEBT_COLUMNS = """
+  SELECT stock_code, year, quarter,
+    CAST(CASE WHEN total_assets::DOUBLE <> 0 THEN round_even(total_liabilities::DOUBLE / total_assets::DOUBLE * 100 * 100, 0) / 100 ELSE 0 END AS DECIMAL(20,2)) AS debt_to_assets_ratio,
+    CAST(CASE WHEN current_liabilities::DOUBLE <> 0 THEN round_even(current_assets::DOUBLE / current_liabilities::DOUBLE * 100 * 100, 0) / 100 ELSE 0 END AS DECIMAL(20,2)) AS current_ratio
+  FROM balance_sheets
+"""
+
+DEBT_RATIO_HISTORY_SQL = _DEBT_COLUMNS + " WHERE year < 113 OR (year = 113 AND quarter <= 2)"
+
+DEBT_RATIO_LATEST_SQL = (
+    _DEBT_COLUMNS
+    + """ WHERE year = year(CAST((SELECT max(created_at) FROM balance_sheets) AS DATE) - INTERVAL 3 MONTH) - 1911
+    AND quarter = quarter(CAST((SELECT max(created_at) FROM balance_sheets) AS DATE) - INTERVAL 3 MONTH)"""
+)
+
+CASHFLOW_RATIO_SQL = """
+SELECT c.stock_code, c.year, c.quarter, c.company_name, c.operating_cashflow, b.current_liabilities,
+  CAST(CASE WHEN b.current_liabilities IS NULL OR b.current_liabilities = 0 THEN 0
+       ELSE CAST(sign(n) * sign(d) * ((abs(n) * 2 + abs(d)) // (2 * abs(d))) AS DECIMAL(30,0)) * CAST(0.0001 AS DECIMAL(5,4))
+       END AS DECIMAL(20,4)) AS cashflow_ratio,
+  CAST((SELECT max(created_at) FROM cashflow_statements) AS TIMESTAMP) AS created_at
+FROM cashflow_statements c LEFT JOIN balance_sheets b USING (stock_code, year, quarter),
+  LATERAL (SELECT CAST(c.operating_cashflow * 100 AS HUGEINT) * 1000000 AS n,
+                  CAST(b.current_liabilities * 100 AS HUGEINT) AS d)
+WHERE c.year >= 103
+"""
+
+STATEMENT_COVERAGE_SQL = f"""
+WITH q AS (SELECT year, quarter FROM balance_sheets UNION SELECT year, quarter FROM cashflow_statements
+           UNION SELECT year, quarter FROM income_statements)
+SELECT q.year, q.quarter,
+  CAST((SELECT count(DISTINCT stock_code) FROM balance_sheets b WHERE b.year = q.year AND b.quarter = q.quarter) AS BIGINT) AS balance_companies,
+  CAST((SELECT count(DISTINCT stock_code) FROM cashflow_statements c WHERE c.year = q.year AND c.quarter = q.quarter) AS BIGINT) AS cashflow_companies,
+  CAST((SELECT count(DISTINCT stock_code) FROM income_statements i WHERE i.year = q.year AND i.quarter = q.quarter) AS BIGINT) AS income_companies,
+  CAST((SELECT count(*) FROM cashflow_statements c WHERE c.year = q.year AND c.quarter = q.quarter
+        AND NOT EXISTS (SELECT 1 FROM balance_sheets b WHERE b.stock_code = c.stock_code AND b.year = c.year AND b.quarter = c.quarter)) AS BIGINT) AS cashflow_without_balance,
+  CAST((SELECT count(*) FROM balance_sheets b WHERE b.year = q.year AND b.quarter = q.quarter AND b.current_liabilities = 0) AS BIGINT) AS zero_current_liabilities,
+  CAST((SELECT count(*) FROM income_statements i WHERE i.year = q.year AND i.quarter = q.quarter)
+     - (SELECT count(*) FROM ({INCOME_RATIO_SQL}) r WHERE r.year = q.year AND r.quarter = q.quarter) AS BIGINT) AS income_dropped
+FROM q
+"""
+
+LOADED_PERIODS_SQL = "SELECT DISTINCT year, quarter FROM cashflow_statements WHERE year >= 103"
+
+PERIOD_LIST_SQL = """
+WITH r AS (SELECT CAST(o // 4 AS INTEGER) AS year, CAST(o % 4 + 1 AS INTEGER) AS quarter FROM range(103 * 4, 113 * 4 + 3) t(o))
+SELECT r.year, r.quarter, CAST(count(p.payload_id) AS BIGINT) AS pages
+FROM r LEFT JOIN payloads p ON p.req_year = r.year AND p.req_quarter = r.quarter
+  AND p.source IN ('balance_sheet_page', 'cashflow_page', 'income_page')
+GROUP BY 1, 2
+"""
+
+TOP_TRADED_SECURITIES_SQL = """
+WITH d AS (SELECT record_date, stock_code, max(transaction_amount) AS a FROM quotes_daily GROUP BY 1, 2)
+SELECT stock_code, sum(coalesce(a, 0)) AS estimated_amount FROM d GROUP BY 1
+ORDER BY estimated_amount DESC, stock_code LIMIT 20
+"""
