@@ -263,7 +263,8 @@ def quote_load_status(spark, data_dir):
 
 
 def quote_report_lines(spark, data_dir):
-    return P.quote_report_lines(read_payloads(spark, data_dir)).select("payload_id", F.col("line_no").cast("int"), "line")
+    lines = P.quote_report_lines(read_payloads(spark, data_dir))
+    return lines.select("payload_id", F.col("line_no").cast("int"), "line")
 
 
 def quote_duplicate_report(spark, data_dir):

@@ -151,12 +151,13 @@ def last_market_date(quotes: DataFrame) -> DataFrame:
     return quotes.agg(F.max("record_date").alias("last_date"))
 
 
-def _date_index(quotes: DataFrame, extra_dates: DataFrame) -> DataFrame:
+def _date_index(market: DataFrame, extra_dates: DataFrame) -> DataFrame:
     """Market days and extra dates, with the count of market days up to each and the prior one.
 
-    One row per date (bounded by calendar days), so it may be broadcast.
+    ``market`` holds the market's dates (repeats allowed). One row per date
+    (bounded by calendar days, not by data volume), so it may be broadcast.
     """
-    dates = market_dates(quotes).withColumn("_m", F.lit(1)).unionByName(
+    dates = market.select("record_date").withColumn("_m", F.lit(1)).unionByName(
         extra_dates.select(F.col("ex_dividend_date").alias("record_date")).withColumn("_m", F.lit(0))
     )
     dates = dates.groupBy("record_date").agg(F.max("_m").alias("_m"))
@@ -171,7 +172,13 @@ def _date_index(quotes: DataFrame, extra_dates: DataFrame) -> DataFrame:
 
 
 def price_by_day(quotes: DataFrame, column: str = "highest_price") -> DataFrame:
-    """A stock's price on a date: the greatest value among its rows that day."""
+    """A stock's price on a date: the greatest value among its rows that day.
+
+    The market dates, last date and quoted stocks are read from the quote
+    table directly instead: those scans read one or two columns and aggregate
+    map-side, which costs far less than re-running this per-(stock, day)
+    shuffle for each of them.
+    """
     return quotes.groupBy("stock_code", "record_date").agg(F.max(column).alias("price"))
 
 
@@ -212,8 +219,8 @@ def dividend_fill(
     calendar date.
     """
     events = yields.select("stock_code", "ex_dividend_date", F.col("pre_ex_dividend_close_price").alias("pre_price"))
-    last = last_market_date(quotes)
-    last_date = last.scalar()
+    daily = price_by_day(quotes)
+    last_date = last_market_date(quotes).scalar()
     if include_last_date:
         last_date = F.date_add(last_date, 1)
 
@@ -233,8 +240,7 @@ def dividend_fill(
     )
     buckets = searches.select("*", F.explode(months).alias("month"))
     prices = (
-        price_by_day(quotes)
-        .where(F.col("price").isNotNull())
+        daily.where(F.col("price").isNotNull())
         .select(
             F.col("stock_code").alias("_p_stock"),
             F.trunc("record_date", "MM").alias("_p_month"),
@@ -309,13 +315,14 @@ def fill_days_quantiles(fill: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def pre_ex_price_check(yields: DataFrame, quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Events whose stated pre-ex close disagrees with the stock's close on the prior market day."""
+    daily = price_by_day(quotes, "closing_price")
     quoted = quotes.select("stock_code").distinct()
     events = yields.join(quoted, "stock_code", "left_semi").select(
         "stock_code", "ex_dividend_date", "pre_ex_dividend_close_price"
     ).distinct()
     index = F.broadcast(_date_index(quotes, events.select("ex_dividend_date")))
     prior = index.select(F.col("record_date").alias("ex_dividend_date"), F.col("prior_market_date").alias("prior_date"))
-    closes = price_by_day(quotes, "closing_price").select(
+    closes = daily.select(
         "stock_code", F.col("record_date").alias("prior_date"), F.col("price").alias("prior_close")
     )
     checked = events.join(prior, "ex_dividend_date").where(F.col("prior_date").isNotNull()).join(

@@ -14,9 +14,8 @@ QUOTE_KEY = ["record_date", "stock_code"]
 
 def parsed_quotes(payloads: DataFrame) -> DataFrame:
     """Typed quotes of every market report that has no junk number in any kept line."""
-    rows = P.quote_rows(P.quote_report_lines(P.of_source(payloads, "quote_report")))
-    rejected = rows.where("bad").select("payload_id").distinct()
-    return rows.join(rejected, "payload_id", "left_anti").drop("bad")
+    rows = P.quote_rows(P.quote_report_lines(payloads))
+    return rows.where(~F.col("rejected")).drop("rejected")
 
 
 def latest_quotes(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ CSV market reports and JSON company lists need no Python at all.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
@@ -72,6 +72,13 @@ def _html_list(body: pd.Series, container: pd.Series, item: pd.Series) -> pd.Ser
     return pd.Series(out)
 
 
+# Marked non-deterministic so the optimizer never copies a parsing call into a
+# pushed-down filter or a collapsed projection: each page is parsed once.
+_html_table = _html_table.asNondeterministic()
+_html_select = _html_select.asNondeterministic()
+_html_list = _html_list.asNondeterministic()
+
+
 def html_table(body: Column, index: int = 0, css_class: str = "") -> Column:
     """Struct ``(tables, found, rows)``: the table at ``index``, or the first with ``css_class``.
 
@@ -147,11 +154,19 @@ def statement_pages(payloads: DataFrame, sources=STATEMENT_SOURCES, keep=()) ->
     )
 
 
+# Generators over parsed payloads use the ``_outer`` forms plus an explicit
+# filter: for a plain (pos)explode the optimizer infers a size filter on the
+# array and evaluates the parsing expression (a UDF or from_json) twice.
+
+
 def statement_rows(pages: DataFrame) -> DataFrame:
     """One row per data row of each page's table: ``row_no`` (1-based) and ``cells``."""
-    return pages.select(
-        "*", F.posexplode("data").alias("_pos", "cells")
-    ).withColumn("row_no", (F.col("_pos") + 1).cast("int")).drop("_pos", "data")
+    return (
+        pages.select("*", F.posexplode_outer("data").alias("_pos", "cells"))
+        .where(F.col("_pos").isNotNull())
+        .withColumn("row_no", (F.col("_pos") + 1).cast("int"))
+        .drop("_pos", "data")
+    )
 
 
 def cell_under(header: str | Column, header_col="header", cells_col="cells") -> Column:
@@ -188,7 +203,7 @@ def exdividend_pages(payloads: DataFrame) -> DataFrame:
 
 def exdividend_rows(pages: DataFrame, with_source: bool = False) -> DataFrame:
     """15 text columns per report row with exactly 15 cells; values stay uncleaned text."""
-    rows = pages.select("payload_id", F.posexplode("data").alias("row_no", "cells")).where(F.size("cells") == 15)
+    rows = pages.select("payload_id", F.posexplode_outer("data").alias("row_no", "cells")).where(F.size("cells") == 15)
     cols = [F.get(F.col("cells"), i).alias(name) for i, name in enumerate(schemas.EXDIVIDEND_COLUMNS)]
     keep = [F.col("payload_id"), (F.col("row_no") + 1).cast("int").alias("row_no")] if with_source else []
     return rows.select(*keep, *cols)
@@ -204,7 +219,7 @@ def industry_options(payloads: DataFrame) -> DataFrame:
     """
     pages = of_source(payloads, "industry_page").withColumn("_o", html_select_options(F.col("body"), "industry_code"))
     return (
-        pages.select("payload_id", F.posexplode("_o").alias("option_no", "option"))
+        pages.select("payload_id", F.posexplode_outer("_o").alias("option_no", "option"))
         .where(F.col("option_no") > 0)
         .select("payload_id", F.col("option_no").cast("int"), "option")
     )
@@ -216,7 +231,7 @@ def security_codes(payloads: DataFrame) -> DataFrame:
     rows = (
         of_source(payloads, "code_list_page")
         .withColumn("_t", t)
-        .select("payload_id", F.posexplode(F.col("_t.rows")).alias("row_no", "cells"))
+        .select("payload_id", F.posexplode_outer(F.col("_t.rows")).alias("row_no", "cells"))
         .where((F.col("row_no") > 0) & (F.size("cells") >= 2))
     )
     first = F.get(F.col("cells"), 0)
@@ -235,8 +250,8 @@ def company_records(payloads: DataFrame) -> DataFrame:
     """
     parsed = F.from_json(F.col("body"), "array<map<string,string>>")
     return payloads.select(
-        "payload_id", "fetched_at", "req_date", F.posexplode(parsed).alias("_pos", "record")
-    ).select("payload_id", "fetched_at", "req_date", (F.col("_pos") + 1).cast("int").alias("record_no"), "record")
+        "payload_id", "fetched_at", "req_date", F.posexplode_outer(parsed).alias("_pos", "record")
+    ).where(F.col("_pos").isNotNull()).select("payload_id", "fetched_at", "req_date", (F.col("_pos") + 1).cast("int").alias("record_no"), "record")
 
 
 def is_json_object_array(body: Column) -> Column:
@@ -250,7 +265,7 @@ def dividend_history_rows(payloads: DataFrame) -> DataFrame:
     items = html_list_items(F.col("body"), "table-body", "List(n)")
     rows = (
         of_source(payloads, "dividend_history_page")
-        .select("payload_id", "req_code", F.posexplode(items).alias("item_no", "divs"))
+        .select("payload_id", "req_code", F.posexplode_outer(items).alias("item_no", "divs"))
         .where(F.size("divs") >= 13)
     )
     fields = [F.get(F.col("divs"), pos).alias(name) for name, pos in schemas.DIVIDEND_HISTORY_FIELDS]
@@ -264,30 +279,60 @@ def _line_kept(line: Column) -> Column:
     return (F.size(F.split(line, '",', -1)) == 17) & ~line.startswith("=")
 
 
-def quote_report_lines(payloads: DataFrame) -> DataFrame:
-    """Quote lines of each market report, spaces removed, header line dropped.
+def _line_bad(line: Column) -> Column:
+    """True when a numeric field of a quote line is neither a number, ``--`` nor empty."""
+    pieces = F.split(line, '",', -1)
+    bad = F.lit(False)
+    for i, name in enumerate(schemas.QUOTE_FIELDS):
+        if name in schemas.QUOTE_NUMERIC:
+            bad = bad | _bad_number(_field(pieces, i))
+    return bad
 
-    Yields ``payload_id, line_no`` (1-based position among all lines of the
-    body) and ``line``. The whole selection runs on the body's line array, so
-    a report is never spread across a shuffle.
+
+def quote_reports(payloads: DataFrame) -> DataFrame:
+    """Market reports with their line array, one row per report.
+
+    Adds ``_lines`` (lines with ASCII spaces removed), ``_data`` (1-based
+    positions of the quote lines after the header) and ``empty`` (blank body).
     """
     reports = of_source(payloads, "quote_report")
     lines = F.transform(F.split(F.col("body"), "\r?\n", -1), lambda s: C.remove_spaces(s))
     kept = F.filter(F.sequence(F.lit(1), F.size("_lines")), lambda i: _line_kept(F.element_at(F.col("_lines"), i)))
+    data = F.slice(F.col("_kept"), 2, F.greatest(F.size("_kept") - 1, F.lit(0)))
     return (
         reports.withColumn("_lines", lines)
         .withColumn("_kept", kept)
-        .select(
-            "payload_id",
-            "fetched_at",
-            "req_date",
-            "_lines",
-            F.explode(F.slice(F.col("_kept"), 2, F.greatest(F.size("_kept") - 1, F.lit(0)))).alias("line_no"),
-        )
-        .select("payload_id", "fetched_at", "req_date", "line_no", F.element_at("_lines", F.col("line_no")).alias("line"))
+        .withColumn("_data", data)
+        .withColumn("empty", C.is_blank("body"))
     )
 
 
+def _report_lines(payloads: DataFrame, keep_empty: bool) -> DataFrame:
+    # explode_outer: a plain explode makes the optimizer infer a size filter on
+    # the array and inline the whole line-array expression into it.
+    rows = quote_reports(payloads).select(
+        "payload_id", "fetched_at", "req_date", "empty", "_lines", F.explode_outer("_data").alias("line_no")
+    )
+    if not keep_empty:
+        rows = rows.where(F.col("line_no").isNotNull())
+    line = F.element_at("_lines", F.col("line_no"))
+    return rows.select(
+        "payload_id", "fetched_at", "req_date", "empty", "line_no", line.alias("line"), _line_bad(line).alias("bad")
+    )
+
+
+def quote_report_lines(payloads: DataFrame) -> DataFrame:
+    """Quote lines of each market report, spaces removed, header line dropped.
+
+    Yields ``payload_id, line_no`` (1-based position among all lines of the
+    body), ``line`` and the report's ``rejected`` flag. The flag is a window
+    over the lines of one report (bounded by one day's securities).
+    """
+    rows = _report_lines(payloads, keep_empty=False)
+    rejected = F.max("bad").over(Window.partitionBy("payload_id"))
+    return rows.select("payload_id", "fetched_at", "req_date", rejected.alias("rejected"), "line_no", "line")
+
+
 def _field(pieces: Column, i: int) -> Column:
     return F.regexp_replace(F.get(pieces, i), '^"', "")
 
@@ -305,7 +350,7 @@ def _bad_number(text: Column) -> Column:
 
 
 def quote_rows(lines: DataFrame) -> DataFrame:
-    """Typed quotes from report lines, plus ``bad`` when a numeric field is junk.
+    """Typed quotes from report lines, carrying the report's ``rejected`` flag.
 
     ``record_date`` is the report's requested date; numbers lose commas and
     ``--`` or empty become NULL; the sign symbol becomes ``plus``/``minus``.
@@ -313,9 +358,6 @@ def quote_rows(lines: DataFrame) -> DataFrame:
     pieces = F.split(F.col("line"), '",', -1)
     raw = {name: _field(pieces, i) for i, name in enumerate(schemas.QUOTE_FIELDS)}
     extra = F.regexp_replace(F.get(pieces, 16), '^"|"$', "")
-    bad = F.lit(False)
-    for name in schemas.QUOTE_NUMERIC:
-        bad = bad | _bad_number(raw[name])
     out = []
     for name in schemas.QUOTE_FIELDS:
         if name in schemas.QUOTE_NUMERIC:
@@ -331,24 +373,15 @@ def quote_rows(lines: DataFrame) -> DataFrame:
         F.col("req_date").alias("record_date"),
         *out,
         F.when(extra != "", extra).alias("additional_info"),
-        bad.alias("bad"),
+        "rejected",
     )
 
 
 def quote_payload_status(payloads: DataFrame) -> DataFrame:
-    """Per market report: ``empty`` (blank body) and ``rejected`` (a junk number in a kept line)."""
-    reports = of_source(payloads, "quote_report").select("payload_id", "fetched_at", "req_date", "body")
-    rows = quote_rows(quote_report_lines(reports))
-    rejected = rows.where("bad").select("payload_id").distinct().withColumn("rejected", F.lit(True))
-    return (
-        reports.join(rejected, "payload_id", "left")
-        .select(
-            "payload_id",
-            "fetched_at",
-            "req_date",
-            C.is_blank("body").alias("empty"),
-            F.coalesce("rejected", F.lit(False)).alias("rejected"),
-        )
+    """Per market report: ``empty`` (blank body) and ``rejected`` (a junk number in a quote line)."""
+    lines = _report_lines(payloads, keep_empty=True)
+    return lines.groupBy("payload_id", "fetched_at", "req_date", "empty").agg(
+        F.coalesce(F.max("bad"), F.lit(False)).alias("rejected")
     )
 
 
