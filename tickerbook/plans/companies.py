@@ -113,8 +113,8 @@ def company_info_changes(payloads: DataFrame) -> DataFrame:
     changed = fields.select(
         "stock_code",
         "field",
-        F.col("old_record").getItem(F.col("field")).alias("old_value"),
-        F.col("new_record").getItem(F.col("field")).alias("new_value"),
+        F.col("old_record")[F.col("field")].alias("old_value"),
+        F.col("new_record")[F.col("field")].alias("new_value"),
     ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return changed.unionByName(added).unionByName(removed)
 

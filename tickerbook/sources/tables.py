@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*declared) if declared else df
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
+    """An intermediate CSV table (UTF-8) read with a declared schema, never inferred."""
+    return spark.read.schema(schema).option("header", str(header).lower()).option("encoding", "UTF-8").csv(path)
+
+
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload landing table with its declared schema."""
     df = spark.read.parquet(table_path(data_dir, "payloads"))
