@@ -93,6 +93,10 @@ def pre_ex_price_check(spark, data_dir):
     return D.pre_ex_price_check(_yields(spark, data_dir), _t(spark, data_dir, "quotes_daily"))
 
 
+def fill_history_check(spark, data_dir):
+    return D.fill_history_check(_t(spark, data_dir, "dividend_events"), _t(spark, data_dir, "quotes_daily"))
+
+
 def daily_high_matrix(spark, data_dir):
     return D.daily_high_matrix(_t(spark, data_dir, "quotes_daily"))
 
@@ -276,6 +280,10 @@ def quote_gaps(spark, data_dir):
     return QT.quote_gaps(quotes, D.trading_calendar(quotes))
 
 
+def price_change_check(spark, data_dir):
+    return QT.price_change_check(_t(spark, data_dir, "quotes_daily"))
+
+
 def market_daily_turnover(spark, data_dir):
     return QT.market_daily_turnover(_t(spark, data_dir, "quotes_daily"))
 

@@ -200,9 +200,13 @@ def dividend_fill(
     quotes: DataFrame,
     epsilon: float = 0.01,
     include_last_date: bool = False,
+    keep_price: bool = False,
 ) -> DataFrame:
     """Whether and after how many market days each event's price regained its pre-dividend close.
 
+    With ``keep_price`` the event's pre-ex price is kept as ``pre_price``, so
+    results can be matched back to events.
+
     Rules: the daily high is tested; a stock without quotes gives (NULL, NULL);
     a hit is ``high >= pre-ex price - epsilon`` in doubles; a hit on the
     ex-date gives (true, 1); otherwise dates strictly between the ex-date and
@@ -275,11 +279,43 @@ def dividend_fill(
     return out.select(
         "stock_code",
         "ex_dividend_date",
+        *(["pre_price"] if keep_price else []),
         F.when(F.col("_quoted"), F.col("hit_days").isNotNull()).alias("fill_result"),
         F.when(F.col("_quoted"), F.col("hit_days")).cast("int").alias("trading_days"),
     )
 
 
+def fill_history_check(history: DataFrame, quotes: DataFrame, epsilon: float = 0.01) -> DataFrame:
+    """Events whose recovery days stated in the history disagree with the computed ones.
+
+    The history's ``fill_days`` is the source site's own count (``-`` when it
+    reports no recovery). One row per distinct (stock, ex-date, pre-ex price,
+    stated days) where the stated count is missing but the price recovered, or
+    present but the price did not recover or took another number of days.
+    """
+    rows = valid_dividends(history).select(
+        C.slash_date("ex_dividend_date").alias("ex_dividend_date"),
+        "stock_code",
+        C.to_decimal("pre_ex_dividend_close_price", 10, 2).cast("double").alias("pre_price"),
+        C.integer_value("fill_days").cast("int").alias("stated_days"),
+    ).where(F.col("ex_dividend_date").isNotNull())
+    yields = rows.select("ex_dividend_date", "stock_code", F.col("pre_price").alias("pre_ex_dividend_close_price"))
+    fill = dividend_fill(yields, quotes, epsilon, keep_price=True).distinct()
+    joined = rows.distinct().join(fill, ["stock_code", "ex_dividend_date", "pre_price"], "left")
+    stated = F.col("stated_days")
+    differs = (stated.isNull() & F.coalesce(F.col("fill_result"), F.lit(False))) | (
+        stated.isNotNull() & ~F.coalesce(F.col("trading_days") == stated, F.lit(False))
+    )
+    return joined.where(differs).select(
+        "stock_code",
+        "ex_dividend_date",
+        F.col("pre_price").alias("pre_ex_dividend_close_price"),
+        "stated_days",
+        "fill_result",
+        "trading_days",
+    )
+
+
 def fill_by_year(fill: DataFrame) -> DataFrame:
     decided = F.col("fill_result").isNotNull()
     return fill.groupBy(F.year("ex_dividend_date").cast("int").alias("year")).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerbook import schemas
@@ -145,6 +145,43 @@ def top_traded_securities(quotes: DataFrame, k: int = 20) -> DataFrame:
     return totals.orderBy(F.col("estimated_amount").desc(), F.col("stock_code")).limit(k)
 
 
+def price_change_check(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Stored quotes whose signed price change disagrees with the previous market day's close.
+
+    The change is signed by ``price_change_symbol`` (``plus`` / ``minus``);
+    quotes with another symbol, no close, or no close of the stock on the
+    previous market day are not checked. Repeated loads count once (greatest
+    close, change and symbol per stock and day). The previous market day comes
+    from a broadcast index with one row per market day, and the two days meet
+    in an equi-join on (stock, date), so no stock's history sits in one task.
+    """
+    daily = quotes.groupBy(*QUOTE_KEY).agg(
+        F.max("closing_price").alias("close"),
+        F.max_by(F.struct("price_change_symbol", "price_change"), F.col("price_change").isNotNull()).alias("_c"),
+    )
+    dates = daily.select("record_date").distinct()
+    before = Window.orderBy("record_date").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.broadcast(dates.select("record_date", F.max("record_date").over(before).alias("prior_date")))
+    sign = F.when(F.col("_c.price_change_symbol") == "plus", 1.0).when(F.col("_c.price_change_symbol") == "minus", -1.0)
+    today = daily.join(prior, "record_date").where(F.col("close").isNotNull() & sign.isNotNull()).select(
+        *QUOTE_KEY, "prior_date", "close", (sign * F.col("_c.price_change")).alias("stated_change")
+    )
+    previous = daily.select("stock_code", F.col("record_date").alias("prior_date"), F.col("close").alias("prior_close"))
+    checked = today.join(previous, ["stock_code", "prior_date"]).where(F.col("prior_close").isNotNull())
+    computed = F.col("close") - F.col("prior_close")
+    return checked.where(
+        F.col("stated_change").isNull() | (F.abs(computed - F.col("stated_change")) > tolerance)
+    ).select(
+        "record_date",
+        "stock_code",
+        "prior_date",
+        "prior_close",
+        "close",
+        "stated_change",
+        computed.alias("computed_change"),
+    )
+
+
 # ---------------------------------------------------------------- reports and lists
 
 
