@@ -2,11 +2,13 @@
 
 Payload files are read as a file stream; progress lives in the stream's
 checkpoint, so a stopped job resumes where it ended. Each micro-batch is
-handled in ``foreachBatch`` and writes its result as version ``batch_id + 1``
-of a state table, computed only from versions older than itself. A replayed
-micro-batch therefore rewrites the same version with the same rows, and a
-payload is applied once however often its batch runs. Reading each version
-back from storage also cuts the lineage between micro-batches.
+handled in ``foreachBatch`` and writes only its own candidate rows, to a
+folder named by its batch id (:class:`CandidateLog`). A replayed micro-batch
+rewrites that folder with the same rows, so a payload counts once however
+often its batch runs, and a micro-batch costs work in proportion to what
+landed, not to the size of the table. The table itself is read as the latest
+candidate per key over the seed table and all batch folders; every read
+starts from files, which also cuts lineage between micro-batches.
 """
 
 from __future__ import annotations
@@ -49,6 +51,22 @@ def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, in
     query.awaitTermination()
 
 
+class CandidateLog:
+    """Append-only candidate rows per micro-batch; the table is the latest row per key."""
+
+    def __init__(self, path: str, empty: DataFrame):
+        self.path = path.rstrip("/")
+        self.empty = empty
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch_part(df.select(*self.empty.columns), self.path, batch_id)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        if not store.exists(spark, self.path):
+            return self.empty
+        return spark.read.parquet(self.path).select(*self.empty.columns)
+
+
 class StateTable:
     """A versioned table whose version ``n + 1`` is written by micro-batch ``n``."""
 

@@ -22,6 +22,7 @@ from tickerbook.plans import statements as S
 from tickerbook.sources import payloads as P
 from tickerbook.sources.tables import read_table
 from tickerbook.streaming.incremental import (
+    CandidateLog,
     StateTable,
     payload_stream,
     read_parts,
@@ -50,48 +51,49 @@ def _batch_time():
 # ---------------------------------------------------------------- quotes
 
 
-def _quote_handler(spark, original: DataFrame, state: StateTable, errors_dir: str, after=None):
+def _no_payloads(spark) -> DataFrame:
+    return spark.createDataFrame([], schemas.PAYLOAD_SCHEMA)
+
+
+def _quote_candidates(batch: DataFrame, original: DataFrame) -> DataFrame:
+    rows = QT.parsed_quotes(batch)
+    fresh = new_rows(P.pick_latest(rows, QT.QUOTE_KEY, QUOTE_ORDER), original, QT.QUOTE_KEY, "record_date")
+    return fresh.select(*schemas.QUOTE_COLUMNS, *QUOTE_ORDER)
+
+
+def _quote_handler(log: CandidateLog, original: DataFrame, errors_dir: str, after=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = QT.parsed_quotes(batch)
-        fresh = new_rows(P.pick_latest(rows, QT.QUOTE_KEY, QUOTE_ORDER), original, QT.QUOTE_KEY, "record_date")
-        fresh = fresh.select(*schemas.QUOTE_COLUMNS, *QUOTE_ORDER)
-        prev = state.before(spark, batch_id)
-        merged = fresh if prev is None else prev.unionByName(fresh)
-        state.write(P.pick_latest(merged, QT.QUOTE_KEY, QUOTE_ORDER), batch_id)
+        log.write(_quote_candidates(batch, original), batch_id)
         status = P.quote_payload_status(batch)
         day = F.date_format("req_date", "yyyy-MM-dd")
         message = F.when(F.col("empty"), F.concat(F.lit("CSV data is empty for date: "), day)).when(
             F.col("rejected"), F.concat(F.lit("Report has a value that is not a number, date: "), day)
         )
-        write_batch_part(error_rows(status.where(message.isNotNull()), "stock_prices_rawdata", message, _batch_time()), errors_dir, batch_id)
+        errors = error_rows(status.where(message.isNotNull()), "stock_prices_rawdata", message, _batch_time())
+        write_batch_part(errors, errors_dir, batch_id)
         if after is not None:
             after(batch_id)
 
     return handle
 
 
-def _appended_quotes(spark, state: StateTable) -> DataFrame:
-    latest = state.latest(spark)
-    if latest is None:
-        return spark.createDataFrame([], read_quote_schema(spark))
-    return latest.select(*schemas.QUOTE_COLUMNS)
+def _appended_quotes(spark, log: CandidateLog) -> DataFrame:
+    """The quotes appended so far: per (date, stock), the latest fetched candidate."""
+    return P.pick_latest(log.rows(spark), QT.QUOTE_KEY, QUOTE_ORDER).select(*schemas.QUOTE_COLUMNS)
 
 
-def read_quote_schema(spark) -> str:
-    """DDL of the stored quote table."""
-    text = {"record_date": "date", "stock_code": "string", "stock_name": "string",
-            "price_change_symbol": "string", "pe_ratio": "string", "additional_info": "string"}
-    return ", ".join(f"{c} {text.get(c, 'double')}" for c in schemas.QUOTE_COLUMNS)
+def _quote_log(spark, run: str, original: DataFrame) -> CandidateLog:
+    return CandidateLog(f"{run}/appended", _quote_candidates(_no_payloads(spark), original))
 
 
 def quotes_stream_load(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None) -> DataFrame:
     """Quotes appended to the stored table as market reports land (one row per new (date, stock))."""
     run = _run_dir(spark, "quotes_stream_load", run_dir)
     original = read_table(spark, data_dir, "quotes_daily")
-    state = StateTable(f"{run}/appended")
+    log = _quote_log(spark, run, original)
     stream = _stream(spark, data_dir, landing_dir, ("quote_report",), max_files_per_trigger)
-    run_until_caught_up(stream, _quote_handler(spark, original, state, f"{run}/errors"), f"{run}/checkpoint")
-    return _appended_quotes(spark, state)
+    run_until_caught_up(stream, _quote_handler(log, original, f"{run}/errors"), f"{run}/checkpoint")
+    return _appended_quotes(spark, log)
 
 
 def dividend_fill_stream(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None) -> DataFrame:
@@ -99,15 +101,15 @@ def dividend_fill_stream(spark, data_dir, landing_dir=None, run_dir=None, max_fi
     run = _run_dir(spark, "dividend_fill_stream", run_dir)
     original = read_table(spark, data_dir, "quotes_daily")
     yields = D.dividend_yield(read_table(spark, data_dir, "dividend_events"))
-    state = StateTable(f"{run}/appended")
+    log = _quote_log(spark, run, original)
     fills = StateTable(f"{run}/fill")
 
     def refresh(batch_id: int) -> None:
-        quotes = original.unionByName(_appended_quotes(spark, state))
+        quotes = original.unionByName(_appended_quotes(spark, log))
         fills.write(D.dividend_fill(yields, quotes), batch_id)
 
     stream = _stream(spark, data_dir, landing_dir, ("quote_report",), max_files_per_trigger)
-    run_until_caught_up(stream, _quote_handler(spark, original, state, f"{run}/errors", refresh), f"{run}/checkpoint")
+    run_until_caught_up(stream, _quote_handler(log, original, f"{run}/errors", refresh), f"{run}/checkpoint")
     latest = fills.latest(spark)
     return latest if latest is not None else D.dividend_fill(yields, original)
 
@@ -115,51 +117,55 @@ def dividend_fill_stream(spark, data_dir, landing_dir=None, run_dir=None, max_fi
 # ---------------------------------------------------------------- keyed statements
 
 
-def _keyed_upsert_handler(spark, state: StateTable, parse, columns: list[str], errors=None, errors_dir=None):
-    values = [c for c in columns if c not in schemas.KEY and c != "created_at"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = P.pick_latest(parse(batch), schemas.KEY, ROW_ORDER)
-        fresh = fresh.select(*schemas.KEY, *values, *ROW_ORDER, _batch_time().alias("created_at"), F.lit(0).alias("_prev"))
-        prev = state.before(spark, batch_id).withColumn("_prev", F.lit(1))
-        both = prev.unionByName(fresh)
-        order = F.struct(
-            F.coalesce("fetched_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
-            F.coalesce("payload_id", F.lit(-1).cast("bigint")),
-            F.coalesce("row_no", F.lit(-1)),
-        )
-        winner = F.max_by(F.struct(*values, *ROW_ORDER), order)
-        created = F.coalesce(F.min(F.when(F.col("_prev") == 1, F.col("created_at"))), F.min("created_at"))
-        merged = both.groupBy(*schemas.KEY).agg(winner.alias("_w"), created.alias("created_at"))
-        state.write(
-            merged.select(*schemas.KEY, *[F.col(f"_w.{c}").alias(c) for c in values + ROW_ORDER], "created_at"),
-            batch_id,
-        )
-        if errors is not None:
-            write_batch_part(errors(batch), errors_dir, batch_id)
-
-    return handle
+def _statement_candidates(batch: DataFrame, parse, values: list[str]) -> DataFrame:
+    fresh = P.pick_latest(parse(batch), schemas.KEY, ROW_ORDER)
+    return fresh.select(*schemas.KEY, *values, *ROW_ORDER, _batch_time().alias("created_at"))
 
 
-def _seed(stored: DataFrame, columns: list[str]) -> DataFrame:
-    return stored.select(*columns).select(
-        *[c for c in columns if c != "created_at"],
+def _statement_table(spark, stored: DataFrame, log: CandidateLog, columns: list[str]) -> DataFrame:
+    """Stored rows overlaid with the newest fetched candidate per key; stored created_at is kept."""
+    values = [c for c in columns if c not in schemas.KEY and c != "created_at"]
+    seed = stored.select(
+        *schemas.KEY,
+        *values,
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
         F.lit(None).cast("bigint").alias("payload_id"),
         F.lit(None).cast("int").alias("row_no"),
         "created_at",
+        F.lit(1).alias("_stored"),
+    )
+    both = seed.unionByName(log.rows(spark).withColumn("_stored", F.lit(0)))
+    order = F.struct(
+        F.coalesce("fetched_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+        F.coalesce("payload_id", F.lit(-1).cast("bigint")),
+        F.coalesce("row_no", F.lit(-1)),
     )
+    created = F.coalesce(F.min(F.when(F.col("_stored") == 1, F.col("created_at"))), F.min("created_at"))
+    merged = both.groupBy(*schemas.KEY).agg(F.max_by(F.struct(*values), order).alias("_w"), created.alias("created_at"))
+    return merged.select(*schemas.KEY, *[F.col(f"_w.{c}").alias(c) for c in values], "created_at").select(*columns)
+
+
+def _statement_stream(spark, data_dir, name, stored_name, source, parse, columns, errors, landing_dir, run_dir, max_files):
+    run = _run_dir(spark, name, run_dir)
+    stored = read_table(spark, data_dir, stored_name)
+    values = [c for c in columns if c not in schemas.KEY and c != "created_at"]
+    log = CandidateLog(f"{run}/candidates", _statement_candidates(_no_payloads(spark), parse, values))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(_statement_candidates(batch, parse, values), batch_id)
+        if errors is not None:
+            write_batch_part(errors(batch), f"{run}/errors", batch_id)
+
+    run_until_caught_up(_stream(spark, data_dir, landing_dir, (source,), max_files), handle, f"{run}/checkpoint")
+    return _statement_table(spark, stored, log, columns)
 
 
 def balance_sheet_stream_upsert(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
     """The stored balance sheet kept current by upserting pages as they land, newest fetch winning."""
-    run = _run_dir(spark, "balance_sheet_stream_upsert", run_dir)
-    stored = read_table(spark, data_dir, "balance_sheets")
-    state = StateTable(f"{run}/table", seed=_seed(stored, schemas.BALANCE_COLUMNS))
-    handler = _keyed_upsert_handler(spark, state, S.balance_sheet_rows, schemas.BALANCE_COLUMNS)
-    stream = _stream(spark, data_dir, landing_dir, ("balance_sheet_page",), max_files_per_trigger)
-    run_until_caught_up(stream, handler, f"{run}/checkpoint")
-    return state.latest(spark).select(*schemas.BALANCE_COLUMNS)
+    return _statement_stream(
+        spark, data_dir, "balance_sheet_stream_upsert", "balance_sheets", "balance_sheet_page",
+        S.balance_sheet_rows, schemas.BALANCE_COLUMNS, None, landing_dir, run_dir, max_files_per_trigger,
+    )
 
 
 def _cashflow_errors(batch: DataFrame) -> DataFrame:
@@ -170,42 +176,37 @@ def _cashflow_errors(batch: DataFrame) -> DataFrame:
 
 def cashflow_stream_upsert(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
     """The stored cash-flow statement kept current from valid pages as they land."""
-    run = _run_dir(spark, "cashflow_stream_upsert", run_dir)
-    stored = read_table(spark, data_dir, "cashflow_statements")
-    state = StateTable(f"{run}/table", seed=_seed(stored, schemas.CASHFLOW_COLUMNS))
-    handler = _keyed_upsert_handler(
-        spark, state, S.cashflow_rows, schemas.CASHFLOW_COLUMNS, _cashflow_errors, f"{run}/errors"
+    return _statement_stream(
+        spark, data_dir, "cashflow_stream_upsert", "cashflow_statements", "cashflow_page",
+        S.cashflow_rows, schemas.CASHFLOW_COLUMNS, _cashflow_errors, landing_dir, run_dir, max_files_per_trigger,
     )
-    stream = _stream(spark, data_dir, landing_dir, ("cashflow_page",), max_files_per_trigger)
-    run_until_caught_up(stream, handler, f"{run}/checkpoint")
-    return state.latest(spark).select(*schemas.CASHFLOW_COLUMNS)
 
 
 # ---------------------------------------------------------------- income and ex-dividend
 
 
+def _income_candidates(batch: DataFrame) -> DataFrame:
+    pages = S.income_pages(batch, latest_only=False).where(F.col("width") == S.INCOME_WIDTH)
+    return S.income_rows(pages).select(*schemas.INCOME_COLUMNS, *ROW_ORDER)
+
+
 def income_statement_stream_replace(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
     """The income table with each quarter replaced by its newest valid page as pages land."""
     run = _run_dir(spark, "income_statement_stream_replace", run_dir)
-    state = StateTable(f"{run}/table")
-    page_order = ["fetched_at", "payload_id"]
+    log = CandidateLog(f"{run}/candidates", _income_candidates(_no_payloads(spark)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = S.income_pages(batch, latest_only=False).where(F.col("width") == S.INCOME_WIDTH)
-        fresh = S.income_rows(pages).select(*schemas.INCOME_COLUMNS, *ROW_ORDER)
-        prev = state.before(spark, batch_id)
-        both = fresh if prev is None else prev.unionByName(fresh)
-        newest = both.groupBy("year", "quarter").agg(F.max(F.struct(*page_order)).alias("_p")).select(
-            "year", "quarter", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.payload_id").alias("payload_id")
-        )
-        state.write(both.join(F.broadcast(newest), ["year", "quarter", *page_order], "left_semi"), batch_id)
+        log.write(_income_candidates(batch), batch_id)
 
     stream = _stream(spark, data_dir, landing_dir, ("income_page",), max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{run}/checkpoint")
-    latest = state.latest(spark)
-    if latest is None:
-        return S.income_statement_load(spark.createDataFrame([], schemas.PAYLOAD_SCHEMA))
-    return latest.select(*schemas.INCOME_COLUMNS)
+    rows = log.rows(spark)
+    page_order = ["fetched_at", "payload_id"]
+    newest = rows.groupBy("year", "quarter").agg(F.max(F.struct(*page_order)).alias("_p")).select(
+        "year", "quarter", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.payload_id").alias("payload_id")
+    )
+    # One row per quarter with a valid page: bounded by the number of quarters.
+    return rows.join(F.broadcast(newest), ["year", "quarter", *page_order], "left_semi").select(*schemas.INCOME_COLUMNS)
 
 
 def exdividend_stream_append(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
