@@ -58,3 +58,20 @@ def test_fill_stream_sees_new_days(spark, mid_dir):
 
     want = D.dividend_fill(jobs.dividend_yield(spark, mid_dir), quotes)
     assert _same(got, want)
+
+
+def test_refresh_fill_equals_full_recompute(spark, mid_dir):
+    from tickerbook.plans import dividends as D
+    from tickerbook.streaming.jobs import refresh_fill
+
+    yields = jobs.dividend_yield(spark, mid_dir)
+    quotes = jobs._t(spark, mid_dir, "quotes_daily")
+    dates = sorted(r[0] for r in quotes.select("record_date").distinct().collect())
+    for cut in (dates[len(dates) // 2], dates[-5]):
+        # Earlier days as the old table, later days as the fresh ones; also a
+        # late report of an old day arriving with them.
+        old = quotes.where(F.col("record_date") < cut)
+        fresh = quotes.where((F.col("record_date") >= cut) | (F.col("record_date") == dates[3]))
+        previous = D.dividend_fill(yields, old.where(F.col("record_date") != dates[3]))
+        got = refresh_fill(previous, yields, quotes, fresh)
+        assert _same(got, D.dividend_fill(yields, quotes))

@@ -66,6 +66,11 @@ class CandidateLog:
             return self.empty
         return spark.read.parquet(self.path).select(*self.empty.columns)
 
+    def part(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The candidate rows one micro-batch wrote."""
+        path = f"{self.path}/batch={batch_id:08d}"
+        return spark.read.parquet(path).select(*self.empty.columns) if store.exists(spark, path) else self.empty
+
 
 class StateTable:
     """A versioned table whose version ``n + 1`` is written by micro-batch ``n``."""

@@ -96,6 +96,31 @@ def quotes_stream_load(spark, data_dir, landing_dir=None, run_dir=None, max_file
     return _appended_quotes(spark, log)
 
 
+def refresh_fill(previous: DataFrame, yields: DataFrame, quotes: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Fill results after ``fresh`` quotes joined ``quotes``, recomputing only what they can change.
+
+    New days can only change an event whose search reaches them: the stock's
+    latest event (its search ends at the market's last date), an event whose
+    next ex-date is on or after the earliest new day, and any event of a stock
+    that had no quotes before (it was (NULL, NULL)). This set is closed under
+    "next event of the same stock", so each recomputed search sees its true end.
+    """
+    first_new = fresh.agg(F.min("record_date")).scalar()
+    ends = D.next_exdividend_date(yields)
+    by_days = ends.where(
+        F.col("next_ex_dividend_date").isNull() | (F.col("next_ex_dividend_date") >= first_new)
+    ).select("stock_code", "ex_dividend_date")
+    newly_quoted = (
+        previous.where(F.col("fill_result").isNull())
+        .join(fresh.select("stock_code").distinct(), "stock_code", "left_semi")
+        .select("stock_code", "ex_dividend_date")
+    )
+    affected = by_days.unionByName(newly_quoted).distinct()
+    kept = previous.join(affected, ["stock_code", "ex_dividend_date"], "left_anti")
+    redone = D.dividend_fill(yields.join(affected, ["stock_code", "ex_dividend_date"], "left_semi"), quotes)
+    return kept.unionByName(redone)
+
+
 def dividend_fill_stream(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None) -> DataFrame:
     """Dividend fill results brought up to date after every micro-batch of new market reports."""
     run = _run_dir(spark, "dividend_fill_stream", run_dir)
@@ -106,7 +131,12 @@ def dividend_fill_stream(spark, data_dir, landing_dir=None, run_dir=None, max_fi
 
     def refresh(batch_id: int) -> None:
         quotes = original.unionByName(_appended_quotes(spark, log))
-        fills.write(D.dividend_fill(yields, quotes), batch_id)
+        previous = fills.before(spark, batch_id)
+        if previous is None:
+            fills.write(D.dividend_fill(yields, quotes), batch_id)
+        else:
+            fresh = log.part(spark, batch_id).select(*schemas.QUOTE_COLUMNS)
+            fills.write(refresh_fill(previous, yields, quotes, fresh), batch_id)
 
     stream = _stream(spark, data_dir, landing_dir, ("quote_report",), max_files_per_trigger)
     run_until_caught_up(stream, _quote_handler(log, original, f"{run}/errors", refresh), f"{run}/checkpoint")
