@@ -74,3 +74,8 @@ def test_exclusion_is_numeric_and_keeps_nulls(spark):
     rows = spark.createDataFrame([("1409",), (" 1718 ",), ("01409",), ("abc",), (None,), ("1101",)], "v string")
     kept = rows.where(~C.is_excluded("v", [1409, 1718])).collect()
     assert sorted(str(r[0]) for r in kept) == ["1101", "None", "abc"]
+
+
+def test_roc_year_and_year_start(spark):
+    row = spark.createDataFrame([(dt.date(2024, 7, 19),)], "d date").select(C.roc_year("d"), C.year_start("d")).first()
+    assert tuple(row) == (113, dt.date(2024, 1, 1))

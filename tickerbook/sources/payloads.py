@@ -385,11 +385,6 @@ def quote_payload_status(payloads: DataFrame) -> DataFrame:
     )
 
 
-def order_key(*cols: str) -> Column:
-    """Struct used to pick the latest version: later fetch, then larger id, then later row."""
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def pick_latest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` columns.
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tickerbook import schemas
 from tickerbook.operators import store
-from tickerbook.sources import payloads as P
 
 
 def payload_stream(
@@ -101,7 +100,3 @@ def read_parts(spark: SparkSession, folder: str, columns: list[str], schema: str
     if not store.exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder).select(*columns)
-
-
-def keep_latest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    return P.pick_latest(df, key, order)
