@@ -1,8 +1,4 @@
-"""Payload validation: which landed payloads no loader can use, and the error log.
-
-Each source is checked in its own branch so a page is parsed once, by the
-reader its loader uses, and the branches are unioned.
-"""
+"""Payload validation: which landed payloads no loader can use, and the error log."""
 
 from __future__ import annotations
 
@@ -20,83 +16,77 @@ def is_json_array(body: Column) -> Column:
     return F.coalesce(starts & F.from_json(body, "array<string>").isNotNull(), F.lit(False))
 
 
-def _reasons(payloads: DataFrame) -> list[DataFrame]:
-    blank = C.is_blank("body")
-
-    def pick(df: DataFrame, reason: Column) -> DataFrame:
-        return df.select("payload_id", "source", reason.alias("reason"))
+def payload_quarantine(payloads: DataFrame) -> DataFrame:
+    """One row per payload no loader can use, with the first reason that applies.
 
-    statements = P.statement_pages(payloads, ("balance_sheet_page", "income_page"), keep=["body"])
-    cash = P.statement_pages(payloads, ("cashflow_page",), keep=["body"])
+    HTML and JSON payloads are judged in one pass with one parse per page;
+    market reports are judged from their own lines in a second pass that
+    reads only that source.
+    """
+    blank = C.is_blank("body")
+    prof = P.html_profile(F.col("body"), F.col("source"))
+    source = F.col("source")
+    statement = source.isin(list(P.STATEMENT_SOURCES))
     required = F.array(*[F.lit(h) for h in S.CASHFLOW_REQUIRED])
-    missing = F.size(F.filter(required, lambda h: ~F.array_contains(F.col("header"), h))) > 0
-    ex = P.of_source(payloads, "exdividend_report").withColumn("_t", P.html_table(F.col("body"), 0))
-    ind = P.of_source(payloads, "industry_page").withColumn("_o", P.html_select_options(F.col("body"), "industry_code"))
-    codes = P.of_source(payloads, "code_list_page").withColumn("_t", P.html_table(F.col("body"), 0, "h4"))
-    comp = P.of_source(payloads, "company_json")
-    quotes = P.quote_payload_status(payloads).withColumn("source", F.lit("quote_report"))
-    handled = [
-        "balance_sheet_page",
-        "income_page",
-        "cashflow_page",
-        "exdividend_report",
-        "industry_page",
-        "code_list_page",
-        "company_json",
-        "quote_report",
-    ]
-    other = payloads.where(~F.col("source").isin(handled))
-    return [
-        pick(statements, F.when(blank, "empty_body").when(F.col("n_tables") < 4, "no_data_table")),
-        pick(
-            cash,
-            F.when(blank, "empty_body").when(F.col("n_tables") < 4, "no_data_table").when(missing, "missing_headers"),
-        ),
-        pick(ex, F.when(blank, "empty_body").when(~F.col("_t.found"), "no_data_table")),
-        pick(ind, F.when(blank, "empty_body").when(F.col("_o").isNull(), "no_data_table")),
-        pick(codes, F.when(blank, "empty_body").when(~F.col("_t.found"), "no_data_table")),
-        pick(comp, F.when(blank, "empty_body").when(~P.is_json_object_array(F.col("body")), "bad_json")),
-        pick(quotes, F.when(F.col("empty"), "empty_body").when(F.col("rejected"), "bad_number")),
-        pick(other, F.when(blank, "empty_body")),
-    ]
-
-
-def payload_quarantine(payloads: DataFrame) -> DataFrame:
-    """One row per payload no loader can use, with the first reason that applies."""
-    parts = _reasons(payloads)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("reason").isNotNull())
+    missing = F.size(F.filter(required, lambda h: ~F.array_contains(F.col("_p.header"), h))) > 0
+    reason = (
+        F.when(blank, "empty_body")
+        .when(statement & (F.col("_p.tables") < 4), "no_data_table")
+        .when((source == "exdividend_report") & ~F.col("_p.first_table"), "no_data_table")
+        .when((source == "industry_page") & ~F.col("_p.industry_select"), "no_data_table")
+        .when((source == "code_list_page") & ~F.col("_p.h4_table"), "no_data_table")
+        .when((source == "company_json") & ~P.is_json_object_array(F.col("body")), "bad_json")
+        .when((source == "cashflow_page") & missing, "missing_headers")
+    )
+    others = (
+        payloads.where(source != "quote_report")
+        .withColumn("_p", prof)
+        .select("payload_id", "source", reason.alias("reason"))
+    )
+    quotes = P.quote_payload_status(payloads).select(
+        "payload_id",
+        F.lit("quote_report").alias("source"),
+        F.when(F.col("empty"), "empty_body").when(F.col("rejected"), "bad_number").alias("reason"),
+    )
+    return others.unionByName(quotes).where(F.col("reason").isNotNull())
 
 
 def load_error_log(payloads: DataFrame, run_ts) -> DataFrame:
-    """One error row per payload a loader rejects or finds empty, stamped with the run time."""
+    """One error row per payload a loader rejects or finds empty, stamped with the run time.
+
+    Like the quarantine, one pass judges the HTML and JSON payloads and a
+    second pass reads only the market reports.
+    """
     day = F.date_format("req_date", "yyyy-MM-dd")
+    source = F.col("source")
+    required = F.array(*[F.lit(h) for h in S.CASHFLOW_REQUIRED])
+    missing = F.filter(required, lambda h: ~F.array_contains(F.col("_p.header"), h))
+    quarter = F.concat(F.col("req_year").cast("string"), F.lit("Q"), F.col("req_quarter").cast("string"))
+    cash = (source == "cashflow_page") & (F.col("_p.tables") >= 4) & (F.size(missing) > 0)
+    table = (
+        F.when(cash, "cashflow_statement")
+        .when((source == "exdividend_report") & ~F.coalesce(F.col("_p.first_table"), F.lit(False)), "dividend_rawdata")
+        .when((source == "company_json") & ~is_json_array(F.col("body")), "company_info")
+    )
+    message = (
+        F.when(cash, F.concat(F.lit("Missing headers for "), quarter, F.lit(": "), F.array_join(missing, ", ")))
+        .when(table == "dividend_rawdata", F.concat(F.lit("No table found in the ex-dividend report of "), day))
+        .when(table == "company_info", F.concat(F.lit("Company data is not a JSON array, date: "), day))
+    )
+    others = (
+        payloads.where(source.isin("cashflow_page", "exdividend_report", "company_json"))
+        .withColumn("_p", P.html_profile(F.col("body"), source))
+        .withColumn("_table", table)
+        .where(F.col("_table").isNotNull())
+        .select(
+            "payload_id",
+            F.col("_table").alias("table_name"),
+            message.alias("error_message"),
+            F.lit(run_ts).cast("timestamp_ntz").alias("logged_at"),
+        )
+    )
     quotes = P.quote_payload_status(payloads)
     q_msg = F.when(F.col("empty"), F.concat(F.lit("CSV data is empty for date: "), day)).when(
         F.col("rejected"), F.concat(F.lit("Failed to process CSV: a value is not a number, date: "), day)
     )
-    cash = S.cashflow_pages(payloads).where(F.size("missing_headers") > 0)
-    c_msg = F.concat(
-        F.lit("Missing headers for "),
-        F.col("year").cast("string"),
-        F.lit("Q"),
-        F.col("quarter").cast("string"),
-        F.lit(": "),
-        F.array_join("missing_headers", ", "),
-    )
-    ex = P.exdividend_pages(payloads).where(~F.col("has_table"))
-    e_msg = F.concat(F.lit("No table found in the ex-dividend report of "), day)
-    comp = P.of_source(payloads, "company_json").where(~is_json_array(F.col("body")))
-    j_msg = F.concat(F.lit("Company data is not a JSON array, date: "), day)
-    parts = [
-        error_rows(quotes.where(q_msg.isNotNull()), "stock_prices_rawdata", q_msg, run_ts),
-        error_rows(cash, "cashflow_statement", c_msg, run_ts),
-        error_rows(ex, "dividend_rawdata", e_msg, run_ts),
-        error_rows(comp, "company_info", j_msg, run_ts),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return error_rows(quotes.where(q_msg.isNotNull()), "stock_prices_rawdata", q_msg, run_ts).unionByName(others)

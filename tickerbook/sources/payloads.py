@@ -72,11 +72,66 @@ def _html_list(body: pd.Series, container: pd.Series, item: pd.Series) -> pd.Ser
     return pd.Series(out)
 
 
+_PROFILE = StructType(
+    [
+        StructField("tables", IntegerType()),
+        StructField("header", _TEXT_ARRAY),
+        StructField("first_table", BooleanType()),
+        StructField("h4_table", BooleanType()),
+        StructField("industry_select", BooleanType()),
+    ]
+)
+
+
+@pandas_udf(_PROFILE)
+def _html_profile(body: pd.Series) -> pd.DataFrame:
+    tables_n, headers, first, h4, select = [], [], [], [], []
+    for text in body:
+        if text is None:
+            tables_n.append(None)
+            headers.append(None)
+            first.append(None)
+            h4.append(None)
+            select.append(None)
+            continue
+        tables = html.read_tables(text)
+        tables_n.append(len(tables))
+        data = tables[STATEMENT_TABLE_INDEX] if len(tables) > STATEMENT_TABLE_INDEX else None
+        headers.append([c.strip() for c in data["rows"][0]] if data and data["rows"] else ([] if data else None))
+        first.append(len(tables) > 0)
+        h4.append(any("h4" in t["classes"] for t in tables))
+        select.append(html.read_select_options(text, "industry_code") is not None)
+    return pd.DataFrame(
+        {"tables": tables_n, "header": headers, "first_table": first, "h4_table": h4, "industry_select": select}
+    )
+
+
 # Marked non-deterministic so the optimizer never copies a parsing call into a
 # pushed-down filter or a collapsed projection: each page is parsed once.
 _html_table = _html_table.asNondeterministic()
 _html_select = _html_select.asNondeterministic()
 _html_list = _html_list.asNondeterministic()
+_html_profile = _html_profile.asNondeterministic()
+
+HTML_SOURCES = (
+    "balance_sheet_page",
+    "cashflow_page",
+    "income_page",
+    "exdividend_report",
+    "industry_page",
+    "code_list_page",
+    "dividend_history_page",
+)
+
+
+def html_profile(body: Column, source: Column) -> Column:
+    """Struct of what a page's loader needs to find, in one parse of an HTML payload.
+
+    ``tables`` (count), ``header`` (header of the statement data table),
+    ``first_table``, ``h4_table`` and ``industry_select`` (presence flags).
+    Bodies of non-HTML sources are not sent to Python; their fields are NULL.
+    """
+    return _html_profile(F.when(source.isin(list(HTML_SOURCES)), body))
 
 
 def html_table(body: Column, index: int = 0, css_class: str = "") -> Column:
