@@ -43,16 +43,19 @@ def test_streams_equal_batch_jobs(spark, mid_dir):
     ]
     for stream_job, batch_job in pairs:
         run = f"{root}/{stream_job.__name__}"
-        got = stream_job(spark, mid_dir, landing_dir=landing, run_dir=run, max_files_per_trigger=1)
+        kwargs = {} if stream_job is SJ.exdividend_stream_append else {"compact_every": 2}
+        got = stream_job(spark, mid_dir, landing_dir=landing, run_dir=run, max_files_per_trigger=1, **kwargs)
         assert _same(got, batch_job(spark, mid_dir)), stream_job.__name__
         # A restart over the same checkpoint finds nothing new and changes nothing.
-        again = stream_job(spark, mid_dir, landing_dir=landing, run_dir=run, max_files_per_trigger=1)
+        again = stream_job(spark, mid_dir, landing_dir=landing, run_dir=run, max_files_per_trigger=1, **kwargs)
         assert _same(again, got), stream_job.__name__
 
 
 def test_fill_stream_sees_new_days(spark, mid_dir):
     root, landing = _landing(spark, mid_dir, parts=3)
-    got = SJ.dividend_fill_stream(spark, mid_dir, landing_dir=landing, run_dir=f"{root}/fill", max_files_per_trigger=1)
+    got = SJ.dividend_fill_stream(
+        spark, mid_dir, landing_dir=landing, run_dir=f"{root}/fill", max_files_per_trigger=1, compact_every=2
+    )
     quotes = jobs._t(spark, mid_dir, "quotes_daily").unionByName(jobs.daily_quotes_load(spark, mid_dir))
     from tickerbook.plans import dividends as D
 

@@ -51,23 +51,53 @@ def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, in
 
 
 class CandidateLog:
-    """Append-only candidate rows per micro-batch; the table is the latest row per key."""
+    """Append-only candidate rows per micro-batch; the table is a reduction of them.
 
-    def __init__(self, path: str, empty: DataFrame):
+    Micro-batch ``n`` writes its rows to ``parts/batch=n``. Every
+    ``compact_every`` batches the reduced rows (``reduce``, which must give
+    the same table when applied again) are written as snapshot version ``n``;
+    reads then take the newest snapshot plus the parts of later batches, so a
+    read does not grow with the number of micro-batches. Nothing is deleted and
+    a snapshot is never rewritten from itself.
+    """
+
+    def __init__(self, path: str, empty: DataFrame, reduce=None, compact_every: int = 0):
         self.path = path.rstrip("/")
         self.empty = empty
+        self.reduce = reduce
+        self.compact_every = compact_every
+
+    @property
+    def _parts(self) -> str:
+        return f"{self.path}/parts"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/snapshot"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch_part(df.select(*self.empty.columns), self.path, batch_id)
+        spark = df.sparkSession
+        write_batch_part(df.select(*self.empty.columns), self._parts, batch_id)
+        due = self.compact_every and self.reduce is not None and (batch_id + 1) % self.compact_every == 0
+        if due and batch_id not in store.versions(spark, self._snapshots):
+            store.write_version(self.reduce(self.rows(spark)), self._snapshots, batch_id)
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        if not store.exists(spark, self.path):
-            return self.empty
-        return spark.read.parquet(self.path).select(*self.empty.columns)
+        snaps = store.versions(spark, self._snapshots)
+        upto = snaps[-1] if snaps else -1
+        base = (
+            spark.read.parquet(store.version_path(self._snapshots, upto)).select(*self.empty.columns)
+            if snaps
+            else self.empty
+        )
+        if not store.exists(spark, self._parts):
+            return base
+        parts = spark.read.parquet(self._parts).where(F.col("batch") > upto).select(*self.empty.columns)
+        return base.unionByName(parts)
 
     def part(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The candidate rows one micro-batch wrote."""
-        path = f"{self.path}/batch={batch_id:08d}"
+        path = f"{self._parts}/batch={batch_id:08d}"
         return spark.read.parquet(path).select(*self.empty.columns) if store.exists(spark, path) else self.empty
 
 

@@ -33,6 +33,8 @@ from tickerbook.streaming.incremental import (
 QUOTE_ORDER = ["fetched_at", "payload_id", "line_no"]
 ROW_ORDER = ["fetched_at", "payload_id", "row_no"]
 ERROR_SCHEMA = "payload_id bigint, table_name string, error_message string, logged_at timestamp_ntz"
+# Micro-batches between compactions of a candidate log.
+COMPACT_EVERY = 20
 
 
 def _stream(spark, data_dir, landing_dir, sources, max_files_per_trigger):
@@ -82,15 +84,22 @@ def _appended_quotes(spark, log: CandidateLog) -> DataFrame:
     return P.pick_latest(log.rows(spark), QT.QUOTE_KEY, QUOTE_ORDER).select(*schemas.QUOTE_COLUMNS)
 
 
-def _quote_log(spark, run: str, original: DataFrame) -> CandidateLog:
-    return CandidateLog(f"{run}/appended", _quote_candidates(_no_payloads(spark), original))
+def _latest_quote_candidates(rows: DataFrame) -> DataFrame:
+    return P.pick_latest(rows, QT.QUOTE_KEY, QUOTE_ORDER)
 
 
-def quotes_stream_load(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None) -> DataFrame:
+def _quote_log(spark, run: str, original: DataFrame, compact_every: int) -> CandidateLog:
+    empty = _quote_candidates(_no_payloads(spark), original)
+    return CandidateLog(f"{run}/appended", empty, _latest_quote_candidates, compact_every)
+
+
+def quotes_stream_load(
+    spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None, compact_every=COMPACT_EVERY
+) -> DataFrame:
     """Quotes appended to the stored table as market reports land (one row per new (date, stock))."""
     run = _run_dir(spark, "quotes_stream_load", run_dir)
     original = read_table(spark, data_dir, "quotes_daily")
-    log = _quote_log(spark, run, original)
+    log = _quote_log(spark, run, original, compact_every)
     stream = _stream(spark, data_dir, landing_dir, ("quote_report",), max_files_per_trigger)
     run_until_caught_up(stream, _quote_handler(log, original, f"{run}/errors"), f"{run}/checkpoint")
     return _appended_quotes(spark, log)
@@ -121,12 +130,14 @@ def refresh_fill(previous: DataFrame, yields: DataFrame, quotes: DataFrame, fres
     return kept.unionByName(redone)
 
 
-def dividend_fill_stream(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None) -> DataFrame:
+def dividend_fill_stream(
+    spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None, compact_every=COMPACT_EVERY
+) -> DataFrame:
     """Dividend fill results brought up to date after every micro-batch of new market reports."""
     run = _run_dir(spark, "dividend_fill_stream", run_dir)
     original = read_table(spark, data_dir, "quotes_daily")
     yields = D.dividend_yield(read_table(spark, data_dir, "dividend_events"))
-    log = _quote_log(spark, run, original)
+    log = _quote_log(spark, run, original, compact_every)
     fills = StateTable(f"{run}/fill")
 
     def refresh(batch_id: int) -> None:
@@ -152,6 +163,24 @@ def _statement_candidates(batch: DataFrame, parse, values: list[str]) -> DataFra
     return fresh.select(*schemas.KEY, *values, *ROW_ORDER, _batch_time().alias("created_at"))
 
 
+def _order_key():
+    """Fetch order of a candidate; stored rows (no fetch) come first."""
+    return F.struct(
+        F.coalesce("fetched_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+        F.coalesce("payload_id", F.lit(-1).cast("bigint")),
+        F.coalesce("row_no", F.lit(-1)),
+    )
+
+
+def _reduce_statement_candidates(rows: DataFrame) -> DataFrame:
+    """Per key: the values of the newest fetch and the earliest write time."""
+    values = [c for c in rows.columns if c not in schemas.KEY and c != "created_at"]
+    merged = rows.groupBy(*schemas.KEY).agg(
+        F.max_by(F.struct(*values), _order_key()).alias("_w"), F.min("created_at").alias("created_at")
+    )
+    return merged.select(*schemas.KEY, *[F.col(f"_w.{c}").alias(c) for c in values], "created_at").select(*rows.columns)
+
+
 def _statement_table(spark, stored: DataFrame, log: CandidateLog, columns: list[str]) -> DataFrame:
     """Stored rows overlaid with the newest fetched candidate per key; stored created_at is kept."""
     values = [c for c in columns if c not in schemas.KEY and c != "created_at"]
@@ -165,21 +194,20 @@ def _statement_table(spark, stored: DataFrame, log: CandidateLog, columns: list[
         F.lit(1).alias("_stored"),
     )
     both = seed.unionByName(log.rows(spark).withColumn("_stored", F.lit(0)))
-    order = F.struct(
-        F.coalesce("fetched_at", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
-        F.coalesce("payload_id", F.lit(-1).cast("bigint")),
-        F.coalesce("row_no", F.lit(-1)),
-    )
+    order = _order_key()
     created = F.coalesce(F.min(F.when(F.col("_stored") == 1, F.col("created_at"))), F.min("created_at"))
     merged = both.groupBy(*schemas.KEY).agg(F.max_by(F.struct(*values), order).alias("_w"), created.alias("created_at"))
     return merged.select(*schemas.KEY, *[F.col(f"_w.{c}").alias(c) for c in values], "created_at").select(*columns)
 
 
-def _statement_stream(spark, data_dir, name, stored_name, source, parse, columns, errors, landing_dir, run_dir, max_files):
+def _statement_stream(
+    spark, data_dir, name, stored_name, source, parse, columns, errors, landing_dir, run_dir, max_files, compact_every
+):
     run = _run_dir(spark, name, run_dir)
     stored = read_table(spark, data_dir, stored_name)
     values = [c for c in columns if c not in schemas.KEY and c != "created_at"]
-    log = CandidateLog(f"{run}/candidates", _statement_candidates(_no_payloads(spark), parse, values))
+    empty = _statement_candidates(_no_payloads(spark), parse, values)
+    log = CandidateLog(f"{run}/candidates", empty, _reduce_statement_candidates, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(_statement_candidates(batch, parse, values), batch_id)
@@ -190,11 +218,14 @@ def _statement_stream(spark, data_dir, name, stored_name, source, parse, columns
     return _statement_table(spark, stored, log, columns)
 
 
-def balance_sheet_stream_upsert(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
+def balance_sheet_stream_upsert(
+    spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None, compact_every=COMPACT_EVERY
+):
     """The stored balance sheet kept current by upserting pages as they land, newest fetch winning."""
     return _statement_stream(
         spark, data_dir, "balance_sheet_stream_upsert", "balance_sheets", "balance_sheet_page",
         S.balance_sheet_rows, schemas.BALANCE_COLUMNS, None, landing_dir, run_dir, max_files_per_trigger,
+        compact_every,
     )
 
 
@@ -204,11 +235,14 @@ def _cashflow_errors(batch: DataFrame) -> DataFrame:
     return error_rows(pages, "cashflow_statement", message, _batch_time())
 
 
-def cashflow_stream_upsert(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
+def cashflow_stream_upsert(
+    spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None, compact_every=COMPACT_EVERY
+):
     """The stored cash-flow statement kept current from valid pages as they land."""
     return _statement_stream(
         spark, data_dir, "cashflow_stream_upsert", "cashflow_statements", "cashflow_page",
         S.cashflow_rows, schemas.CASHFLOW_COLUMNS, _cashflow_errors, landing_dir, run_dir, max_files_per_trigger,
+        compact_every,
     )
 
 
@@ -220,23 +254,29 @@ def _income_candidates(batch: DataFrame) -> DataFrame:
     return S.income_rows(pages).select(*schemas.INCOME_COLUMNS, *ROW_ORDER)
 
 
-def income_statement_stream_replace(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
+def _newest_page_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each quarter's newest page (by fetch time, then payload id)."""
+    page_order = ["fetched_at", "payload_id"]
+    newest = rows.groupBy("year", "quarter").agg(F.max(F.struct(*page_order)).alias("_p")).select(
+        "year", "quarter", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.payload_id").alias("payload_id")
+    )
+    # One row per quarter with a valid page: bounded by the number of quarters.
+    return rows.join(F.broadcast(newest), ["year", "quarter", *page_order], "left_semi")
+
+
+def income_statement_stream_replace(
+    spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None, compact_every=COMPACT_EVERY
+):
     """The income table with each quarter replaced by its newest valid page as pages land."""
     run = _run_dir(spark, "income_statement_stream_replace", run_dir)
-    log = CandidateLog(f"{run}/candidates", _income_candidates(_no_payloads(spark)))
+    log = CandidateLog(f"{run}/candidates", _income_candidates(_no_payloads(spark)), _newest_page_rows, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(_income_candidates(batch), batch_id)
 
     stream = _stream(spark, data_dir, landing_dir, ("income_page",), max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{run}/checkpoint")
-    rows = log.rows(spark)
-    page_order = ["fetched_at", "payload_id"]
-    newest = rows.groupBy("year", "quarter").agg(F.max(F.struct(*page_order)).alias("_p")).select(
-        "year", "quarter", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.payload_id").alias("payload_id")
-    )
-    # One row per quarter with a valid page: bounded by the number of quarters.
-    return rows.join(F.broadcast(newest), ["year", "quarter", *page_order], "left_semi").select(*schemas.INCOME_COLUMNS)
+    return _newest_page_rows(log.rows(spark)).select(*schemas.INCOME_COLUMNS)
 
 
 def exdividend_stream_append(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
