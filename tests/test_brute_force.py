@@ -175,3 +175,111 @@ def test_restatements_from_raw_pages(spark, mid_dir):
                     want.add((source, y, q, code, h, prev_id, cur_id, prev[h], v))
     got = {tuple(r) for r in jobs.statement_restatements(spark, mid_dir).collect()}
     assert got == want and want
+
+
+def _num_or_zero(text):
+    import decimal
+
+    t = (text or "").replace(",", "").strip()
+    try:
+        value = decimal.Decimal(t)
+    except decimal.InvalidOperation:
+        return decimal.Decimal(0)
+    return value if value.is_finite() else decimal.Decimal(0)
+
+
+def test_balance_rebuild_from_raw_pages(spark, mid_dir):
+    import decimal
+
+    from tickerbook.functions.html import read_tables
+    from tickerbook.plans.statements import BALANCE_HEADERS
+
+    pages = jobs.read_payloads(spark, mid_dir).where("source = 'balance_sheet_page'").collect()
+    best, first_seen = {}, {}
+    for p in pages:
+        tables = read_tables(p.body)
+        if len(tables) < 4 or not tables[3]["rows"]:
+            continue
+        header = [h.strip() for h in tables[3]["rows"][0]]
+        for row_no, row in enumerate(tables[3]["rows"][1:], start=1):
+            cells = [c.strip() for c in row]
+
+            def cell(h):
+                return cells[header.index(h)] if h in header and header.index(h) < len(cells) else None
+
+            code = cell("公司 代號") if "公司 代號" in header else "N/A"
+            key = (code, p.req_year, p.req_quarter)
+            values = []
+            for name, headers in BALANCE_HEADERS:
+                present = next((h for h in headers if h in header), None)
+                v = _num_or_zero(cell(present) if present else None)
+                values.append(v.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP))
+            order = (p.fetched_at, p.payload_id, row_no)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, values)
+            first_seen[key] = min(first_seen.get(key, p.fetched_at), p.fetched_at)
+    got = {(r.stock_code, r.year, r.quarter): r for r in jobs.balance_sheet_rebuild(spark, mid_dir).collect()}
+    assert set(got) == set(best)
+    for key, (_, values) in best.items():
+        r = got[key]
+        assert [r[name] for name, _ in BALANCE_HEADERS] == values
+        assert r.created_at == first_seen[key]
+
+
+def test_income_stack_from_raw_pages(spark, mid_dir):
+    from tickerbook.functions.html import read_tables
+
+    pages = jobs.read_payloads(spark, mid_dir).where("source = 'income_page'").collect()
+    latest = {}
+    for p in pages:
+        key = (p.req_year, p.req_quarter)
+        if key not in latest or (p.fetched_at, p.payload_id) > (latest[key].fetched_at, latest[key].payload_id):
+            latest[key] = p
+    want = []
+    for (y, q), p in latest.items():
+        tables = read_tables(p.body)
+        if len(tables) < 4:
+            continue
+        rows = [[c.strip() for c in r] for r in tables[3]["rows"]]
+        if max(len(r) for r in rows) != 30:
+            continue
+        for r in rows[1:]:
+            cells = [(c.replace(",", "") or None) for c in r] + [None] * (30 - len(r))
+            want.append((cells[0], y, q, cells[1], *cells[2:30]))
+    got = [tuple(r) for r in jobs.income_statement_load(spark, mid_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_quote_load_from_raw_reports(spark, mid_dir, quotes):
+    import re
+
+    stored = {(q["record_date"], q["stock_code"]) for q in quotes}
+    reports = jobs.read_payloads(spark, mid_dir).where("source = 'quote_report'").collect()
+    numeric = {2, 3, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14}
+    plain = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    best = {}
+    for p in reports:
+        lines = [l.replace(" ", "") for l in re.split(r"\r?\n", p.body)]
+        kept = [(i + 1, l) for i, l in enumerate(lines) if len(l.split('",')) == 17 and not l.startswith("=")][1:]
+        parsed, bad = [], False
+        for line_no, line in kept:
+            fields = [x[1:] if x.startswith('"') else x for x in line.split('",')][:16]
+            for i in numeric:
+                t = fields[i].replace(",", "")
+                if t not in ("", "--") and not plain.fullmatch(t):
+                    bad = True
+            parsed.append((line_no, fields))
+        if bad:
+            continue
+        for line_no, fields in parsed:
+            key = (p.req_date, fields[0])
+            order = (p.fetched_at, p.payload_id, line_no)
+            if key not in best or order > best[key][0]:
+                best[key] = (order, fields)
+    want = {k: v[1] for k, v in best.items() if k not in stored}
+    got = {(r.record_date, r.stock_code): r for r in jobs.daily_quotes_load(spark, mid_dir).collect()}
+    assert set(got) == set(want)
+    for key, fields in want.items():
+        high = fields[6].replace(",", "")
+        assert got[key].highest_price == (None if high in ("", "--") else float(high))
+        assert got[key].stock_name == fields[1]
