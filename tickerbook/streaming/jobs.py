@@ -20,7 +20,7 @@ from tickerbook.plans import dividends as D
 from tickerbook.plans import quotes as QT
 from tickerbook.plans import statements as S
 from tickerbook.sources import payloads as P
-from tickerbook.sources.tables import read_table
+from tickerbook.sources.tables import read_table, table_path
 from tickerbook.streaming.incremental import (
     CandidateLog,
     StateTable,
@@ -38,8 +38,17 @@ COMPACT_EVERY = 20
 
 
 def _stream(spark, data_dir, landing_dir, sources, max_files_per_trigger):
-    glob = "payloads.parquet" if landing_dir is None else None
-    return payload_stream(spark, landing_dir or data_dir, glob, max_files_per_trigger, sources)
+    """The payload stream: ``landing_dir``, else the data folder's payload table.
+
+    The payload table may be one Parquet file (streamed from its folder with a
+    file-name filter) or a folder of part files (streamed as is).
+    """
+    if landing_dir is not None:
+        return payload_stream(spark, landing_dir, None, max_files_per_trigger, sources)
+    table = table_path(data_dir, "payloads")
+    if store.is_directory(spark, table):
+        return payload_stream(spark, table, None, max_files_per_trigger, sources)
+    return payload_stream(spark, data_dir, "payloads.parquet", max_files_per_trigger, sources)
 
 
 def _run_dir(spark, name, run_dir):
