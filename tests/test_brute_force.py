@@ -283,3 +283,24 @@ def test_quote_load_from_raw_reports(spark, mid_dir, quotes):
         high = fields[6].replace(",", "")
         assert got[key].highest_price == (None if high in ("", "--") else float(high))
         assert got[key].stock_name == fields[1]
+
+
+def test_statement_load_status_counts(spark, mid_dir):
+    from tickerbook.functions.html import read_tables
+
+    pages = jobs.read_payloads(spark, mid_dir).where(
+        "source IN ('balance_sheet_page', 'cashflow_page', 'income_page')"
+    ).collect()
+    count, rows = collections.Counter(), collections.defaultdict(int)
+    for p in pages:
+        key = (p.source, p.req_year, p.req_quarter)
+        count[key] += 1
+        tables = read_tables(p.body)
+        n = len(tables[3]["rows"]) - 1 if len(tables) > 3 and tables[3]["rows"] else 0
+        rows[key] = max(rows[key], n)
+    got = {(r.source, r.year, r.quarter): r for r in jobs.statement_load_status(spark, mid_dir).collect()}
+    assert len(got) == 3 * 43
+    for key, r in got.items():
+        assert (r.pages, r.data_rows, r.status) == (count[key], rows[key], "success" if rows[key] > 0 else "failed")
+    backfill = {(r.year, r.quarter): r.status for r in jobs.balance_sheet_backfill_status(spark, mid_dir).collect()}
+    assert all(backfill[(y, q)] == got[("balance_sheet_page", y, q)].status for (y, q) in backfill)

@@ -213,6 +213,10 @@ def balance_sheet_backfill_status(spark, data_dir, first=(103, 1), last=(113, 2)
     return S.quarter_status(spark, read_payloads(spark, data_dir), first, last)
 
 
+def statement_load_status(spark, data_dir, first=(103, 1), last=(113, 3)):
+    return S.statement_load_status(spark, read_payloads(spark, data_dir), first, last)
+
+
 def cashflow_statement_load(spark, data_dir, run_ts=None):
     payloads = read_payloads(spark, data_dir)
     ts = _latest_fetch(payloads) if run_ts is None else run_ts

@@ -117,15 +117,28 @@ def balance_sheet_rebuild(payloads: DataFrame) -> DataFrame:
 
 def quarter_status(spark: SparkSession, payloads: DataFrame, first=(103, 1), last=(113, 2)) -> DataFrame:
     """Per quarter of the range: 'success' if some balance-sheet page delivered a data row."""
-    pages = P.statement_pages(P.of_source(payloads, "balance_sheet_page"))
-    delivered = (
-        pages.where(F.coalesce(F.size("data"), F.lit(0)) > 0)
-        .select("year", "quarter")
-        .distinct()
-        .withColumn("_ok", F.lit(True))
+    status = statement_load_status(spark, payloads, first, last, sources=("balance_sheet_page",))
+    return status.select("year", "quarter", "status")
+
+
+def statement_load_status(
+    spark: SparkSession, payloads: DataFrame, first=(103, 1), last=(113, 3), sources=P.STATEMENT_SOURCES
+) -> DataFrame:
+    """Per statement kind and quarter of the range: pages landed, data rows of the best page,
+    and 'success' when some page delivered a data row, else 'failed'."""
+    pages = P.statement_pages(P.of_source(payloads, *sources))
+    per = pages.groupBy("source", "year", "quarter").agg(
+        F.count("*").alias("pages"), F.max(F.coalesce(F.size("data"), F.lit(0))).alias("rows")
     )
-    return period_range(spark, first, last).join(delivered, ["year", "quarter"], "left").select(
-        "year", "quarter", F.when(F.col("_ok"), "success").otherwise("failed").alias("status")
+    kinds = F.array(*[F.lit(s) for s in sources])
+    grid = period_range(spark, first, last).select("year", "quarter", F.explode(kinds).alias("source"))
+    return grid.join(per, ["source", "year", "quarter"], "left").select(
+        "source",
+        "year",
+        "quarter",
+        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("data_rows"),
+        F.when(F.col("rows") > 0, "success").otherwise("failed").alias("status"),
     )
 
 
