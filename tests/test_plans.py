@@ -16,7 +16,7 @@ PARSES_HTML = {
     "exdividend_reconcile", "security_code_list", "dividend_history_export", "dividend_history_new_events",
     "industry_list_load", "company_industry_join", "industry_dividend_yield", "company_ratio_panel",
     "industry_ratio_summary", "debt_ratio_industry_rank", "margin_quantiles_by_industry", "payload_quarantine",
-    "load_error_log",
+    "load_error_log", "statement_load_status",
 }
 
 
