@@ -26,7 +26,9 @@ def latest_quotes(rows: DataFrame) -> DataFrame:
 def daily_quotes_load(stored: DataFrame, payloads: DataFrame) -> DataFrame:
     """Quotes of the landed reports whose (date, stock) the stored table lacks."""
     batch = latest_quotes(parsed_quotes(payloads))
-    return new_rows(batch, stored, QUOTE_KEY, restrict_on="record_date")
+    # The dates a load touches are the reports' requested dates: read without the bodies.
+    dates = P.of_source(payloads, "quote_report").select(F.col("req_date").alias("record_date"))
+    return new_rows(batch, stored, QUOTE_KEY, restrict_on="record_date", touched=dates)
 
 
 def quote_load_status(stored: DataFrame, payloads: DataFrame) -> DataFrame:
