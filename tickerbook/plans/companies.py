@@ -80,41 +80,33 @@ def company_info_changes(payloads: DataFrame) -> DataFrame:
     """Field-level differences between the two latest company snapshots.
 
     Codes in only one snapshot give one ``*added*`` or ``*removed*`` row; a
-    code repeated within a snapshot is represented by its last record.
+    code repeated within a snapshot is represented by its last record. The
+    payloads are parsed once: one grouped pass picks each code's old and new
+    record, and one explode emits every output row.
     """
     of = P.of_source(payloads, "company_json")
     dates = of.select("req_date").distinct()
     newest = dates.agg(F.max("req_date")).scalar()
     older = dates.where(F.col("req_date") < newest).agg(F.max("req_date")).scalar()
-    recs = P.company_records(of)
-    recs = recs.withColumn("side", F.when(F.col("req_date") == newest, "new").when(F.col("req_date") == older, "old"))
-    recs = recs.where(F.col("side").isNotNull()).withColumn("stock_code", F.col("record").getItem("公司代號"))
-    last = P.pick_latest(
-        recs.select("side", "stock_code", "fetched_at", "payload_id", "record_no", "record"),
-        ["side", "stock_code"],
-        ["fetched_at", "payload_id", "record_no"],
+    recs = P.company_records(of.where((F.col("req_date") == newest) | (F.col("req_date") == older)))
+    order = F.struct("fetched_at", "payload_id", "record_no")
+    code = F.col("record")["公司代號"]
+    pairs = recs.groupBy(code.alias("stock_code")).agg(
+        F.max_by("record", F.when(F.col("req_date") == older, order)).alias("old_record"),
+        F.max_by("record", F.when(F.col("req_date") == newest, order)).alias("new_record"),
     )
-    old = last.where(F.col("side") == "old").select("stock_code", F.col("record").alias("old_record"))
-    new = last.where(F.col("side") == "new").select("stock_code", F.col("record").alias("new_record"))
-    both = old.join(new, "stock_code", "full")
-    added = both.where(F.col("old_record").isNull()).select(
-        "stock_code", F.lit("*added*").alias("field"), F.lit(None).cast("string").alias("old_value"),
-        F.lit(None).cast("string").alias("new_value"),
+    old, new = F.col("old_record"), F.col("new_record")
+    fields = (
+        F.when(old.isNull(), F.array(F.lit("*added*")))
+        .when(new.isNull(), F.array(F.lit("*removed*")))
+        .otherwise(F.array_distinct(F.concat(F.map_keys(old), F.map_keys(new))))
     )
-    removed = both.where(F.col("new_record").isNull()).select(
-        "stock_code", F.lit("*removed*").alias("field"), F.lit(None).cast("string").alias("old_value"),
-        F.lit(None).cast("string").alias("new_value"),
-    )
-    common = both.where(F.col("old_record").isNotNull() & F.col("new_record").isNotNull())
-    keys = F.array_distinct(F.concat(F.map_keys("old_record"), F.map_keys("new_record")))
-    fields = common.select("stock_code", "old_record", "new_record", F.explode(keys).alias("field")).where(
-        F.col("field") != "出表日期"
-    )
-    changed = fields.select(
+    rows = pairs.select("stock_code", "old_record", "new_record", F.explode(fields).alias("field"))
+    marker = F.col("field").isin("*added*", "*removed*")
+    out = rows.select(
         "stock_code",
         "field",
-        F.col("old_record")[F.col("field")].alias("old_value"),
-        F.col("new_record")[F.col("field")].alias("new_value"),
-    ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-    return changed.unionByName(added).unionByName(removed)
-
+        F.when(~marker, old[F.col("field")]).alias("old_value"),
+        F.when(~marker, new[F.col("field")]).alias("new_value"),
+    )
+    return out.where(marker | ((F.col("field") != "出表日期") & ~F.col("old_value").eqNullSafe(F.col("new_value"))))
