@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickerbook import schemas
 from tickerbook.operators import store
@@ -92,8 +93,9 @@ class CandidateLog:
         )
         if not store.exists(spark, self._parts):
             return base
-        parts = spark.read.parquet(self._parts).where(F.col("batch") > upto).select(*self.empty.columns)
-        return base.unionByName(parts)
+        schema = StructType(self.empty.schema.fields + [StructField("batch", IntegerType())])
+        parts = spark.read.schema(schema).parquet(self._parts).where(F.col("batch") > upto)
+        return base.unionByName(parts.select(*self.empty.columns))
 
     def part(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The candidate rows one micro-batch wrote."""
