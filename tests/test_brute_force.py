@@ -2,12 +2,19 @@
 
 import collections
 import math
+import os
 
 import pytest
 
 from tickerbook import jobs
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def mid_dir(request, data_root):
+    """Each check runs on the sf0.01 tables and on the copy with nulls and repeats."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def quotes(spark, mid_dir):
     return [r.asDict() for r in jobs._t(spark, mid_dir, "quotes_daily").collect()]

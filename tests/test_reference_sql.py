@@ -51,18 +51,23 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """The sf0.01 tables and the copy with nulls and repeats."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(data_root):
+def duck(folder):
     con = duckdb.connect()
-    folder = os.path.join(data_root, "sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, mid_dir, name):
-    df = getattr(jobs, name)(spark, mid_dir)
+def test_job_matches_reference_sql(spark, duck, folder, name):
+    df = getattr(jobs, name)(spark, folder)
     want = duck.execute(CASES[name])
     columns = [d[0] for d in want.description]
     expected = _rows(want.fetchall())
