@@ -36,6 +36,14 @@ CASES = {
     "loaded_periods": R.LOADED_PERIODS_SQL,
     "period_list": R.PERIOD_LIST_SQL,
     "top_traded_securities_approx": R.TOP_TRADED_SECURITIES_SQL,
+    "company_info_load": R.COMPANY_INFO_LOAD_SQL,
+    "industry_list_load": R.INDUSTRY_LIST_LOAD_SQL,
+    "company_industry_join": R.COMPANY_INDUSTRY_JOIN_SQL,
+    "missing_filers": R.MISSING_FILERS_SQL,
+    "industry_dividend_yield": R.INDUSTRY_DIVIDEND_YIELD_SQL,
+    "debt_ratio_industry_rank": R.DEBT_RATIO_INDUSTRY_RANK_SQL,
+    "company_ratio_panel": R.COMPANY_RATIO_PANEL_SQL,
+    "industry_ratio_summary": R.INDUSTRY_RATIO_SUMMARY_SQL,
 }
 
 

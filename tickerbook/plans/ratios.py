@@ -150,10 +150,11 @@ def company_ratio_panel(
         .unionByName(income.select(*KEY))
         .distinct()
     )
+    # Repeated income rows of a key are expected to agree; the smallest pair is
+    # taken so the choice does not depend on partitioning.
     margins = income_ratio(income).groupBy(*KEY).agg(
-        F.first("net_profit_margin").alias("net_profit_margin"),
-        F.first("earnings_per_share").alias("earnings_per_share"),
-    )
+        F.min(F.struct("net_profit_margin", "earnings_per_share")).alias("_m")
+    ).select(*KEY, "_m.net_profit_margin", "_m.earnings_per_share")
     debt = debt_ratios(balance).groupBy(*KEY).agg(
         F.first(F.col("debt_to_assets_ratio").cast("double")).alias("debt_to_assets_ratio"),
         F.first(F.col("current_ratio").cast("double")).alias("current_ratio"),
@@ -264,6 +265,6 @@ def missing_filers(company: DataFrame, balance: DataFrame, year: int = 113, quar
     return (
         company.where(F.col("stock_code").isNotNull())
         .groupBy("stock_code")
-        .agg(F.first("company_abbreviation").alias("company_abbreviation"))
+        .agg(F.min("company_abbreviation").alias("company_abbreviation"))
         .join(filed, "stock_code", "left_anti")
     )

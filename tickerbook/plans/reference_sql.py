@@ -266,3 +266,121 @@ WITH d AS (SELECT record_date, stock_code, max(transaction_amount) AS a FROM quo
 SELECT stock_code, sum(coalesce(a, 0)) AS estimated_amount FROM d GROUP BY 1
 ORDER BY estimated_amount DESC, stock_code LIMIT 20
 """
+
+_COMPANY_RECORDS = """
+  SELECT unnest(from_json(body, '["JSON"]')) AS r
+  FROM payloads
+  WHERE source = 'company_json'
+    AND req_date = (SELECT max(req_date) FROM payloads WHERE source = 'company_json')
+    AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND list_bool_and(list_transform(from_json(body, '["JSON"]'), lambda x: json_type(x) = 'OBJECT'))
+"""
+
+
+def _json_text(key: str) -> str:
+    return f"(r->>'$.{key}')"
+
+
+COMPANY_INFO_LOAD_SQL = f"""
+WITH recs AS ({_COMPANY_RECORDS}),
+t AS (
+  SELECT {_json_text('出表日期')} AS rd, {_json_text('公司代號')} AS stock_code, {_json_text('公司名稱')} AS company_name,
+    {_json_text('公司簡稱')} AS company_abbreviation, {_json_text('外國企業註冊地國')} AS fr,
+    {_json_text('產業別')} AS industry, {_json_text('營利事業統一編號')} AS business_id,
+    {_json_text('成立日期')} AS fd, {_json_text('上市日期')} AS ld
+  FROM recs
+)
+SELECT
+  CASE WHEN regexp_full_match({_strip('rd')}, '[0-9]{{7}}') THEN
+    try_cast((CAST(substr({_strip('rd')}, 1, 3) AS INTEGER) + 1911)::VARCHAR || '-' || substr({_strip('rd')}, 4, 2)
+             || '-' || substr({_strip('rd')}, 6, 2) AS DATE) END AS report_date,
+  stock_code, company_name, company_abbreviation,
+  CASE WHEN coalesce({_strip('fr')} = '－', false) THEN NULL ELSE fr END AS foreign_registration,
+  industry, business_id,
+  CASE WHEN regexp_full_match({_strip('fd')}, '[0-9]{{8}}') THEN try_strptime({_strip('fd')}, '%Y%m%d')::DATE END AS founded_date,
+  CASE WHEN regexp_full_match({_strip('ld')}, '[0-9]{{8}}') THEN try_strptime({_strip('ld')}, '%Y%m%d')::DATE END AS listed_date
+FROM t
+WHERE NOT coalesce(regexp_full_match({_strip('stock_code')}, '[+-]?[0-9]+')
+                   AND CAST({_strip('stock_code')} AS DECIMAL(38,0)) IN (1409, 1718, 2207, 2905), false)
+"""
+
+INDUSTRY_LIST_LOAD_SQL = """
+WITH page AS (
+  SELECT body FROM payloads WHERE source = 'industry_page' ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+), opts AS (
+  SELECT regexp_extract_all(regexp_extract(body, '<select name=["'']industry_code["''][^>]*>(.*?)</select>', 1),
+                            '<option[^>]*>([^<]*)</option>', 1) AS o
+  FROM page
+), each_option AS (
+  SELECT unnest(o) AS opt, generate_subscripts(o, 1) AS i FROM opts
+)
+SELECT substr(opt, 1, 2) AS industry_code, substr(opt, 4) AS industry_name FROM each_option
+WHERE i > 1 AND NOT coalesce(regexp_full_match(trim(substr(opt, 1, 2)), '[+-]?[0-9]+')
+                             AND CAST(trim(substr(opt, 1, 2)) AS INTEGER) = 17, false)
+"""
+
+COMPANY_INDUSTRY_JOIN_SQL = f"""
+SELECT c.report_date, c.stock_code, c.company_abbreviation, i.industry_name, i.industry_code
+FROM ({COMPANY_INFO_LOAD_SQL}) c JOIN ({INDUSTRY_LIST_LOAD_SQL}) i ON c.industry = i.industry_code
+"""
+
+_ONE_INDUSTRY = f"""
+  SELECT stock_code, min({{'c': industry_code, 'n': industry_name}}) AS ind
+  FROM ({COMPANY_INDUSTRY_JOIN_SQL}) GROUP BY 1
+"""
+
+MISSING_FILERS_SQL = f"""
+SELECT stock_code, min(company_abbreviation) AS company_abbreviation
+FROM ({COMPANY_INFO_LOAD_SQL}) c
+WHERE stock_code IS NOT NULL
+  AND stock_code NOT IN (SELECT stock_code FROM balance_sheets WHERE year = 113 AND quarter = 3)
+GROUP BY 1
+"""
+
+INDUSTRY_DIVIDEND_YIELD_SQL = f"""
+SELECT j.industry_code, max(j.industry_name) AS industry_name, CAST(year(y.ex_dividend_date) AS INTEGER) AS year,
+  count(*) AS events, avg(y.dividend_yield) AS avg_dividend_yield
+FROM ({DIVIDEND_YIELD_SQL}) y JOIN ({COMPANY_INDUSTRY_JOIN_SQL}) j USING (stock_code)
+GROUP BY j.industry_code, year(y.ex_dividend_date)
+"""
+
+DEBT_RATIO_INDUSTRY_RANK_SQL = f"""
+WITH d AS ({_DEBT_COLUMNS}), i AS ({_ONE_INDUSTRY})
+SELECT i.ind.c AS industry_code, d.year, d.quarter, d.stock_code, d.debt_to_assets_ratio,
+  CAST(rank() OVER (PARTITION BY i.ind.c, d.year, d.quarter ORDER BY d.debt_to_assets_ratio) AS INTEGER) AS rank_in_industry
+FROM d JOIN i USING (stock_code)
+"""
+
+COMPANY_RATIO_PANEL_SQL = f"""
+WITH keys AS (SELECT stock_code, year, quarter FROM balance_sheets UNION SELECT stock_code, year, quarter FROM cashflow_statements
+              UNION SELECT stock_code, year, quarter FROM income_statements),
+m AS (SELECT stock_code, year, quarter, min({{'n': net_profit_margin, 'e': earnings_per_share}}) AS p
+      FROM ({INCOME_RATIO_SQL}) GROUP BY 1, 2, 3),
+d AS ({_DEBT_COLUMNS}),
+c AS (
+  SELECT c.stock_code, c.year, c.quarter,
+    CAST(CASE WHEN b.current_liabilities IS NULL OR b.current_liabilities = 0 THEN 0
+         ELSE CAST(sign(n) * sign(q) * ((abs(n) * 2 + abs(q)) // (2 * abs(q))) AS DECIMAL(30,0)) * CAST(0.0001 AS DECIMAL(5,4))
+         END AS DECIMAL(20,4)) AS r
+  FROM cashflow_statements c LEFT JOIN balance_sheets b USING (stock_code, year, quarter),
+    LATERAL (SELECT CAST(c.operating_cashflow * 100 AS HUGEINT) * 1000000 AS n,
+                    CAST(b.current_liabilities * 100 AS HUGEINT) AS q)
+),
+i AS ({_ONE_INDUSTRY})
+SELECT k.stock_code, k.year, k.quarter, i.ind.c AS industry_code, i.ind.n AS industry_name,
+  m.p.n AS net_profit_margin, m.p.e AS earnings_per_share,
+  CAST(d.debt_to_assets_ratio AS DOUBLE) AS debt_to_assets_ratio, CAST(d.current_ratio AS DOUBLE) AS current_ratio,
+  CAST(c.r AS DOUBLE) AS cashflow_ratio
+FROM keys k
+LEFT JOIN m USING (stock_code, year, quarter)
+LEFT JOIN d USING (stock_code, year, quarter)
+LEFT JOIN c USING (stock_code, year, quarter)
+LEFT JOIN i USING (stock_code)
+"""
+
+INDUSTRY_RATIO_SUMMARY_SQL = f"""
+SELECT industry_code, year, quarter, count(DISTINCT stock_code) AS companies,
+  avg(net_profit_margin) AS avg_net_profit_margin, avg(debt_to_assets_ratio) AS avg_debt_to_assets_ratio,
+  avg(cashflow_ratio) AS avg_cashflow_ratio
+FROM ({COMPANY_RATIO_PANEL_SQL}) WHERE industry_code IS NOT NULL GROUP BY 1, 2, 3
+"""
