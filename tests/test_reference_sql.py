@@ -44,6 +44,8 @@ CASES = {
     "debt_ratio_industry_rank": R.DEBT_RATIO_INDUSTRY_RANK_SQL,
     "company_ratio_panel": R.COMPANY_RATIO_PANEL_SQL,
     "industry_ratio_summary": R.INDUSTRY_RATIO_SUMMARY_SQL,
+    "daily_quotes_load": R.DAILY_QUOTES_LOAD_SQL,
+    "quote_load_status": R.QUOTE_LOAD_STATUS_SQL,
 }
 
 

@@ -384,3 +384,82 @@ SELECT industry_code, year, quarter, count(DISTINCT stock_code) AS companies,
   avg(cashflow_ratio) AS avg_cashflow_ratio
 FROM ({COMPANY_RATIO_PANEL_SQL}) WHERE industry_code IS NOT NULL GROUP BY 1, 2, 3
 """
+
+_NUMERIC_FIELDS = [3, 4, 5, 6, 7, 8, 9, 11, 12, 13, 14, 15]  # 1-based positions of numeric quote fields
+
+
+def _quote_number(i: int) -> str:
+    t = f"replace(p[{i}], ',', '')"
+    return f"CASE WHEN {t} IN ('', '--') THEN NULL WHEN {_plain(t)} THEN try_cast({t} AS DOUBLE) END"
+
+
+_REPORT_LINES = r"""
+  WITH l AS (
+    SELECT payload_id, fetched_at, req_date, generate_subscripts(string_split_regex(body, '\r?\n'), 1) AS line_no,
+      unnest(string_split_regex(body, '\r?\n')) AS raw
+    FROM payloads WHERE source = 'quote_report'
+  ), k AS (
+    SELECT *, replace(raw, ' ', '') AS line FROM l
+    WHERE len(string_split(replace(raw, ' ', ''), '",')) = 17 AND NOT starts_with(replace(raw, ' ', ''), '=')
+  ), d AS (
+    SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY line_no) AS r FROM k
+  )
+  SELECT payload_id, fetched_at, req_date, line_no,
+    list_transform(string_split(line, '",'), lambda x: regexp_replace(x, '^"', '')) AS p
+  FROM d WHERE r > 1
+"""
+
+def _bad_field(i: int) -> str:
+    t = f"replace(p[{i}], ',', '')"
+    return f"({t} NOT IN ('', '--') AND NOT {_plain(t)})"
+
+
+_BAD_LINE = " OR ".join(_bad_field(i) for i in _NUMERIC_FIELDS)
+
+_QUOTE_NAMES = [
+    "stock_code", "stock_name", "transaction_volume", "transaction_count", "transaction_amount", "opening_price",
+    "highest_price", "lowest_price", "closing_price", "price_change_symbol", "price_change", "last_bid_price",
+    "last_bid_volume", "last_ask_price", "last_ask_volume", "pe_ratio",
+]
+
+
+def _quote_field(i: int) -> str:
+    if i in _NUMERIC_FIELDS:
+        return _quote_number(i)
+    if i == 10:
+        return "CASE p[10] WHEN '+' THEN 'plus' WHEN '-' THEN 'minus' ELSE p[10] END"
+    return f"p[{i}]"
+
+
+DAILY_QUOTES_LOAD_SQL = f"""
+WITH f AS ({_REPORT_LINES}),
+flagged AS (SELECT *, bool_or({_BAD_LINE}) OVER (PARTITION BY payload_id) AS bad FROM f),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY req_date, p[1] ORDER BY fetched_at DESC, payload_id DESC, line_no DESC) AS rn
+  FROM flagged WHERE NOT bad
+)
+SELECT req_date AS record_date,
+  {", ".join(f"{_quote_field(i + 1)} AS {n}" for i, n in enumerate(_QUOTE_NAMES))},
+  CASE WHEN regexp_replace(p[17], '"$', '') <> '' THEN regexp_replace(p[17], '"$', '') END AS additional_info
+FROM latest
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM quotes_daily q WHERE q.record_date = latest.req_date AND q.stock_code = latest.p[1])
+"""
+
+QUOTE_LOAD_STATUS_SQL = f"""
+WITH f AS ({_REPORT_LINES}),
+bad AS (SELECT DISTINCT payload_id FROM f WHERE {_BAD_LINE}),
+reports AS (
+  SELECT payload_id, req_date, (body IS NULL OR {_strip('body')} = '') AS empty,
+    payload_id IN (SELECT payload_id FROM bad) AS rejected
+  FROM payloads WHERE source = 'quote_report'
+),
+per_date AS (
+  SELECT req_date, count(*) AS payloads, bool_and(empty) AS all_empty, bool_and(empty OR rejected) AS all_rejected
+  FROM reports GROUP BY 1
+),
+loaded AS (SELECT record_date AS req_date, count(*) AS n FROM ({DAILY_QUOTES_LOAD_SQL}) GROUP BY 1)
+SELECT p.req_date, p.payloads, CAST(coalesce(l.n, 0) AS BIGINT) AS new_rows,
+  CASE WHEN coalesce(l.n, 0) > 0 THEN 'loaded' WHEN p.all_empty THEN 'empty'
+       WHEN p.all_rejected THEN 'rejected' ELSE 'known' END AS status
+FROM per_date p LEFT JOIN loaded l USING (req_date)
+"""
