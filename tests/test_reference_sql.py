@@ -46,6 +46,9 @@ CASES = {
     "industry_ratio_summary": R.INDUSTRY_RATIO_SUMMARY_SQL,
     "daily_quotes_load": R.DAILY_QUOTES_LOAD_SQL,
     "quote_load_status": R.QUOTE_LOAD_STATUS_SQL,
+    "statement_page_cells": R.STATEMENT_PAGE_CELLS_SQL,
+    "statement_row_counts": R.STATEMENT_ROW_COUNTS_SQL,
+    "exdividend_report_load": R.EXDIVIDEND_REPORT_LOAD_SQL,
 }
 
 

@@ -463,3 +463,69 @@ SELECT p.req_date, p.payloads, CAST(coalesce(l.n, 0) AS BIGINT) AS new_rows,
        WHEN p.all_rejected THEN 'rejected' ELSE 'known' END AS status
 FROM per_date p LEFT JOIN loaded l USING (req_date)
 """
+
+
+def _html_cells(row: str) -> str:
+    """Trimmed text of the td/th cells of one table row, tags inside a cell removed."""
+    cell = "regexp_replace(x, '<[^>]*>', '', 'g')"
+    return (
+        f"list_transform(regexp_extract_all({row}, '(?s)<t[dh][^>]*>(.*?)</t[dh]>', 1), "
+        f"lambda x: {_strip(cell)})"
+    )
+
+
+_STATEMENT_ROWS = f"""
+  WITH pages AS (
+    SELECT payload_id, source, fetched_at, req_year, req_quarter, string_split(body, '<table') AS parts
+    FROM payloads WHERE source IN ('balance_sheet_page', 'cashflow_page', 'income_page')
+  ), t AS (
+    SELECT payload_id, source, fetched_at, req_year, req_quarter,
+      regexp_extract_all(split_part(parts[5], '</table>', 1), '(?s)<tr[^>]*>(.*?)</tr>', 1) AS rs
+    FROM pages WHERE len(parts) >= 5
+  ), r AS (
+    SELECT payload_id, source, fetched_at, req_year, req_quarter, unnest(rs) AS row, generate_subscripts(rs, 1) AS i
+    FROM t
+  )
+  SELECT payload_id, source, fetched_at, req_year, req_quarter, i, {_html_cells('row')} AS cells FROM r
+"""
+
+STATEMENT_PAGE_CELLS_SQL = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+h AS (SELECT payload_id, cells AS header FROM r WHERE i = 1),
+c AS (
+  SELECT r.payload_id, r.source, r.req_year, r.req_quarter, r.i - 1 AS row_no, h.header,
+    unnest(r.cells) AS cell, generate_subscripts(r.cells, 1) AS col_no
+  FROM r JOIN h USING (payload_id) WHERE r.i > 1
+)
+SELECT payload_id, source, CAST(req_year AS INTEGER) AS year, CAST(req_quarter AS INTEGER) AS quarter,
+  CAST(row_no AS INTEGER) AS row_no, CAST(col_no AS INTEGER) AS col_no, header[col_no] AS header, cell
+FROM c
+"""
+
+STATEMENT_ROW_COUNTS_SQL = f"""
+WITH latest AS (
+  SELECT payload_id FROM (
+    SELECT payload_id, row_number() OVER (PARTITION BY source, req_year, req_quarter
+                                          ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads WHERE source IN ('balance_sheet_page', 'cashflow_page', 'income_page')
+  ) WHERE rn = 1
+), r AS ({_STATEMENT_ROWS}),
+counts AS (SELECT source, count(*) AS n FROM r WHERE i > 1 AND payload_id IN (SELECT payload_id FROM latest) GROUP BY 1)
+SELECT k.source, CAST(coalesce(counts.n, 0) AS BIGINT) AS row_count
+FROM (VALUES ('balance_sheet_page'), ('cashflow_page'), ('income_page')) k(source) LEFT JOIN counts USING (source)
+"""
+
+EXDIVIDEND_REPORT_LOAD_SQL = f"""
+WITH t AS (
+  SELECT payload_id,
+    regexp_extract_all(split_part(string_split(body, '<table')[2], '</table>', 1), '(?s)<tr[^>]*>(.*?)</tr>', 1) AS rs
+  FROM payloads WHERE source = 'exdividend_report' AND len(string_split(body, '<table')) >= 2
+), r AS (SELECT payload_id, unnest(rs) AS row, generate_subscripts(rs, 1) AS i FROM t),
+c AS (SELECT {_html_cells('row')} AS cells FROM r WHERE i > 1)
+SELECT {", ".join(f"cells[{i + 1}] AS {name}" for i, name in enumerate([
+    "ex_dividend_date", "stock_code", "stock_name", "pre_ex_dividend_close_price", "ex_dividend_reference_price",
+    "rights_dividend_value", "rights_or_dividend", "upper_limit_price", "lower_limit_price",
+    "opening_reference_price", "dividend_deduction_reference_price", "detailed_info", "latest_report_period",
+    "latest_report_net_value", "latest_report_earnings"]))}
+FROM c WHERE len(cells) = 15
+"""
