@@ -49,6 +49,12 @@ CASES = {
     "statement_page_cells": R.STATEMENT_PAGE_CELLS_SQL,
     "statement_row_counts": R.STATEMENT_ROW_COUNTS_SQL,
     "exdividend_report_load": R.EXDIVIDEND_REPORT_LOAD_SQL,
+    "cashflow_header_check": R.CASHFLOW_HEADER_CHECK_SQL,
+    "balance_sheet_backfill_status": R.BALANCE_SHEET_BACKFILL_STATUS_SQL,
+    "income_statement_load": R.INCOME_STATEMENT_LOAD_SQL,
+    "balance_sheet_rebuild": R.BALANCE_SHEET_REBUILD_SQL,
+    "security_code_list": R.SECURITY_CODE_LIST_SQL,
+    "crawl_period_range": R.CRAWL_PERIOD_RANGE_SQL,
 }
 
 

@@ -529,3 +529,140 @@ SELECT {", ".join(f"cells[{i + 1}] AS {name}" for i, name in enumerate([
     "latest_report_net_value", "latest_report_earnings"]))}
 FROM c WHERE len(cells) = 15
 """
+
+_CASHFLOW_REQUIRED = (
+    "['公司 代號', '公司名稱', '營業活動之淨現金流入（流出）', '投資活動之淨現金流入（流出）', "
+    "'籌資活動之淨現金流入（流出）', '匯率變動對現金及約當現金之影響', '本期現金及約當現金增加（減少）數', "
+    "'期末現金及約當現金餘額', '期初現金及約當現金餘額']"
+)
+
+CASHFLOW_HEADER_CHECK_SQL = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+pages AS (
+  SELECT payload_id, req_year, req_quarter FROM payloads
+  WHERE source = 'cashflow_page' AND len(string_split(body, '<table')) >= 5
+),
+h AS (SELECT payload_id, cells AS header FROM r WHERE i = 1 AND source = 'cashflow_page')
+SELECT p.payload_id, CAST(p.req_year AS INTEGER) AS year, CAST(p.req_quarter AS INTEGER) AS quarter,
+  list_filter({_CASHFLOW_REQUIRED}, lambda x: NOT list_contains(coalesce(h.header, []), x)) AS missing_headers
+FROM pages p LEFT JOIN h USING (payload_id)
+WHERE len(list_filter({_CASHFLOW_REQUIRED}, lambda x: NOT list_contains(coalesce(h.header, []), x))) > 0
+"""
+
+BALANCE_SHEET_BACKFILL_STATUS_SQL = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+ok AS (SELECT DISTINCT req_year, req_quarter FROM r WHERE source = 'balance_sheet_page' AND i > 1),
+q AS (SELECT CAST(o // 4 AS INTEGER) AS year, CAST(o % 4 + 1 AS INTEGER) AS quarter FROM range(103 * 4, 113 * 4 + 2) t(o))
+SELECT q.year, q.quarter, CASE WHEN ok.req_year IS NOT NULL THEN 'success' ELSE 'failed' END AS status
+FROM q LEFT JOIN ok ON ok.req_year = q.year AND ok.req_quarter = q.quarter
+"""
+
+_INCOME_NAMES = [
+    "operating_revenue", "operating_cost", "gross_profit", "unrealized_sales_profit", "realized_sales_profit",
+    "net_gross_profit", "operating_expenses", "net_other_gains_losses", "operating_profit", "non_operating_income",
+    "profit_before_tax", "income_tax_expense", "profit_continuing_ops", "profit_discontinued_ops",
+    "profit_nci_before_consolidation", "net_profit", "other_comprehensive_income",
+    "comprehensive_income_nci_before_consolidation", "total_comprehensive_income", "net_profit_parent",
+    "net_profit_joint_control", "net_profit_nci", "comprehensive_income_parent", "comprehensive_income_joint_control",
+    "comprehensive_income_nci", "basic_eps", "bio_assets_original_gains", "bio_assets_fair_value_changes",
+]
+
+
+def _income_cell(i: int) -> str:
+    return f"nullif(replace(cells[{i}], ',', ''), '')"
+
+
+INCOME_STATEMENT_LOAD_SQL = f"""
+WITH latest AS (
+  SELECT payload_id FROM (
+    SELECT payload_id, row_number() OVER (PARTITION BY req_year, req_quarter ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM payloads WHERE source = 'income_page'
+  ) WHERE rn = 1
+), r AS (SELECT * FROM ({_STATEMENT_ROWS}) WHERE payload_id IN (SELECT payload_id FROM latest)),
+w AS (SELECT payload_id FROM r GROUP BY 1 HAVING max(len(cells)) = 30)
+SELECT {_income_cell(1)} AS stock_code, CAST(req_year AS INTEGER) AS year, CAST(req_quarter AS INTEGER) AS quarter,
+  {_income_cell(2)} AS company_name,
+  {", ".join(f"{_income_cell(i + 3)} AS {n}" for i, n in enumerate(_INCOME_NAMES))}
+FROM r WHERE i > 1 AND payload_id IN (SELECT payload_id FROM w)
+"""
+
+_BALANCE_HEADERS = [
+    ("current_assets", ["流動資產"]),
+    ("non_current_assets", ["非流動資產"]),
+    ("total_assets", ["資產總計"]),
+    ("current_liabilities", ["流動負債"]),
+    ("non_current_liabilities", ["非流動負債"]),
+    ("total_liabilities", ["負債總計", "負債總額"]),
+    ("treasury_stock", ["庫藏股票"]),
+    ("parent_equity", ["歸屬於母公司業主之權益合計"]),
+    ("joint_control_equity", ["共同控制下前手權益"]),
+    ("non_control_equity", ["非控制權益"]),
+    ("total_equity", ["權益總計", "權益總額"]),
+    ("reference_net_value", ["每股參考淨值"]),
+]
+
+
+def _under(header: str) -> str:
+    return f"cells[list_position(header, '{header}')]"
+
+
+def _amount(headers: list[str], scale: str) -> str:
+    text = "CASE " + " ".join(f"WHEN list_contains(header, '{h}') THEN {_under(h)}" for h in headers) + " END"
+    t = _strip(f"replace({text}, ',', '')")
+    return f"coalesce(CASE WHEN {_plain(t)} THEN try_cast({t} AS {scale}) END, CAST(0 AS {scale}))"
+
+
+BALANCE_SHEET_REBUILD_SQL = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+h AS (SELECT payload_id, cells AS header FROM r WHERE i = 1 AND source = 'balance_sheet_page'),
+rows AS (
+  SELECT r.*, h.header,
+    CASE WHEN list_contains(h.header, '公司 代號') THEN {_under('公司 代號')} ELSE 'N/A' END AS stock_code,
+    CASE WHEN list_contains(h.header, '公司名稱') THEN {_under('公司名稱')} ELSE 'N/A' END AS company_name
+  FROM r JOIN h USING (payload_id) WHERE r.i > 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stock_code, req_year, req_quarter ORDER BY fetched_at DESC, payload_id DESC, i DESC) AS rn,
+    min(fetched_at) OVER (PARTITION BY stock_code, req_year, req_quarter) AS first_fetch
+  FROM rows
+)
+SELECT stock_code, CAST(req_year AS INTEGER) AS year, CAST(req_quarter AS INTEGER) AS quarter, company_name,
+  {", ".join(f"{_amount(hs, 'DECIMAL(10,2)' if n == 'reference_net_value' else 'DECIMAL(20,2)')} AS {n}" for n, hs in _BALANCE_HEADERS)},
+  first_fetch AS created_at
+FROM ranked WHERE rn = 1
+"""
+
+SECURITY_CODE_LIST_SQL = f"""
+WITH t AS (
+  SELECT regexp_extract_all(
+           regexp_extract(body, '(?s)<table[^>]*class=["'']?h4["'']?[^>]*>(.*?)</table>', 1),
+           '(?s)<tr[^>]*>(.*?)</tr>', 1) AS rs
+  FROM payloads WHERE source = 'code_list_page'
+), r AS (SELECT unnest(rs) AS row, generate_subscripts(rs, 1) AS i FROM t),
+c AS (SELECT {_html_cells('row')} AS cells FROM r WHERE i > 1),
+f AS (SELECT cells[1] AS x FROM c WHERE len(cells) >= 2 AND strpos(cells[1], '　') > 0)
+SELECT substr(x, 1, strpos(x, '　') - 1) AS stock_code, substr(x, strpos(x, '　') + 1) AS stock_name
+FROM f WHERE regexp_full_match(substr(x, 1, strpos(x, '　') - 1), '[0-9]{{4}}')
+"""
+
+CRAWL_PERIOD_RANGE_SQL = """
+WITH run AS (
+  SELECT CAST(max(fetched_at) AS DATE) AS d FROM payloads
+  WHERE source IN ('balance_sheet_page', 'cashflow_page', 'income_page')
+), e AS (
+  SELECT d, (year(d) - 1911) * 4 + (CASE
+      WHEN month(d) * 100 + day(d) BETWEEN 401 AND 515 THEN 1
+      WHEN month(d) * 100 + day(d) BETWEEN 516 AND 814 THEN 2
+      WHEN month(d) * 100 + day(d) BETWEEN 815 AND 1114 THEN 3
+      WHEN month(d) * 100 + day(d) >= 1115 THEN 4
+      ELSE 2 END) - 1 AS last_o
+  FROM run
+), q AS (
+  SELECT CAST(o // 4 AS INTEGER) AS year, CAST(o % 4 + 1 AS INTEGER) AS quarter
+  FROM e, range(103 * 4, e.last_o + 1) t(o)
+)
+SELECT q.year, q.quarter, CAST(count(p.payload_id) AS BIGINT) AS pages
+FROM q LEFT JOIN payloads p ON p.req_year = q.year AND p.req_quarter = q.quarter
+  AND p.source IN ('balance_sheet_page', 'cashflow_page', 'income_page')
+  AND CAST(p.fetched_at AS DATE) = (SELECT d FROM run)
+GROUP BY 1, 2
+"""
