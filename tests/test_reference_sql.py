@@ -55,6 +55,11 @@ CASES = {
     "balance_sheet_rebuild": R.BALANCE_SHEET_REBUILD_SQL,
     "security_code_list": R.SECURITY_CODE_LIST_SQL,
     "crawl_period_range": R.CRAWL_PERIOD_RANGE_SQL,
+    "balance_sheet_load": R.BALANCE_SHEET_LOAD_SQL,
+    "cashflow_statement_load": R.CASHFLOW_STATEMENT_LOAD_SQL,
+    "statement_load_status": R.STATEMENT_LOAD_STATUS_SQL,
+    "exdividend_reconcile": R.EXDIVIDEND_RECONCILE_SQL,
+    "payload_quarantine": R.PAYLOAD_QUARANTINE_SQL,
 }
 
 

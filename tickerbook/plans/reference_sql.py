@@ -666,3 +666,119 @@ FROM q LEFT JOIN payloads p ON p.req_year = q.year AND p.req_quarter = q.quarter
   AND CAST(p.fetched_at AS DATE) = (SELECT d FROM run)
 GROUP BY 1, 2
 """
+
+_BALANCE_VALUES = ["company_name"] + [n for n, _ in _BALANCE_HEADERS]
+_CASHFLOW_COLUMNS = [
+    ("operating_cashflow", "營業活動之淨現金流入（流出）"),
+    ("investing_cashflow", "投資活動之淨現金流入（流出）"),
+    ("financing_cashflow", "籌資活動之淨現金流入（流出）"),
+    ("exchange_rate_effect", "匯率變動對現金及約當現金之影響"),
+    ("net_cash_increase", "本期現金及約當現金增加（減少）數"),
+    ("cash_end_of_period", "期末現金及約當現金餘額"),
+    ("cash_beginning_of_period", "期初現金及約當現金餘額"),
+]
+
+
+def _upsert(batch: str, stored: str, values: list[str]) -> str:
+    cols = ", ".join(f"CASE WHEN b._in THEN b.{c} ELSE s.{c} END AS {c}" for c in values)
+    return f"""
+SELECT coalesce(b.stock_code, s.stock_code) AS stock_code, coalesce(b.year, s.year) AS year,
+  coalesce(b.quarter, s.quarter) AS quarter, {cols},
+  coalesce(s.created_at, (SELECT max(fetched_at) FROM payloads)) AS created_at
+FROM (SELECT *, true AS _in FROM ({batch})) b
+FULL JOIN {stored} s ON b.stock_code = s.stock_code AND b.year = s.year AND b.quarter = s.quarter
+"""
+
+
+BALANCE_SHEET_LOAD_SQL = _upsert(BALANCE_SHEET_REBUILD_SQL, "balance_sheets", _BALANCE_VALUES)
+
+_CASHFLOW_BATCH = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+h AS (SELECT payload_id, cells AS header FROM r WHERE i = 1 AND source = 'cashflow_page'),
+rows AS (
+  SELECT r.*, h.header FROM r JOIN h USING (payload_id)
+  WHERE r.i > 1 AND len(list_filter({_CASHFLOW_REQUIRED}, lambda x: NOT list_contains(h.header, x))) = 0
+), ranked AS (
+  SELECT *, {_under('公司 代號')} AS stock_code,
+    row_number() OVER (PARTITION BY {_under('公司 代號')}, req_year, req_quarter
+                       ORDER BY fetched_at DESC, payload_id DESC, i DESC) AS rn
+  FROM rows
+)
+SELECT stock_code, CAST(req_year AS INTEGER) AS year, CAST(req_quarter AS INTEGER) AS quarter,
+  {_under('公司名稱')} AS company_name,
+  {", ".join(f"{_amount([h], 'DECIMAL(20,2)')} AS {n}" for n, h in _CASHFLOW_COLUMNS)}
+FROM ranked WHERE rn = 1
+"""
+
+CASHFLOW_STATEMENT_LOAD_SQL = _upsert(
+    _CASHFLOW_BATCH, "cashflow_statements", ["company_name"] + [n for n, _ in _CASHFLOW_COLUMNS]
+)
+
+STATEMENT_LOAD_STATUS_SQL = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+per_page AS (
+  SELECT p.payload_id, p.source, p.req_year, p.req_quarter, count(r.i) FILTER (WHERE r.i > 1) AS n
+  FROM payloads p LEFT JOIN r USING (payload_id)
+  WHERE p.source IN ('balance_sheet_page', 'cashflow_page', 'income_page')
+  GROUP BY 1, 2, 3, 4
+),
+per AS (SELECT source, req_year, req_quarter, count(*) AS pages, max(n) AS rows FROM per_page GROUP BY 1, 2, 3),
+q AS (
+  SELECT k.source, CAST(o // 4 AS INTEGER) AS year, CAST(o % 4 + 1 AS INTEGER) AS quarter
+  FROM range(103 * 4, 113 * 4 + 3) t(o),
+       (VALUES ('balance_sheet_page'), ('cashflow_page'), ('income_page')) k(source)
+)
+SELECT q.source, q.year, q.quarter, CAST(coalesce(per.pages, 0) AS BIGINT) AS pages,
+  CAST(coalesce(per.rows, 0) AS BIGINT) AS data_rows,
+  CASE WHEN coalesce(per.rows, 0) > 0 THEN 'success' ELSE 'failed' END AS status
+FROM q LEFT JOIN per ON per.source = q.source AND per.req_year = q.year AND per.req_quarter = q.quarter
+"""
+
+_ROC = "'^([0-9]{1,3})年([0-9]{1,2})月([0-9]{1,2})日$'"
+
+EXDIVIDEND_RECONCILE_SQL = f"""
+WITH rep AS (
+  SELECT DISTINCT stock_code,
+    try_cast((CAST(regexp_extract(d, {_ROC}, 1) AS INTEGER) + 1911)::VARCHAR || '-'
+             || lpad(regexp_extract(d, {_ROC}, 2), 2, '0') || '-' || lpad(regexp_extract(d, {_ROC}, 3), 2, '0') AS DATE)
+      AS ex_dividend_date
+  FROM (SELECT stock_code, {_strip('ex_dividend_date')} AS d FROM ({EXDIVIDEND_REPORT_LOAD_SQL}))
+  WHERE regexp_matches(d, {_ROC})
+), span AS (SELECT min(req_date) AS lo, max(req_date) AS hi FROM payloads WHERE source = 'exdividend_report'),
+hist AS (
+  SELECT DISTINCT stock_code, ex_dividend_date FROM ({DIVIDEND_YIELD_SQL}), span
+  WHERE ex_dividend_date BETWEEN span.lo AND span.hi
+)
+SELECT coalesce(r.stock_code, h.stock_code) AS stock_code, coalesce(r.ex_dividend_date, h.ex_dividend_date) AS ex_dividend_date,
+  r.stock_code IS NOT NULL AS in_report, h.stock_code IS NOT NULL AS in_history
+FROM (SELECT * FROM rep WHERE ex_dividend_date IS NOT NULL) r
+FULL JOIN hist h ON r.stock_code = h.stock_code AND r.ex_dividend_date = h.ex_dividend_date
+WHERE r.stock_code IS NULL OR h.stock_code IS NULL
+"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+WITH f AS ({_REPORT_LINES}),
+bad AS (SELECT DISTINCT payload_id FROM f WHERE {_BAD_LINE}),
+r AS ({_STATEMENT_ROWS}),
+cash_header AS (SELECT payload_id, cells AS header FROM r WHERE i = 1 AND source = 'cashflow_page'),
+p AS (
+  SELECT p.*, len(string_split(coalesce(body, ''), '<table')) - 1 AS tables, h.header
+  FROM payloads p LEFT JOIN cash_header h USING (payload_id)
+),
+reasons AS (
+  SELECT payload_id, source, CASE
+    WHEN body IS NULL OR {_strip('body')} = '' THEN 'empty_body'
+    WHEN source IN ('balance_sheet_page', 'cashflow_page', 'income_page') AND tables < 4 THEN 'no_data_table'
+    WHEN source = 'exdividend_report' AND tables < 1 THEN 'no_data_table'
+    WHEN source = 'industry_page' AND NOT regexp_matches(body, '<select[^>]*name=["'']industry_code["'']') THEN 'no_data_table'
+    WHEN source = 'code_list_page' AND NOT regexp_matches(body, '<table[^>]*class=["'']?h4["'']?') THEN 'no_data_table'
+    WHEN source = 'company_json' AND NOT (json_valid(body) AND json_type(body) = 'ARRAY'
+      AND list_bool_and(list_transform(from_json(body, '["JSON"]'), lambda x: json_type(x) = 'OBJECT'))) THEN 'bad_json'
+    WHEN source = 'cashflow_page'
+      AND len(list_filter({_CASHFLOW_REQUIRED}, lambda x: NOT list_contains(coalesce(header, []), x))) > 0 THEN 'missing_headers'
+    WHEN source = 'quote_report' AND payload_id IN (SELECT payload_id FROM bad) THEN 'bad_number'
+  END AS reason
+  FROM p
+)
+SELECT payload_id, source, reason FROM reasons WHERE reason IS NOT NULL
+"""
