@@ -9,6 +9,7 @@ import pytest
 
 from tickerbook import jobs
 from tickerbook.plans import reference_sql as R
+from tickerbook.streaming import jobs as streams
 
 TABLES = ["payloads", "quotes_daily", "balance_sheets", "cashflow_statements", "income_statements", "dividend_events"]
 
@@ -60,6 +61,10 @@ CASES = {
     "statement_load_status": R.STATEMENT_LOAD_STATUS_SQL,
     "exdividend_reconcile": R.EXDIVIDEND_RECONCILE_SQL,
     "payload_quarantine": R.PAYLOAD_QUARANTINE_SQL,
+    "quotes_stream_load": R.QUOTES_STREAM_LOAD_SQL,
+    "exdividend_stream_append": R.EXDIVIDEND_STREAM_APPEND_SQL,
+    "income_statement_stream_replace": R.INCOME_STATEMENT_STREAM_REPLACE_SQL,
+    "dividend_fill_stream": R.DIVIDEND_FILL_STREAM_SQL,
 }
 
 
@@ -91,7 +96,8 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, duck, folder, name):
-    df = getattr(jobs, name)(spark, folder)
+    df = getattr(jobs, name, None) or getattr(streams, name)
+    df = df(spark, folder)
     want = duck.execute(CASES[name])
     columns = [d[0] for d in want.description]
     expected = _rows(want.fetchall())

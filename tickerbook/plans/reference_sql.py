@@ -782,3 +782,14 @@ reasons AS (
 )
 SELECT payload_id, source, reason FROM reasons WHERE reason IS NOT NULL
 """
+
+# The streaming loads end in the same tables as their batch counterparts.
+QUOTES_STREAM_LOAD_SQL = DAILY_QUOTES_LOAD_SQL
+EXDIVIDEND_STREAM_APPEND_SQL = EXDIVIDEND_REPORT_LOAD_SQL
+INCOME_STATEMENT_STREAM_REPLACE_SQL = INCOME_STATEMENT_LOAD_SQL
+
+# Fill results over the stored quotes plus the quotes the landed reports add.
+DIVIDEND_FILL_STREAM_SQL = (
+    f"WITH quotes_after_load AS (SELECT * FROM quotes_daily UNION ALL BY NAME ({DAILY_QUOTES_LOAD_SQL})),\n"
+    + DIVIDEND_FILL_SQL.strip()[len("WITH "):].replace("quotes_daily", "quotes_after_load")
+)

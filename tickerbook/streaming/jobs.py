@@ -264,13 +264,14 @@ def _income_candidates(batch: DataFrame) -> DataFrame:
 
 
 def _newest_page_rows(rows: DataFrame) -> DataFrame:
-    """Rows of each quarter's newest page (by fetch time, then payload id)."""
-    page_order = ["fetched_at", "payload_id"]
-    newest = rows.groupBy("year", "quarter").agg(F.max(F.struct(*page_order)).alias("_p")).select(
-        "year", "quarter", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.payload_id").alias("payload_id")
-    )
+    """Rows of each quarter's newest page (by fetch time, then payload id).
+
+    The page is picked per (year, quarter), NULL request fields included, and
+    its rows are kept by payload id, so no key is lost to a NULL equi-join.
+    """
+    newest = rows.groupBy("year", "quarter").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_p"))
     # One row per quarter with a valid page: bounded by the number of quarters.
-    return rows.join(F.broadcast(newest), ["year", "quarter", *page_order], "left_semi")
+    return rows.join(F.broadcast(newest.select(F.col("_p.payload_id").alias("payload_id"))), "payload_id", "left_semi")
 
 
 def income_statement_stream_replace(
