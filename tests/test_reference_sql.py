@@ -65,6 +65,10 @@ CASES = {
     "exdividend_stream_append": R.EXDIVIDEND_STREAM_APPEND_SQL,
     "income_statement_stream_replace": R.INCOME_STATEMENT_STREAM_REPLACE_SQL,
     "dividend_fill_stream": R.DIVIDEND_FILL_STREAM_SQL,
+    "load_error_log": R.LOAD_ERROR_LOG_SQL,
+    "price_change_check": R.PRICE_CHANGE_CHECK_SQL,
+    "company_info_changes": R.COMPANY_INFO_CHANGES_SQL,
+    "statement_restatements": R.STATEMENT_RESTATEMENTS_SQL,
 }
 
 

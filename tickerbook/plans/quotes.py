@@ -152,15 +152,20 @@ def price_change_check(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame
 
     The change is signed by ``price_change_symbol`` (``plus`` / ``minus``);
     quotes with another symbol, no close, or no close of the stock on the
-    previous market day are not checked. Repeated loads count once (greatest
-    close, change and symbol per stock and day). The previous market day comes
+    previous market day are not checked. Repeated loads count once: per stock
+    and day the version with the greatest close, then change, then symbol
+    (missing values lowest) is used. The previous market day comes
     from a broadcast index with one row per market day, and the two days meet
     in an equi-join on (stock, date), so no stock's history sits in one task.
     """
-    daily = quotes.groupBy(*QUOTE_KEY).agg(
-        F.max("closing_price").alias("close"),
-        F.max_by(F.struct("price_change_symbol", "price_change"), F.col("price_change").isNotNull()).alias("_c"),
+    low = F.lit(float("-inf"))
+    version = F.struct(
+        F.coalesce("closing_price", low), F.coalesce("price_change", low), F.coalesce("price_change_symbol", F.lit(""))
     )
+    picked = quotes.groupBy(*QUOTE_KEY).agg(
+        F.max_by(F.struct("closing_price", "price_change_symbol", "price_change"), version).alias("_c")
+    )
+    daily = picked.select(*QUOTE_KEY, F.col("_c.closing_price").alias("close"), "_c")
     dates = daily.select("record_date").distinct()
     before = Window.orderBy("record_date").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.broadcast(dates.select("record_date", F.max("record_date").over(before).alias("prior_date")))

@@ -793,3 +793,127 @@ DIVIDEND_FILL_STREAM_SQL = (
     f"WITH quotes_after_load AS (SELECT * FROM quotes_daily UNION ALL BY NAME ({DAILY_QUOTES_LOAD_SQL})),\n"
     + DIVIDEND_FILL_SQL.strip()[len("WITH "):].replace("quotes_daily", "quotes_after_load")
 )
+
+LOAD_ERROR_LOG_SQL = f"""
+WITH f AS ({_REPORT_LINES}),
+bad AS (SELECT DISTINCT payload_id FROM f WHERE {_BAD_LINE}),
+r AS ({_STATEMENT_ROWS}),
+cash_header AS (SELECT payload_id, cells AS header FROM r WHERE i = 1 AND source = 'cashflow_page'),
+p AS (
+  SELECT p.*, len(string_split(coalesce(body, ''), '<table')) - 1 AS tables,
+    list_filter({_CASHFLOW_REQUIRED}, lambda x: NOT list_contains(coalesce(h.header, []), x)) AS missing,
+    strftime(req_date, '%Y-%m-%d') AS day
+  FROM payloads p LEFT JOIN cash_header h USING (payload_id)
+),
+e AS (
+  SELECT payload_id,
+    CASE
+      WHEN source = 'quote_report' AND (body IS NULL OR {_strip('body')} = '') THEN 'stock_prices_rawdata'
+      WHEN source = 'quote_report' AND payload_id IN (SELECT payload_id FROM bad) THEN 'stock_prices_rawdata'
+      WHEN source = 'cashflow_page' AND tables >= 4 AND len(missing) > 0 THEN 'cashflow_statement'
+      WHEN source = 'exdividend_report' AND tables < 1 THEN 'dividend_rawdata'
+      WHEN source = 'company_json' AND NOT (json_valid(body) AND json_type(body) = 'ARRAY') THEN 'company_info'
+    END AS table_name,
+    CASE
+      WHEN source = 'quote_report' AND (body IS NULL OR {_strip('body')} = '') THEN 'CSV data is empty for date: ' || day
+      WHEN source = 'quote_report' THEN 'Failed to process CSV: a value is not a number, date: ' || day
+      WHEN source = 'cashflow_page' THEN 'Missing headers for ' || req_year || 'Q' || req_quarter || ': '
+                                          || array_to_string(missing, ', ')
+      WHEN source = 'exdividend_report' THEN 'No table found in the ex-dividend report of ' || day
+      ELSE 'Company data is not a JSON array, date: ' || day
+    END AS error_message
+  FROM p
+)
+SELECT payload_id, table_name, error_message, (SELECT max(fetched_at) FROM payloads) AS logged_at
+FROM e WHERE table_name IS NOT NULL
+"""
+
+PRICE_CHANGE_CHECK_SQL = """
+WITH d AS (
+  SELECT record_date, stock_code, ch.close AS close, ch
+  FROM (
+    SELECT record_date, stock_code,
+      arg_max({'close': closing_price, 's': price_change_symbol, 'c': price_change},
+              {'a': coalesce(closing_price, '-inf'::DOUBLE), 'b': coalesce(price_change, '-inf'::DOUBLE),
+               'c': coalesce(price_change_symbol, '')}) AS ch
+    FROM quotes_daily GROUP BY 1, 2
+  )
+), cal AS (
+  SELECT record_date, lag(record_date) OVER (ORDER BY record_date) AS prior_date
+  FROM (SELECT DISTINCT record_date FROM d)
+), t AS (
+  SELECT d.record_date, d.stock_code, cal.prior_date, d.close,
+    CASE d.ch.s WHEN 'plus' THEN 1.0 WHEN 'minus' THEN -1.0 END * d.ch.c AS stated_change
+  FROM d JOIN cal USING (record_date)
+  WHERE d.close IS NOT NULL AND d.ch.s IN ('plus', 'minus')
+)
+SELECT t.record_date, t.stock_code, t.prior_date, p.close AS prior_close, t.close, t.stated_change,
+  t.close - p.close AS computed_change
+FROM t JOIN d p ON p.stock_code = t.stock_code AND p.record_date = t.prior_date
+WHERE p.close IS NOT NULL AND (t.stated_change IS NULL OR abs((t.close - p.close) - t.stated_change) > 0.005)
+"""
+
+COMPANY_INFO_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT req_date FROM payloads WHERE source = 'company_json'),
+newest AS (SELECT max(req_date) AS v FROM d),
+older AS (SELECT max(req_date) AS v FROM d WHERE req_date < (SELECT v FROM newest)),
+recs AS (
+  SELECT req_date, fetched_at, payload_id, unnest(from_json(body, '["JSON"]')) AS r,
+    generate_subscripts(from_json(body, '["JSON"]'), 1) AS k
+  FROM payloads
+  WHERE source = 'company_json' AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND list_bool_and(list_transform(from_json(body, '["JSON"]'), lambda x: json_type(x) = 'OBJECT'))
+    AND (req_date = (SELECT v FROM newest) OR req_date = (SELECT v FROM older))
+),
+pick AS (
+  SELECT r->>'$.公司代號' AS stock_code,
+    arg_max(r, {{'f': fetched_at, 'p': payload_id, 'k': k}}) FILTER (WHERE req_date = (SELECT v FROM older)) AS o,
+    arg_max(r, {{'f': fetched_at, 'p': payload_id, 'k': k}}) FILTER (WHERE req_date = (SELECT v FROM newest)) AS n
+  FROM recs GROUP BY 1
+),
+fields AS (
+  SELECT stock_code, o, n, unnest(CASE WHEN o IS NULL THEN ['*added*'] WHEN n IS NULL THEN ['*removed*']
+    ELSE list_distinct(list_concat(json_keys(o), json_keys(n))) END) AS field
+  FROM pick
+)
+SELECT stock_code, field,
+  CASE WHEN field IN ('*added*', '*removed*') THEN NULL ELSE o->>('$."' || field || '"') END AS old_value,
+  CASE WHEN field IN ('*added*', '*removed*') THEN NULL ELSE n->>('$."' || field || '"') END AS new_value
+FROM fields
+WHERE field IN ('*added*', '*removed*')
+   OR (field <> '出表日期' AND (o->>('$."' || field || '"')) IS DISTINCT FROM (n->>('$."' || field || '"')))
+"""
+
+STATEMENT_RESTATEMENTS_SQL = f"""
+WITH r AS ({_STATEMENT_ROWS}),
+h AS (SELECT payload_id, cells AS header FROM r WHERE i = 1),
+rows AS (
+  SELECT r.source, r.req_year, r.req_quarter, r.payload_id, r.fetched_at, h.header, r.cells,
+    r.cells[list_position(h.header, '公司 代號')] AS stock_code, r.i
+  FROM r JOIN h USING (payload_id) WHERE r.i > 1 AND list_contains(h.header, '公司 代號')
+),
+last_row AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY payload_id, stock_code ORDER BY i DESC) AS rn FROM rows
+    WHERE stock_code IS NOT NULL
+  ) WHERE rn = 1
+),
+paired AS (
+  SELECT *, lag(payload_id) OVER w AS earlier_payload_id, lag(header) OVER w AS old_header, lag(cells) OVER w AS old_cells
+  FROM last_row
+  WINDOW w AS (PARTITION BY source, req_year, req_quarter, stock_code ORDER BY fetched_at, payload_id)
+),
+cells AS (
+  SELECT source, req_year, req_quarter, stock_code, earlier_payload_id, payload_id AS later_payload_id,
+    unnest(header) AS h, generate_subscripts(header, 1) AS j, header, cells, old_header, old_cells
+  FROM paired WHERE earlier_payload_id IS NOT NULL
+)
+SELECT source, CAST(req_year AS INTEGER) AS year, CAST(req_quarter AS INTEGER) AS quarter, stock_code, h AS header,
+  earlier_payload_id, later_payload_id,
+  {_strip("replace(old_cells[list_position(old_header, h)], ',', '')")} AS old_value,
+  {_strip("replace(cells[j], ',', '')")} AS new_value
+FROM cells
+WHERE list_position(header, h) = j AND list_contains(old_header, h)
+  AND ({_strip("replace(old_cells[list_position(old_header, h)], ',', '')")}
+       IS DISTINCT FROM {_strip("replace(cells[j], ',', '')")})
+"""
