@@ -69,6 +69,7 @@ CASES = {
     "price_change_check": R.PRICE_CHANGE_CHECK_SQL,
     "company_info_changes": R.COMPANY_INFO_CHANGES_SQL,
     "statement_restatements": R.STATEMENT_RESTATEMENTS_SQL,
+    "fill_history_check": R.FILL_HISTORY_CHECK_SQL,
 }
 
 

@@ -917,3 +917,54 @@ WHERE list_position(header, h) = j AND list_contains(old_header, h)
   AND ({_strip("replace(old_cells[list_position(old_header, h)], ',', '')")}
        IS DISTINCT FROM {_strip("replace(cells[j], ',', '')")})
 """
+
+_HISTORY_ROWS = f"""
+  SELECT DISTINCT {_DATE.format(s=_strip('ex_dividend_date'))} AS ex_dividend_date, stock_code,
+    CAST(CASE WHEN {_plain(_strip('pre_ex_dividend_close_price'))}
+              THEN try_cast({_strip('pre_ex_dividend_close_price')} AS DECIMAL(10,2)) END AS DOUBLE) AS p,
+    CASE WHEN regexp_full_match({_strip('fill_days')}, '[+-]?[0-9]+') THEN CAST({_strip('fill_days')} AS INTEGER) END AS stated_days
+  FROM dividend_events
+  WHERE rights_dividend_value IS NOT NULL AND rights_dividend_value <> '-'
+    AND NOT coalesce({_plain(_strip('rights_dividend_value'))}
+                     AND try_cast({_strip('rights_dividend_value')} AS DOUBLE) = 0, false)
+    AND pre_ex_dividend_close_price IS NOT NULL AND pre_ex_dividend_close_price <> '-'
+    AND dropa IS NOT NULL AND dropb IS NOT NULL
+"""
+
+FILL_HISTORY_CHECK_SQL = f"""
+WITH h AS (SELECT * FROM ({_HISTORY_ROWS}) WHERE ex_dividend_date IS NOT NULL),
+ev AS (SELECT stock_code, ex_dividend_date, p FROM h),
+cal AS (SELECT DISTINCT record_date FROM quotes_daily),
+px AS (SELECT stock_code, record_date, max(highest_price) AS hp FROM quotes_daily GROUP BY 1, 2),
+nx AS (
+  SELECT stock_code, ex_dividend_date,
+    coalesce(lead(ex_dividend_date) OVER (PARTITION BY stock_code ORDER BY ex_dividend_date),
+             (SELECT max(record_date) FROM quotes_daily)) AS end_date
+  FROM (SELECT DISTINCT stock_code, ex_dividend_date FROM ev)
+),
+hit AS (
+  SELECT e.stock_code, e.ex_dividend_date, e.p, min(x.record_date) AS hit_date
+  FROM (SELECT DISTINCT * FROM ev) e JOIN nx USING (stock_code, ex_dividend_date)
+  JOIN px x ON x.stock_code = e.stock_code
+   AND (x.record_date = e.ex_dividend_date OR (x.record_date > e.ex_dividend_date AND x.record_date < nx.end_date))
+   AND x.hp >= e.p - 0.01
+  GROUP BY 1, 2, 3
+),
+days AS (
+  SELECT hit.*, 1 + (SELECT count(*) FROM cal WHERE cal.record_date > hit.ex_dividend_date
+                     AND cal.record_date <= hit.hit_date) AS td
+  FROM hit
+),
+res AS (
+  SELECT h.stock_code, h.ex_dividend_date, h.p, h.stated_days,
+    CASE WHEN q.stock_code IS NULL THEN NULL ELSE d.td IS NOT NULL END AS fill_result,
+    CAST(CASE WHEN q.stock_code IS NOT NULL THEN d.td END AS INTEGER) AS trading_days
+  FROM h
+  LEFT JOIN days d ON d.stock_code = h.stock_code AND d.ex_dividend_date = h.ex_dividend_date AND d.p = h.p
+  LEFT JOIN (SELECT DISTINCT stock_code FROM quotes_daily) q ON q.stock_code = h.stock_code
+)
+SELECT stock_code, ex_dividend_date, p AS pre_ex_dividend_close_price, stated_days, fill_result, trading_days
+FROM res
+WHERE (stated_days IS NULL AND coalesce(fill_result, false))
+   OR (stated_days IS NOT NULL AND NOT coalesce(trading_days = stated_days, false))
+"""
