@@ -79,12 +79,17 @@ def quote_load_errors(stored: DataFrame, payloads: DataFrame, run_ts) -> DataFra
 
 
 def quote_duplicate_report(quotes: DataFrame) -> DataFrame:
-    """(date, stock) pairs stored more than once, with copies and distinct versions."""
-    versions = quotes.groupBy(*schemas.QUOTE_COLUMNS).agg(F.count("*").alias("_n"))
-    return (
-        versions.groupBy(*QUOTE_KEY)
-        .agg(F.sum("_n").cast("bigint").alias("copies"), F.count("*").alias("versions"))
-        .where(F.col("copies") > 1)
+    """(date, stock) pairs stored more than once, with copies and distinct versions.
+
+    The repeated keys are found first from a two-column count that combines
+    map-side; only rows of those keys are then grouped over all 18 columns,
+    so the full-width shuffle carries the duplicates, not the whole table.
+    """
+    repeated = quotes.groupBy(*QUOTE_KEY).agg(F.count("*").alias("_c")).where(F.col("_c") > 1).select(*QUOTE_KEY)
+    rows = quotes.join(repeated, QUOTE_KEY, "left_semi")
+    versions = rows.groupBy(*schemas.QUOTE_COLUMNS).agg(F.count("*").alias("_n"))
+    return versions.groupBy(*QUOTE_KEY).agg(
+        F.sum("_n").cast("bigint").alias("copies"), F.count("*").alias("versions")
     )
 
 
