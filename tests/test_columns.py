@@ -79,3 +79,10 @@ def test_exclusion_is_numeric_and_keeps_nulls(spark):
 def test_roc_year_and_year_start(spark):
     row = spark.createDataFrame([(dt.date(2024, 7, 19),)], "d date").select(C.roc_year("d"), C.year_start("d")).first()
     assert tuple(row) == (113, dt.date(2024, 1, 1))
+
+
+def test_session_builder_settings():
+    from tickerbook.session import RECOMMENDED_CONF, builder
+
+    assert int(RECOMMENDED_CONF["spark.sql.execution.arrow.maxRecordsPerBatch"]) <= 1024
+    assert builder("x", {"spark.sql.session.timeZone": "Asia/Taipei"}) is not None
