@@ -1,4 +1,4 @@
-"""Queries without reference SQL, against plain-Python statements of their rules on sf0.01."""
+"""Queries checked against plain-Python statements of their rules, on sf0.01 and on the odd tables."""
 
 import collections
 import math

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB) over the stored sf0.01 tables."""
+"""Each job against a plain SQL statement (DuckDB) of what it returns, over the stored tables."""
 
 import datetime as dt
 import decimal
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tickerbook import jobs
-from tickerbook.plans import reference_sql as R
+from tickerbook.plans import sql_checks as R
 from tickerbook.streaming import jobs as streams
 
 TABLES = ["payloads", "quotes_daily", "balance_sheets", "cashflow_statements", "income_statements", "dividend_events"]
@@ -100,7 +100,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, folder, name):
+def test_job_matches_sql_statement(spark, duck, folder, name):
     df = getattr(jobs, name, None) or getattr(streams, name)
     df = df(spark, folder)
     want = duck.execute(CASES[name])

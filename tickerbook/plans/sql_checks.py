@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Plain SQL statements (DuckDB dialect) of what the jobs return.
 
 Each constant is a self-contained query over the stored tables registered as
 views under their own names. The tests run them next to the Spark jobs and
