@@ -311,3 +311,79 @@ def test_statement_load_status_counts(spark, mid_dir):
         assert (r.pages, r.data_rows, r.status) == (count[key], rows[key], "success" if rows[key] > 0 else "failed")
     backfill = {(r.year, r.quarter): r.status for r in jobs.balance_sheet_backfill_status(spark, mid_dir).collect()}
     assert all(backfill[(y, q)] == got[("balance_sheet_page", y, q)].status for (y, q) in backfill)
+
+
+def test_margin_and_fill_day_quantiles_rank_error(spark, mid_dir):
+    ratios = jobs.income_ratio(spark, mid_dir).collect()
+    industry = {}
+    for r in jobs.company_industry_join(spark, mid_dir).collect():
+        industry.setdefault(r.stock_code, []).append(r.industry_code)
+    groups = collections.defaultdict(list)
+    for r in ratios:
+        for code in industry.get(r.stock_code, []):
+            groups[(code, r.year, r.quarter)].append(r.net_profit_margin)
+    got = jobs.margin_quantiles_by_industry(spark, mid_dir).collect()
+    assert {(r.industry_code, r.year, r.quarter) for r in got} == set(groups)
+    for r in got:
+        values = groups[(r.industry_code, r.year, r.quarter)]
+        assert r.companies == len(values) and _rank_ok(values, r.median_net_profit_margin, 0.5)
+    fill = [f for f in jobs.dividend_fill(spark, mid_dir).collect() if f.fill_result]
+    days = collections.defaultdict(list)
+    for f in fill:
+        days[f.ex_dividend_date.year].append(f.trading_days)
+    for r in jobs.fill_days_quantiles(spark, mid_dir).collect():
+        assert r.filled == len(days[r.year])
+        assert _rank_ok(days[r.year], r.p50_days, 0.5) and _rank_ok(days[r.year], r.p90_days, 0.9)
+
+
+def test_daily_high_matrix_and_raw_stacks(spark, mid_dir, quotes):
+    highs = {}
+    for q in quotes:
+        key = (q["record_date"], q["stock_code"])
+        h = q["highest_price"]
+        highs[key] = h if highs.get(key) is None else (highs[key] if h is None else max(highs[key], h))
+    matrix = jobs.daily_high_matrix(spark, mid_dir)
+    rows = matrix.collect()
+    assert len(rows) == len({d for d, _ in highs})
+    for r in rows:
+        for code in matrix.columns[1:]:
+            assert r[code] == highs.get((r.record_date, code))
+    from tickerbook.functions.html import read_tables
+
+    pages = jobs.read_payloads(spark, mid_dir).where("source = 'balance_sheet_page'").collect()
+    latest = {}
+    for p in pages:
+        k = (p.req_year, p.req_quarter)
+        if k not in latest or (p.fetched_at, p.payload_id) > (latest[k].fetched_at, latest[k].payload_id):
+            latest[k] = p
+    want = 0
+    for p in latest.values():
+        tables = read_tables(p.body)
+        if len(tables) > 3 and tables[3]["rows"]:
+            want += len(tables[3]["rows"]) - 1
+    raw = jobs.raw_balance_sheet_load(spark, mid_dir).collect()
+    assert len(raw) == want
+    assert all("公司 代號" in r.fields for r in raw)
+
+
+def test_dividend_history_with_an_xml_parser(spark, mid_dir):
+    import xml.etree.ElementTree as ET
+
+    pages = jobs.read_payloads(spark, mid_dir).where("source = 'dividend_history_page'").collect()
+    want = []
+    for p in pages:
+        try:
+            root = ET.fromstring(p.body)
+        except ET.ParseError:
+            pytest.skip("page is not well-formed XML")
+        for body in root.iter("div"):
+            if "table-body" not in (body.get("class") or "").split():
+                continue
+            for li in body.iter("li"):
+                if "List(n)" not in (li.get("class") or "").split():
+                    continue
+                divs = [("".join(d.itertext())).strip() for d in li.iter("div")]
+                if len(divs) >= 13:
+                    want.append((p.req_code, *[divs[i] for i in (1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 12)]))
+    got = [tuple(r) for r in jobs.dividend_history_export(spark, mid_dir).collect()]
+    assert sorted(got) == sorted(want) and want
