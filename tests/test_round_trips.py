@@ -93,3 +93,57 @@ def test_quote_report_round_trip(spark, mid_dir):
     cols = [c for c in schemas.QUOTE_COLUMNS if c not in ("additional_info",)]
     assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_cashflow_round_trip(spark, mid_dir):
+    rng = random.Random(5)
+    stored = read_table(spark, mid_dir, "cashflow_statements").collect()
+    by_quarter = {}
+    for r in stored:
+        by_quarter.setdefault((r.year, r.quarter), []).append(r)
+    amounts = S.CASHFLOW_HEADERS[2:]
+    pages = []
+    for n, ((year, quarter), rows) in enumerate(sorted(by_quarter.items())):
+        columns = list(amounts)
+        rng.shuffle(columns)
+        header = ["公司 代號", "公司名稱"] + [h for _, h in columns] + ["其他"]
+        body = "".join(
+            "<tr>" + "".join(f"<td>{c}</td>" for c in [r.stock_code, r.company_name]
+                             + [_money(float(r[name])) for name, _ in columns] + ["--"]) + "</tr>"
+            for r in rows
+        )
+        html = FILLER + "<table><tr>" + "".join(f"<th>{h}</th>" for h in header) + "</tr>" + body + "</table>"
+        pages.append((n + 1, "cashflow_page", dt.datetime(2024, 11, 1) + dt.timedelta(minutes=n), year, quarter, None, None, html))
+    batch = S.cashflow_batch(_payloads(spark, pages))
+    original = spark.createDataFrame(stored).drop("created_at").select(*batch.columns)
+    assert batch.exceptAll(original).count() == 0 and original.exceptAll(batch).count() == 0
+
+
+def test_income_round_trip(spark, mid_dir):
+    stored = read_table(spark, mid_dir, "income_statements").collect()
+    by_quarter = {}
+    for r in stored:
+        by_quarter.setdefault((r.year, r.quarter), []).append(r)
+    pages = []
+    for n, ((year, quarter), rows) in enumerate(sorted(by_quarter.items())):
+        header = ["公司 代號", "公司名稱"] + [f"h{i}" for i in range(28)]
+
+        def show(v):
+            if v is None or v == "--":
+                return "" if v is None else "--"
+            whole, _, frac = v.partition(".")
+            sign = "-" if whole.startswith("-") else ""
+            digits = whole.lstrip("-")
+            grouped = f"{int(digits):,}" if digits.isdigit() else digits
+            return sign + grouped + ("." + frac if frac else "")
+
+        body = "".join(
+            "<tr>" + "".join(f"<td> {c} </td>" for c in [r.stock_code, r.company_name]
+                             + [show(r[name]) for name in schemas.INCOME_AMOUNTS]) + "</tr>"
+            for r in rows
+        )
+        html = FILLER + "<table><tr>" + "".join(f"<th>{h}</th>" for h in header) + "</tr>" + body + "</table>"
+        pages.append((n + 1, "income_page", dt.datetime(2024, 11, 1) + dt.timedelta(minutes=n), year, quarter, None, None, html))
+    loaded = S.income_statement_load(_payloads(spark, pages))
+    original = spark.createDataFrame(stored).select(*loaded.columns)
+    assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
