@@ -38,6 +38,7 @@ def _latest_created(table: DataFrame) -> Column:
 
 
 def dividend_yield(spark, data_dir):
+    """Cash dividend yield per valid event of the hand-loaded dividend history."""
     return D.dividend_yield(_t(spark, data_dir, "dividend_events"))
 
 
@@ -46,73 +47,90 @@ def _yields(spark, data_dir):
 
 
 def dividend_yield_yearly_avg(spark, data_dir, first: int = 2020, last: int = 2024):
+    """Mean event yield per stock and year, for stocks paying in every year of the range."""
     return D.yearly_dividend_yield(_yields(spark, data_dir), first, last)
 
 
 def dividend_full_coverage_stocks(spark, data_dir, first: int = 2020, last: int = 2024):
+    """Stocks with a valid dividend event in every year of the range."""
     return D.full_coverage_stocks(_yields(spark, data_dir), first, last)
 
 
 def top_yield_stocks(spark, data_dir, k: int = 10):
+    """The k highest mean yields of each year, ties kept."""
     return D.top_yield_stocks(_yields(spark, data_dir), k)
 
 
 def dividend_yield_quantiles(spark, data_dir):
+    """Approximate quartiles of event yields per year."""
     return D.yield_quantiles(_yields(spark, data_dir))
 
 
 def trading_calendar(spark, data_dir):
+    """Market quote dates numbered in order, so trading days count by subtraction."""
     return D.trading_calendar(_t(spark, data_dir, "quotes_daily"))
 
 
 def last_market_date(spark, data_dir):
+    """The latest quote date across the market."""
     return D.last_market_date(_t(spark, data_dir, "quotes_daily"))
 
 
 def next_exdividend_date(spark, data_dir):
+    """Each stock's next later ex-dividend date."""
     return D.next_exdividend_date(_yields(spark, data_dir))
 
 
 def dividend_fill(spark, data_dir, epsilon: float = 0.01):
+    """Whether each event's price regained its pre-dividend close, and after how many market days."""
     return D.dividend_fill(_yields(spark, data_dir), _t(spark, data_dir, "quotes_daily"), epsilon)
 
 
 def dividend_fill_by_year(spark, data_dir):
+    """Share of recovered events and mean days taken, per year of ex-date."""
     return D.fill_by_year(dividend_fill(spark, data_dir))
 
 
 def dividend_fill_summary(spark, data_dir):
+    """How often and how fast each stock's price recovered after dividends."""
     return D.fill_summary(dividend_fill(spark, data_dir))
 
 
 def fill_days_quantiles(spark, data_dir):
+    """Approximate median and 90th percentile of recovery days, per year."""
     return D.fill_days_quantiles(dividend_fill(spark, data_dir))
 
 
 def pre_ex_price_check(spark, data_dir):
+    """Events whose stated pre-dividend close disagrees with the prior market day's close."""
     return D.pre_ex_price_check(_yields(spark, data_dir), _t(spark, data_dir, "quotes_daily"))
 
 
 def fill_history_check(spark, data_dir):
+    """Events whose recovery days stated in the history disagree with the computed ones."""
     return D.fill_history_check(_t(spark, data_dir, "dividend_events"), _t(spark, data_dir, "quotes_daily"))
 
 
 def daily_high_matrix(spark, data_dir):
+    """Daily highs pivoted to one row per date and one column per stock."""
     return D.daily_high_matrix(_t(spark, data_dir, "quotes_daily"))
 
 
 def exdividend_reconcile(spark, data_dir):
+    """Ex-dividend events found in the daily reports or the history, but not both."""
     payloads = read_payloads(spark, data_dir)
     rows = QT.exdividend_report_load(payloads)
     return D.exdividend_reconcile(rows, P.of_source(payloads, "exdividend_report"), _yields(spark, data_dir))
 
 
 def dividend_history_new_events(spark, data_dir):
+    """Crawled history events the hand-loaded history lacks."""
     pages = QT.dividend_history_export(read_payloads(spark, data_dir))
     return D.history_new_events(pages, _t(spark, data_dir, "dividend_events"))
 
 
 def industry_dividend_yield(spark, data_dir):
+    """Mean dividend yield per industry and year."""
     return D.industry_dividend_yield(_yields(spark, data_dir), company_industry_join(spark, data_dir))
 
 
@@ -120,23 +138,28 @@ def industry_dividend_yield(spark, data_dir):
 
 
 def company_info_load(spark, data_dir):
+    """Typed company snapshot from the latest company JSON, excluded stocks removed."""
     return CO.company_info(CO.latest_company_records(read_payloads(spark, data_dir)))
 
 
 def industry_list_load(spark, data_dir):
+    """Industry dimension from the latest industry page, excluded industry removed."""
     page = CO.latest_industry_page(read_payloads(spark, data_dir))
     return CO.industry(P.industry_options(page))
 
 
 def company_industry_join(spark, data_dir):
+    """Companies of the latest snapshot with their industry name."""
     return CO.company_industry(company_info_load(spark, data_dir), industry_list_load(spark, data_dir))
 
 
 def company_info_changes(spark, data_dir):
+    """Field-level differences between the two latest company snapshots."""
     return CO.company_info_changes(read_payloads(spark, data_dir))
 
 
 def missing_filers(spark, data_dir, year: int = 113, quarter: int = 3):
+    """Companies of the snapshot without a stored balance sheet for the quarter."""
     return R.missing_filers(company_info_load(spark, data_dir), _t(spark, data_dir, "balance_sheets"), year, quarter)
 
 
@@ -144,26 +167,31 @@ def missing_filers(spark, data_dir, year: int = 113, quarter: int = 3):
 
 
 def income_ratio(spark, data_dir):
+    """Gross profit and gross, operating and net margins per stored income row."""
     return R.income_ratio(_t(spark, data_dir, "income_statements"))
 
 
 def debt_ratio_latest(spark, data_dir, run_date=None):
+    """Debt-to-assets and current ratios for the last finished quarter before the run date."""
     balance = _t(spark, data_dir, "balance_sheets")
     when = F.to_date(_latest_created(balance)) if run_date is None else F.lit(run_date).cast("date")
     return R.debt_ratio_latest(balance, when)
 
 
 def debt_ratio_history(spark, data_dir, last=(113, 2)):
+    """Debt-to-assets and current ratios for every stored quarter up to a cut-off."""
     return R.debt_ratio_history(_t(spark, data_dir, "balance_sheets"), last)
 
 
 def cashflow_ratio(spark, data_dir, min_year: int = 103, run_ts=None):
+    """Operating cash flow as a percentage of current liabilities per stock and quarter."""
     cashflow = _t(spark, data_dir, "cashflow_statements")
     ts = _latest_created(cashflow) if run_ts is None else run_ts
     return R.cashflow_ratio(cashflow, _t(spark, data_dir, "balance_sheets"), min_year, ts)
 
 
 def company_ratio_panel(spark, data_dir):
+    """One row per stock and quarter with margins, debt ratios, cash-flow ratio and industry."""
     return R.company_ratio_panel(
         _t(spark, data_dir, "income_statements"),
         _t(spark, data_dir, "balance_sheets"),
@@ -173,18 +201,22 @@ def company_ratio_panel(spark, data_dir):
 
 
 def industry_ratio_summary(spark, data_dir):
+    """Companies and mean ratios per industry and quarter."""
     return R.industry_ratio_summary(company_ratio_panel(spark, data_dir))
 
 
 def debt_ratio_industry_rank(spark, data_dir):
+    """Rank of each company's debt-to-assets ratio within its industry and quarter."""
     return R.debt_ratio_industry_rank(_t(spark, data_dir, "balance_sheets"), company_industry_join(spark, data_dir))
 
 
 def margin_quantiles_by_industry(spark, data_dir):
+    """Approximate median net margin per industry and quarter."""
     return R.margin_quantiles_by_industry(_t(spark, data_dir, "income_statements"), company_industry_join(spark, data_dir))
 
 
 def statement_coverage(spark, data_dir):
+    """Per quarter, companies covered by each statement and unusable ratio inputs."""
     return R.statement_coverage(
         _t(spark, data_dir, "balance_sheets"),
         _t(spark, data_dir, "cashflow_statements"),
@@ -193,6 +225,7 @@ def statement_coverage(spark, data_dir):
 
 
 def loaded_periods(spark, data_dir, min_year: int = 103):
+    """Distinct quarters of the stored cash-flow statement from a minimum year."""
     return R.loaded_periods(_t(spark, data_dir, "cashflow_statements"), min_year)
 
 
@@ -200,62 +233,76 @@ def loaded_periods(spark, data_dir, min_year: int = 103):
 
 
 def balance_sheet_load(spark, data_dir, run_ts=None):
+    """The stored balance sheet after upserting every landed balance-sheet page."""
     payloads = read_payloads(spark, data_dir)
     ts = _latest_fetch(payloads) if run_ts is None else run_ts
     return S.balance_sheet_load(_t(spark, data_dir, "balance_sheets"), payloads, ts)
 
 
 def balance_sheet_rebuild(spark, data_dir):
+    """The balance sheet rebuilt from landed pages alone, in fetch order."""
     return S.balance_sheet_rebuild(read_payloads(spark, data_dir))
 
 
 def balance_sheet_backfill_status(spark, data_dir, first=(103, 1), last=(113, 2)):
+    """Per quarter of the backfill range, whether balance-sheet pages delivered data."""
     return S.quarter_status(spark, read_payloads(spark, data_dir), first, last)
 
 
 def statement_load_status(spark, data_dir, first=(103, 1), last=(113, 3)):
+    """Per statement kind and quarter: pages landed, data rows and success or failed."""
     return S.statement_load_status(spark, read_payloads(spark, data_dir), first, last)
 
 
 def cashflow_statement_load(spark, data_dir, run_ts=None):
+    """The stored cash-flow statement after upserting every valid landed page."""
     payloads = read_payloads(spark, data_dir)
     ts = _latest_fetch(payloads) if run_ts is None else run_ts
     return S.cashflow_statement_load(_t(spark, data_dir, "cashflow_statements"), payloads, ts)
 
 
 def cashflow_header_check(spark, data_dir):
+    """Cash-flow pages lacking required headers, with the missing ones."""
     return S.cashflow_header_check(read_payloads(spark, data_dir))
 
 
 def income_statement_load(spark, data_dir):
+    """The latest income page of every quarter stacked under the 32 fixed names."""
     return S.income_statement_load(read_payloads(spark, data_dir))
 
 
 def raw_balance_sheet_load(spark, data_dir):
+    """Every balance-sheet quarter stacked with its own headers, uncleaned."""
     return S.raw_statement_load(read_payloads(spark, data_dir), "balance_sheet_page")
 
 
 def raw_cashflow_load(spark, data_dir):
+    """Every cash-flow quarter stacked with its own headers, uncleaned."""
     return S.raw_statement_load(read_payloads(spark, data_dir), "cashflow_page")
 
 
 def statement_page_cells(spark, data_dir):
+    """Every statement page's data table in long form, one row per cell."""
     return S.statement_page_cells(read_payloads(spark, data_dir))
 
 
 def statement_restatements(spark, data_dir):
+    """Cells whose value changed between successive fetches of a statement quarter."""
     return S.statement_restatements(read_payloads(spark, data_dir))
 
 
 def statement_row_counts(spark, data_dir):
+    """Rows loaded per statement kind, counting each quarter's latest page."""
     return S.statement_row_counts(read_payloads(spark, data_dir))
 
 
 def period_list(spark, data_dir, start=(103, 1), end=(113, 3)):
+    """Every quarter between two quarters with the statement pages landed for it."""
     return S.period_list(spark, read_payloads(spark, data_dir), start, end)
 
 
 def crawl_period_range(spark, data_dir, run_date=None, first=(103, 1)):
+    """Quarters a daily crawl requests on the run date, with that day's pages."""
     return S.crawl_period_range(read_payloads(spark, data_dir), run_date, first)
 
 
@@ -263,52 +310,64 @@ def crawl_period_range(spark, data_dir, run_date=None, first=(103, 1)):
 
 
 def daily_quotes_load(spark, data_dir):
+    """Quotes of the landed market reports whose (date, stock) the stored table lacks."""
     return QT.daily_quotes_load(_t(spark, data_dir, "quotes_daily"), read_payloads(spark, data_dir))
 
 
 def quote_load_status(spark, data_dir):
+    """Per report date: reports, new rows and loaded, empty, rejected or known."""
     return QT.quote_load_status(_t(spark, data_dir, "quotes_daily"), read_payloads(spark, data_dir))
 
 
 def quote_report_lines(spark, data_dir):
+    """Quote lines of every landed market report, as text."""
     lines = P.quote_report_lines(read_payloads(spark, data_dir))
     return lines.select("payload_id", F.col("line_no").cast("int"), "line")
 
 
 def quote_duplicate_report(spark, data_dir):
+    """Stored (date, stock) pairs loaded more than once, with distinct versions."""
     return QT.quote_duplicate_report(_t(spark, data_dir, "quotes_daily"))
 
 
 def quote_gaps(spark, data_dir):
+    """Per security, market days inside its quoted span without a quote."""
     quotes = _t(spark, data_dir, "quotes_daily")
     return QT.quote_gaps(quotes, D.trading_calendar(quotes))
 
 
 def price_change_check(spark, data_dir):
+    """Stored quotes whose price change disagrees with the previous market day's close."""
     return QT.price_change_check(_t(spark, data_dir, "quotes_daily"))
 
 
 def market_daily_turnover(spark, data_dir):
+    """Per market day, securities traded and total amount, repeats counted once."""
     return QT.market_daily_turnover(_t(spark, data_dir, "quotes_daily"))
 
 
 def distinct_traded_approx(spark, data_dir):
+    """Approximate distinct securities traded per market day."""
     return QT.distinct_traded_approx(_t(spark, data_dir, "quotes_daily"))
 
 
 def top_traded_securities_approx(spark, data_dir, k: int = 20):
+    """The securities with the largest total traded amount."""
     return QT.top_traded_securities(_t(spark, data_dir, "quotes_daily"), k)
 
 
 def exdividend_report_load(spark, data_dir):
+    """Rows of the landed daily ex-dividend reports as 15 text columns."""
     return QT.exdividend_report_load(read_payloads(spark, data_dir))
 
 
 def security_code_list(spark, data_dir):
+    """Four-digit listed stock codes and names from the code-list pages."""
     return QT.security_code_list(read_payloads(spark, data_dir))
 
 
 def dividend_history_export(spark, data_dir):
+    """Landed per-stock dividend history pages flattened to 12-field rows."""
     return QT.dividend_history_export(read_payloads(spark, data_dir))
 
 
@@ -316,10 +375,12 @@ def dividend_history_export(spark, data_dir):
 
 
 def payload_quarantine(spark, data_dir):
+    """Landed payloads no loader can use, with one reason each."""
     return Q.payload_quarantine(read_payloads(spark, data_dir))
 
 
 def load_error_log(spark, data_dir, run_ts=None):
+    """One error row per landed payload a loader rejects or finds empty."""
     payloads = read_payloads(spark, data_dir)
     ts = _latest_fetch(payloads) if run_ts is None else run_ts
     return Q.load_error_log(payloads, ts)
