@@ -36,6 +36,7 @@ def is_blank(c) -> Column:
 
 
 def is_plain_number(c) -> Column:
+    """True for a plain decimal number: optional sign, digits, optional point and exponent."""
     return _c(c).rlike(PLAIN_NUMBER)
 
 
@@ -153,10 +154,12 @@ def slash_date(c) -> Column:
 
 
 def roc_year(d) -> Column:
+    """ROC year of a date (Gregorian year minus 1911)."""
     return F.year(_c(d)) - 1911
 
 
 def year_start(d) -> Column:
+    """1 January of the date's year."""
     return F.trunc(_c(d), "year")
 
 

@@ -49,6 +49,7 @@ def company_info(records: DataFrame, excluded=EXCLUDED_STOCKS) -> DataFrame:
 
 
 def latest_industry_page(payloads: DataFrame) -> DataFrame:
+    """The industry page with the latest fetch (ties: larger payload id)."""
     return P.latest_payload(P.of_source(payloads, "industry_page"))
 
 

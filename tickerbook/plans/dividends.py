@@ -134,6 +134,7 @@ def industry_dividend_yield(yields: DataFrame, company_industry: DataFrame) -> D
 
 
 def market_dates(quotes: DataFrame) -> DataFrame:
+    """Distinct quote dates of the market."""
     return quotes.select("record_date").distinct()
 
 
@@ -148,6 +149,7 @@ def trading_calendar(quotes: DataFrame) -> DataFrame:
 
 
 def last_market_date(quotes: DataFrame) -> DataFrame:
+    """One row: the latest quote date of the market, NULL when there are no quotes."""
     return quotes.agg(F.max("record_date").alias("last_date"))
 
 
@@ -317,6 +319,7 @@ def fill_history_check(history: DataFrame, quotes: DataFrame, epsilon: float = 0
 
 
 def fill_by_year(fill: DataFrame) -> DataFrame:
+    """Per year of ex-date: events, recovered events, recovery rate and mean days taken."""
     decided = F.col("fill_result").isNotNull()
     return fill.groupBy(F.year("ex_dividend_date").cast("int").alias("year")).agg(
         F.count("*").alias("events"),
@@ -329,6 +332,7 @@ def fill_by_year(fill: DataFrame) -> DataFrame:
 
 
 def fill_summary(fill: DataFrame) -> DataFrame:
+    """Per stock: events, recovered, not recovered, unknown, mean and longest recovery."""
     return fill.groupBy("stock_code").agg(
         F.count("*").alias("events"),
         F.count(F.when(F.col("fill_result"), 1)).alias("filled"),
@@ -340,6 +344,7 @@ def fill_summary(fill: DataFrame) -> DataFrame:
 
 
 def fill_days_quantiles(fill: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of recovery days per year (recovered events)."""
     q = F.percentile_approx("trading_days", [0.5, 0.9], accuracy)
     return (
         fill.where(F.col("fill_result"))

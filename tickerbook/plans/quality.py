@@ -12,6 +12,7 @@ from tickerbook.sources import payloads as P
 
 
 def is_json_array(body: Column) -> Column:
+    """True when the body is a JSON array (of anything)."""
     starts = F.regexp_replace(body, r"(?U)^\s+", "").startswith("[")
     return F.coalesce(starts & F.from_json(body, "array<string>").isNotNull(), F.lit(False))
 

@@ -198,18 +198,22 @@ def price_change_check(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame
 
 
 def exdividend_report_load(payloads: DataFrame) -> DataFrame:
+    """Rows of every landed ex-dividend report as 15 uncleaned text columns."""
     return P.exdividend_rows(P.exdividend_pages(payloads))
 
 
 def exdividend_errors(payloads: DataFrame, run_ts) -> DataFrame:
+    """Error rows for ex-dividend reports without a table."""
     pages = P.exdividend_pages(payloads).where(~F.col("has_table"))
     message = F.concat(F.lit("No table in the ex-dividend report of "), F.date_format("req_date", "yyyy-MM-dd"))
     return error_rows(pages, "dividend_rawdata", message, run_ts)
 
 
 def security_code_list(payloads: DataFrame) -> DataFrame:
+    """Four-digit stock codes and names from the landed code-list pages."""
     return P.security_codes(payloads).select("stock_code", "stock_name")
 
 
 def dividend_history_export(payloads: DataFrame) -> DataFrame:
+    """The 12 text fields of every event on the landed dividend-history pages."""
     return P.dividend_history_rows(payloads).select(*schemas.DIVIDEND_HISTORY_COLUMNS)

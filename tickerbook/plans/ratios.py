@@ -181,6 +181,7 @@ def company_ratio_panel(
 
 
 def industry_ratio_summary(panel: DataFrame) -> DataFrame:
+    """Per industry and quarter: companies and mean margin, debt and cash-flow ratios."""
     return (
         panel.where(F.col("industry_code").isNotNull())
         .groupBy("industry_code", "year", "quarter")
@@ -208,6 +209,7 @@ def debt_ratio_industry_rank(balance: DataFrame, company_industry: DataFrame) ->
 
 
 def margin_quantiles_by_industry(income: DataFrame, company_industry: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per industry and quarter: companies and approximate median net margin."""
     rows = income_ratio(income).join(company_industry.select("stock_code", "industry_code"), "stock_code")
     return rows.groupBy("industry_code", "year", "quarter").agg(
         F.count("*").alias("companies"),

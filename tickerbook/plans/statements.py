@@ -155,12 +155,14 @@ def cashflow_pages(payloads: DataFrame) -> DataFrame:
 
 
 def cashflow_header_check(payloads: DataFrame) -> DataFrame:
+    """Cash-flow pages with a data table that lack required headers, naming them in order."""
     return cashflow_pages(payloads).where(F.size("missing_headers") > 0).select(
         "payload_id", "year", "quarter", "missing_headers"
     )
 
 
 def cashflow_rows(payloads: DataFrame) -> DataFrame:
+    """Typed cash-flow rows of every valid landed page, with their fetch order columns."""
     pages = cashflow_pages(payloads).where(F.size("missing_headers") == 0)
     rows = P.statement_rows(pages)
     cols = []
@@ -173,6 +175,7 @@ def cashflow_rows(payloads: DataFrame) -> DataFrame:
 
 
 def cashflow_batch(payloads: DataFrame) -> DataFrame:
+    """One cash-flow row per key: the row of the latest fetch (then larger id, then later row)."""
     return P.pick_latest(cashflow_rows(payloads), KEY, ROW_ORDER).select(*schemas.CASHFLOW_COLUMNS[:-1])
 
 

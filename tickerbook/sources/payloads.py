@@ -153,6 +153,7 @@ def html_list_items(body: Column, container_class: str, item_class: str) -> Colu
 
 
 def of_source(payloads: DataFrame, *sources: str) -> DataFrame:
+    """Payloads of the given sources."""
     return payloads.where(F.col("source").isin(list(sources)))
 
 
@@ -232,6 +233,7 @@ def cell_under(header: str | Column, header_col="header", cells_col="cells") ->
 
 
 def has_header(header: str, header_col="header") -> Column:
+    """True when the header row contains the text."""
     return F.array_contains(F.col(header_col), header)
 
 
@@ -310,6 +312,7 @@ def company_records(payloads: DataFrame) -> DataFrame:
 
 
 def is_json_object_array(body: Column) -> Column:
+    """True when the body is a JSON array whose elements are all objects."""
     parsed = F.from_json(body, "array<map<string,string>>")
     starts = F.regexp_replace(body, r"(?U)^\s+", "").startswith("[")
     return F.coalesce(starts & parsed.isNotNull() & ~F.exists(parsed, lambda m: m.isNull()), F.lit(False))

@@ -17,6 +17,7 @@ STORED_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table in a data folder: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
