@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerbook.functions import columns as C
-from tickerbook.operators.maintenance import replace_where
 
 KEY = ["stock_code", "year", "quarter"]
 
@@ -98,12 +97,6 @@ def debt_ratio_latest(balance: DataFrame, run_date) -> DataFrame:
     return debt_ratios(balance.where((F.col("year") == year) & (F.col("quarter") == quarter)))
 
 
-def replace_debt_quarters(stored: DataFrame, batch: DataFrame, quarters: DataFrame) -> DataFrame:
-    """The debt table with the given (year, quarter) rows replaced by ``batch``, even if it is empty."""
-    marked = stored.join(quarters.select("year", "quarter").distinct().withColumn("_hit", F.lit(True)), ["year", "quarter"], "left")
-    return replace_where(marked, batch.withColumn("_hit", F.lit(None).cast("boolean")), F.col("_hit")).drop("_hit")
-
-
 # ---------------------------------------------------------------- cash flow
 
 
