@@ -147,3 +147,21 @@ def test_income_round_trip(spark, mid_dir):
     loaded = S.income_statement_load(_payloads(spark, pages))
     original = spark.createDataFrame(stored).select(*loaded.columns)
     assert loaded.exceptAll(original).count() == 0 and original.exceptAll(loaded).count() == 0
+
+
+def test_big5_reports_decode_like_utf8(spark, mid_dir):
+    from tickerbook.sources import payloads as P
+    from tickerbook.sources.tables import read_payloads
+
+    reports = read_payloads(spark, mid_dir).where("source = 'quote_report'")
+    empty = spark.createDataFrame([], read_table(spark, mid_dir, "quotes_daily").schema)
+    want = QT.daily_quotes_load(empty, reports).collect()
+    before = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        # The reports re-encoded as Big5 bytes, as they are fetched.
+        as_bytes = reports.withColumn("body", F.encode("body", "Big5"))
+        got = QT.daily_quotes_load(empty, P.decode_bodies(as_bytes, "Big5")).collect()
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", before)
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr) and got

@@ -152,6 +152,15 @@ def html_list_items(body: Column, container_class: str, item_class: str) -> Colu
     return _html_list(body, F.lit(container_class), F.lit(item_class))
 
 
+def decode_bodies(payloads: DataFrame, charset: str = "Big5") -> DataFrame:
+    """Payloads landed with a binary ``body`` (as fetched, e.g. Big5 market reports) as text.
+
+    Decoding runs in the JVM; charsets beyond the UTF and ISO-8859 families
+    need ``spark.sql.legacy.javaCharsets=true`` in the session.
+    """
+    return payloads.withColumn("body", F.decode(F.col("body"), charset))
+
+
 def of_source(payloads: DataFrame, *sources: str) -> DataFrame:
     """Payloads of the given sources."""
     return payloads.where(F.col("source").isin(list(sources)))
