@@ -86,3 +86,22 @@ def test_session_builder_settings():
 
     assert int(RECOMMENDED_CONF["spark.sql.execution.arrow.maxRecordsPerBatch"]) <= 1024
     assert builder("x", {"spark.sql.session.timeZone": "Asia/Taipei"}) is not None
+
+
+def test_percent_finite_and_decimal_rounding(spark):
+    df = spark.createDataFrame(
+        [(1.0, 3.0), (5.0, 0.0), (None, 2.0), (float("nan"), 1.0), (float("inf"), 1.0)], "n double, d double"
+    )
+    got = [r[0] for r in df.select(C.safe_percent("n", "d", on_zero=0.0)).collect()]
+    assert abs(got[0] - 100 / 3) < 1e-12 and got[1:] == [0.0, 0.0, 0.0, 0.0]
+    # Decimal parsing rounds half away from zero, on both signs.
+    assert [one(spark, v, lambda c: C.to_decimal(c, 10, 2)) for v in ["1.005", "-1.005", " 2.5 ", "abc"]] == [
+        dt_decimal("1.01"), dt_decimal("-1.01"), dt_decimal("2.50"), None
+    ]
+
+
+def dt_decimal(text):
+    """Decimal from its text form."""
+    import decimal
+
+    return decimal.Decimal(text)
