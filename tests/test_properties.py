@@ -60,3 +60,26 @@ def test_replace_where_is_idempotent(spark, stored, fresh, drop):
     pred = F.col("key") == drop
     once = replace_where(target, batch, pred)
     assert sorted(once.collect()) == sorted(replace_where(once, batch, pred).collect())
+
+
+DATES = st.tuples(st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32), st.booleans(), st.sampled_from(["", " ", "　"]))
+
+
+@SETTINGS
+@given(parts=st.lists(DATES, min_size=1, max_size=10))
+def test_date_parsers_agree_with_python(spark, parts):
+    from tickerbook.functions import columns as C
+
+    def python_date(y, m, d):
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    rows = []
+    for y, m, d, pad, space in parts:
+        mm, dd = (f"{m:02d}", f"{d:02d}") if pad else (str(m), str(d))
+        rows.append((f"{space}{y}/{mm}/{dd}{space}", f"{y - 1911}年{m:02d}月{d:02d}日", python_date(y, m, d)))
+    df = spark.createDataFrame([(a, b) for a, b, _ in rows], "slash string, roc string")
+    got = df.select(C.slash_date("slash").alias("a"), C.roc_text_date("roc").alias("b")).collect()
+    assert [(r.a, r.b) for r in got] == [(want, want) for _, _, want in rows]
