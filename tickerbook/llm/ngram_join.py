@@ -3,7 +3,7 @@
 The join is exact. N-grams are ordered rare first, so two similar sets must share one of
 the first few n-grams of each (prefix filter). Pairs that meet there are dropped where their
 set sizes (length filter), the place of the shared n-gram (positional filter) or their
-n-gram counts in 256 hash ranges (suffix filter: the summed differences bound the symmetric
+n-gram counts by hash range (suffix filter: the summed differences bound the symmetric
 difference from below) rule the similarity out; the rest are verified once on the whole sets.
 
 Documents with equal sets form one class and are joined as one. Within the classes that
@@ -29,7 +29,7 @@ from tickerbook.llm.vectors import may_contain, membership_filter, summed_vector
 
 WORDS = 5
 PERCENT = 80
-RANGES = 256
+LEAST_RANGES = 64
 BLOCK = 512
 
 
@@ -55,6 +55,31 @@ def _sets(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[tuple
         yield part, sets, textkit.mix(sums).view(np.int64)
 
 
+def _counts(grams: np.ndarray) -> bytes:
+    """How many n-grams fall in each hash range, 3 standing for more, four to a byte.
+
+    There are about as many ranges as n-grams, a power of two.
+    """
+    ranges = max(LEAST_RANGES, 1 << len(grams).bit_length())
+    counts = np.minimum(np.bincount((grams & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges), 3).astype(np.uint8)
+    quarter = ranges // 4
+    return (counts[:quarter] | counts[quarter : 2 * quarter] << 2 | counts[2 * quarter : 3 * quarter] << 4 | counts[3 * quarter :] << 6).tobytes()
+
+
+def _unpacked(counts: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(counts.as_buffer(), dtype=np.uint8)
+    return np.concatenate([packed >> shift & 3 for shift in (0, 2, 4, 6)]).astype(np.int8)
+
+
+def _apart(counts: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """At least how many n-grams two sets don't share. The one with more ranges folds to the other's."""
+    while counts.shape[-1] > others.shape[-1]:
+        counts = counts[..., : counts.shape[-1] // 2] + counts[..., counts.shape[-1] // 2 :]
+    while others.shape[-1] > counts.shape[-1]:
+        others = others[..., : others.shape[-1] // 2] + others[..., others.shape[-1] // 2 :]
+    return np.abs(counts - others).sum(axis=-1, dtype=np.int64)
+
+
 def _signatures(docs: DataFrame, rank: np.ndarray) -> DataFrame:
     """Per row: its class, set size, the n-grams of its prefix and its counts in the hash ranges."""
 
@@ -64,14 +89,13 @@ def _signatures(docs: DataFrame, rank: np.ndarray) -> DataFrame:
             prefixes = [s[: len(s) + (-len(s) * PERCENT) // 100 + 1] if len(s) else s for s in sets]
             ends = np.cumsum([0, *map(len, prefixes)])
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, dtype=np.uint64)
-            counts = [np.minimum(np.bincount((s & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES), 255).astype(np.uint8).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(classes),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))),
-                    pa.array(counts, pa.binary()),
+                    pa.array([_counts(s) for s in sets], pa.binary()),
                 ],
                 ["doc_id", "class", "n", "prefix", "counts"],
             )
@@ -140,15 +164,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, rank: np.ndarray) -> DataFrame:
     return stored(both.select("a", "b", "x", "y").mapInArrow(similar, "a bigint, b bigint"))
 
 
-def _may_link(n: np.ndarray, counts: np.ndarray, m: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Length and suffix filters: False where the similarity can't be reached."""
-    few = np.minimum(n, m) * 100 >= np.maximum(n, m) * PERCENT
-    apart = np.abs(counts.astype(np.int16) - others.astype(np.int16)).sum(axis=-1, dtype=np.int64)
-    return few & (apart * (100 + PERCENT) <= (100 - PERCENT) * (n + m))
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(v.as_buffer() for v in column), dtype=np.uint8).reshape(len(column), RANGES)
+def _may_link(n: np.ndarray, m: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Suffix filter: False where sets of sizes n and m that are so far apart can't be similar enough."""
+    return apart * (100 + PERCENT) <= (100 - PERCENT) * (n + m)
 
 
 def _pivot_pairs(postings: DataFrame, about: DataFrame) -> DataFrame:
@@ -169,7 +187,8 @@ def _pivot_pairs(postings: DataFrame, about: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 n = [batch.column(k).to_numpy() for k in ("n_a", "n_b")]
-                keep = _may_link(n[0], _matrix(batch.column("counts_a")), n[1], _matrix(batch.column("counts_b")))
+                sides = zip(batch.column("counts_a"), batch.column("counts_b"), strict=True)
+                keep = _may_link(*n, np.array([_apart(_unpacked(x), _unpacked(y)) for x, y in sides]))
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return stored(
@@ -199,15 +218,21 @@ def _rest_pairs(postings: DataFrame, about: DataFrame, labels: DataFrame) -> Dat
 
     def compare(block: pa.Table) -> pa.RecordBatch:
         own, node, group, n = (block.column(k).to_numpy() for k in ("own", "class", "label", "n"))
-        counts = _matrix(block.column("counts").combine_chunks())
+        counts = [_unpacked(x) for x in block.column("counts")]
+        ranges = np.array([len(x) for x in counts])
+        alike = {size: (np.flatnonzero(ranges == size), np.stack([x for x in counts if len(x) == size])) for size in set(ranges.tolist())}
         one, two = block.column("one")[0].as_py(), block.column("two")[0].as_py()
         a, b = [], []
         for i in np.flatnonzero(own == one):
-            others = np.flatnonzero((own == two) & (group != group[i]) & ((node > node[i]) | (one != two)))
-            others = others[np.minimum(n[others], n[i]) * 100 >= np.maximum(n[others], n[i]) * PERCENT]
-            found = node[others[_may_link(n[i], counts[i], n[others], counts[others])]]
-            a.append(np.minimum(found, node[i]))
-            b.append(np.maximum(found, node[i]))
+            open_ = (own == two) & (group != group[i]) & ((node > node[i]) | (one != two))
+            open_ &= np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * PERCENT
+            for others, matrix in alike.values():
+                picked = open_[others]
+                if picked.any():
+                    others = others[picked]
+                    found = node[others[_may_link(n[i], n[others], _apart(counts[i], matrix[picked]))]]
+                    a.append(np.minimum(found, node[i]))
+                    b.append(np.maximum(found, node[i]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) if x else pa.array([], pa.int64()) for x in (a, b)], ["a", "b"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import os
 import re
 from array import array
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 _GAPS = re.compile(r"\s\s")
 
 
