@@ -94,9 +94,9 @@ def test_trees_follow_their_directions():
             last = score
 
 
-def test_label_model_finds_the_better_voters():
+def test_label_model_is_as_good_as_its_best_voter():
     rng = np.random.default_rng(1)
     truth = rng.random(4000) < 0.3
     votes = np.stack([np.where(rng.random(4000) < right, truth, ~truth) * 2 - 1 for right in (0.95, 0.9, 0.9, 0.6, 0.55)], 1)
     found = toxicity.posterior_labels(votes, votes.mean(1) > 0, 0.3) > 0.5
-    assert (found == truth).mean() > 0.95
+    assert (found == truth).mean() >= max((v == truth).mean() for v in votes.T > 0)

@@ -48,7 +48,7 @@ def _signed_items(items: DataFrame) -> DataFrame:
             )
 
     kind = items.schema["item_id"].dataType.simpleString()
-    signed = items.select("item_id", "text").mapInArrow(sign, f"item_id {kind}, size bigint, keys array<bigint>, grams binary")
+    signed = items.select("item_id", F.lower("text").alias("text")).mapInArrow(sign, f"item_id {kind}, size bigint, keys array<bigint>, grams binary")
     return signed.withColumn("key", F.explode("keys")).drop("keys")
 
 
@@ -110,7 +110,7 @@ def _windows(docs: DataFrame, sizes: list[int], bitmap: np.ndarray) -> DataFrame
                 step *= 2
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, keys array<bigint>, window binary")
+    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(find, f"doc_id {kind}, keys array<bigint>, window binary")
 
 
 def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
