@@ -18,7 +18,7 @@ from tickerbook.llm import textkit
 from tickerbook.llm.learning import fit_logistic, judged, learning_rows, sigmoid
 
 BUCKETS = 1 << 18
-LEARNING_ROWS = 6_000
+LEARNING_ROWS = 4_000
 THRESHOLD = 0.5
 _UPPER = np.zeros(256, dtype=bool)
 _UPPER[65:91] = True
@@ -78,15 +78,16 @@ class QualityModel:
 def descend(rows: list[np.ndarray], scale: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 12) -> np.ndarray:
     """Hinge-loss weights for ``sign(w . x)`` by dual coordinate descent; x has ``scale`` at a row's features, at unit length."""
     w, alpha = np.zeros(len(scale)), np.zeros(len(rows))
-    values = [scale[r] / max(np.linalg.norm(scale[r]), 1e-9) for r in rows]
+    length = [max(np.linalg.norm(scale[r]), 1e-9) for r in rows]
     shuffled = np.random.default_rng(0)
     for _ in range(rounds):
         changed = 0
         for i in shuffled.permutation(len(rows)):
-            gradient = y[i] * (w[rows[i]] @ values[i]) - 1
+            values = scale[rows[i]] / length[i]
+            gradient = y[i] * (w[rows[i]] @ values) - 1
             new = min(max(alpha[i] - gradient, 0.0), cost)
             if new != alpha[i]:
-                w[rows[i]] += (new - alpha[i]) * y[i] * values[i]
+                w[rows[i]] += (new - alpha[i]) * y[i] * values
                 changed += abs(new - alpha[i]) > 1e-3
                 alpha[i] = new
         if changed < len(rows) / 100:
@@ -103,14 +104,14 @@ def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     own = np.arange(len(labels)) % 5 > 0
     if len(set(labels[own].tolist())) < 2:
         return QualityModel(np.zeros(BUCKETS), 0.0, float(np.log(share / (1 - share))))
-    found, begin = features(texts.filter(pa.array(own)))
-    rows = np.split(found, begin[1:-1])
+    rows = [r for part in textkit.parts(texts.filter(pa.array(own))) for found, begin in [features(part)] for r in np.split(found, begin[1:-1])]
     good = labels[own] == 1
     counts = [1.0 + np.bincount(np.concatenate([r for r, g in zip(rows, good, strict=True) if g == kind]), minlength=BUCKETS) for kind in (True, False)]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     model = QualityModel(descend(rows, ratio, np.where(good, 1.0, -1.0)) * ratio, 1.0, 0.0)
     rest = ~own if len(set(labels[~own].tolist())) == 2 else np.ones(len(labels), bool)
-    model.slope, model.intercept = fit_logistic(model.margins(texts.filter(pa.array(rest)))[:, None], labels[rest], ridge=1e-3)
+    margins = np.concatenate([model.margins(part) for part in textkit.parts(texts.filter(pa.array(rest)))])
+    model.slope, model.intercept = fit_logistic(margins[:, None], labels[rest], ridge=1e-3)
     return model
 
 

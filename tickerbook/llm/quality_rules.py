@@ -189,7 +189,7 @@ def fit_trees(
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> Trees:
-    return fit_trees(statistics(texts)[1], labels, np.array(list(DIRECTIONS.values())))
+    return fit_trees(np.concatenate([statistics(part)[1] for part in textkit.parts(texts)]), labels, np.array(list(DIRECTIONS.values())))
 
 
 def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:

@@ -95,6 +95,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             at = to
 
 
+def parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, a few megabytes at a time; one empty part if there are none."""
+    if not len(texts):
+        yield texts
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+        yield part.column("text")
+
+
 def words(column: pa.Array, *, fold: bool = True, lines: bool = False, prefix_bytes: tuple[int, ...] = ()) -> Words:
     """Words of every text, with A-Z lower-cased for the hashes if ``fold``.
 

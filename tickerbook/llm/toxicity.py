@@ -37,19 +37,19 @@ class ToxicityModel:
         return sigmoid(np.column_stack([x, np.ones(len(x))]) @ self.weights)
 
 
-def _terms(texts: pa.Array, size: int) -> tuple[textkit.Words, np.ndarray]:
-    w = textkit.words(texts, prefix_bytes=(size,) if size else ())
-    return w, w.prefixes[size] if size else w.hash
-
-
 def _lexicon(texts: pa.Array, toxic: np.ndarray, size: int) -> np.ndarray:
     """Terms that at least three toxic documents have, eight times as often as others do."""
-    w, terms = _terms(texts, size)
-    order = np.lexsort((w.text, terms))
-    term, text = terms[order], w.text[order]
-    new = np.r_[True, (term[1:] != term[:-1]) | (text[1:] != text[:-1])] & (term != 0) if len(term) else np.zeros(0, bool)
-    found, which = np.unique(term[new], return_inverse=True)
-    hits = np.bincount(which, weights=toxic[text[new]], minlength=len(found))
+    seen, before = [], 0
+    for part in textkit.parts(texts):
+        w = textkit.words(part, prefix_bytes=(size,) if size else ())
+        terms = w.prefixes[size] if size else w.hash
+        order = np.lexsort((w.text, terms))
+        term, text = terms[order], w.text[order]
+        new = np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))[: len(term)] & (term != 0)
+        seen.append((term[new], toxic[text[new] + before]))
+        before += len(part)
+    found, which = np.unique(np.concatenate([s[0] for s in seen]), return_inverse=True)
+    hits = np.bincount(which, weights=np.concatenate([s[1] for s in seen]), minlength=len(found))
     others = np.bincount(which, minlength=len(found)) - hits
     lift = np.log((hits + 0.1) / (toxic.sum() + 0.2)) - np.log((others + 0.1) / ((1 - toxic).sum() + 0.2))
     sure = lift / np.sqrt(1 / (hits + 0.1) + 1 / (others + 0.1))
@@ -98,7 +98,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         return ToxicityModel([np.zeros(0, np.uint64)] * len(BEGINNINGS), np.append(np.zeros(width), np.log(share / (1 - share))))
     mined = np.arange(len(labels)) % 5 < 3
     lexicons = [_lexicon(texts.filter(pa.array(mined)), labels[mined], size) for size in BEGINNINGS]
-    x, votes = _hits(texts.filter(pa.array(~mined)), lexicons)
+    x, votes = map(np.concatenate, zip(*(_hits(part, lexicons) for part in textkit.parts(texts.filter(pa.array(~mined)))), strict=True))
     given = labels[~mined]
     votes = np.column_stack([votes, 2 * given - 1])
     return ToxicityModel(lexicons, fit_logistic(x, posterior_labels(votes, given, share)))
