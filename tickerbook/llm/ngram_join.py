@@ -205,12 +205,17 @@ def _rest_pairs(postings: DataFrame, about: DataFrame, labels: DataFrame) -> Dat
     rows = postings.join(labels.withColumnRenamed("node", "class"), "class", "left").select("gram", "class", label.alias("label"))
     open_ = rows.groupBy("gram").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
     open_ = open_.where("size > 2 and low <> high").select("gram", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    open_ = stored(open_)
+    # in groups of several blocks, a pair is reported only by the smallest such n-gram that both have
+    hot = rows.join(open_.where("blocks > 1"), "gram").groupBy("class").agg(F.sort_array(F.collect_set("gram")).alias("hot"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     rows = (
         rows.join(open_, "gram")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("gram", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "label")
+        .join(hot, "class", "left")
+        .withColumn("hot", F.when(F.col("blocks") > 1, F.col("hot")))
+        .select("gram", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "label", "hot")
         .join(about, "class")
         .repartition("gram", "one", "two")
         .sortWithinPartitions("gram", "one", "two")
@@ -221,7 +226,8 @@ def _rest_pairs(postings: DataFrame, about: DataFrame, labels: DataFrame) -> Dat
         counts = [_unpacked(x) for x in block.column("counts")]
         ranges = np.array([len(x) for x in counts])
         alike = {size: (np.flatnonzero(ranges == size), np.stack([x for x in counts if len(x) == size])) for size in set(ranges.tolist())}
-        one, two = block.column("one")[0].as_py(), block.column("two")[0].as_py()
+        one, two, gram = (block.column(k)[0].as_py() for k in ("one", "two", "gram"))
+        hot = [frozenset(x or ()) for x in block.column("hot").to_pylist()]
         a, b = [], []
         for i in np.flatnonzero(own == one):
             open_ = (own == two) & (group != group[i]) & ((node > node[i]) | (one != two))
@@ -230,10 +236,11 @@ def _rest_pairs(postings: DataFrame, about: DataFrame, labels: DataFrame) -> Dat
                 picked = open_[others]
                 if picked.any():
                     others = others[picked]
-                    found = node[others[_may_link(n[i], n[others], _apart(counts[i], matrix[picked]))]]
+                    others = others[_may_link(n[i], n[others], _apart(counts[i], matrix[picked]))]
+                    found = node[[j for j in others if not hot[i] or min(hot[i] & hot[j]) == gram]]
                     a.append(np.minimum(found, node[i]))
                     b.append(np.maximum(found, node[i]))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) if x else pa.array([], pa.int64()) for x in (a, b)], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) if x else pa.array([], pa.int64()) for x in (a, b)], ["a", "b"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
