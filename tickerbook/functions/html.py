@@ -3,8 +3,8 @@
 Landed pages are parsed with the standard library's ``html.parser`` because no
 third-party HTML library is assumed on executors. Each reader turns one page
 body into plain Python lists; Spark does every later step (trimming, typing,
-joins). The readers never raise on malformed markup: a page they cannot read
-simply yields no table, no select or no list.
+joins). A page they cannot read yields no table, no select or no list, never a
+part of it, so the page checks report it and nothing of it is loaded.
 """
 
 from __future__ import annotations
@@ -19,7 +19,15 @@ def _classes(attrs) -> list[str]:
     return []
 
 
-class _TableReader(HTMLParser):
+class _Reader(HTMLParser):
+    """Skips sections such as ``<![if x]>`` up to their ``>``, as browsers do."""
+
+    def parse_marked_section(self, i, report=1):
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+
+class _TableReader(_Reader):
     """Collects every ``<table>`` in document order as rows of raw cell text.
 
     Nested tables are counted as tables of their own; a cell's text includes
@@ -50,7 +58,7 @@ class _TableReader(HTMLParser):
                 table["rows"].append(table["row"])
             self._cells.append([table, []])
         elif tag == "br" and self._cells:
-            self._cells[-1][1].append("\n")
+            self._cells[-1][1].append(" ")
 
     def handle_endtag(self, tag):
         if tag == "table" and self._stack:
@@ -75,7 +83,7 @@ class _TableReader(HTMLParser):
             parts.append(data)
 
 
-class _SelectReader(HTMLParser):
+class _SelectReader(_Reader):
     """Collects the raw text of the options of every named ``<select>``."""
 
     def __init__(self):
@@ -109,7 +117,7 @@ class _SelectReader(HTMLParser):
             self._option.append(data)
 
 
-class _ListReader(HTMLParser):
+class _ListReader(_Reader):
     """Collects, per list item inside a container, its descendant div texts.
 
     The container is any element carrying ``container_class``; an item is an
@@ -185,8 +193,8 @@ def read_tables(body: str | None) -> list[dict]:
     try:
         reader.feed(body)
         reader.close()
-    except Exception:  # malformed markup: keep what was read
-        pass
+    except Exception:
+        return []
     return [{"classes": t["classes"], "rows": t["rows"]} for t in reader.tables]
 
 
@@ -199,7 +207,7 @@ def read_select_options(body: str | None, name: str) -> list[str] | None:
         reader.feed(body)
         reader.close()
     except Exception:
-        pass
+        return None
     return reader.selects.get(name)
 
 
@@ -212,5 +220,5 @@ def read_list_items(body: str | None, container_class: str, item_class: str) ->
         reader.feed(body)
         reader.close()
     except Exception:
-        pass
+        return None
     return reader.items if reader.found else None

@@ -87,7 +87,7 @@ def load_error_log(payloads: DataFrame, run_ts) -> DataFrame:
         )
     )
     quotes = P.quote_payload_status(payloads)
-    q_msg = F.when(F.col("empty"), F.concat(F.lit("CSV data is empty for date: "), day)).when(
+    q_msg = F.when(F.col("empty"), P.empty_report_message(day)).when(
         F.col("rejected"), F.concat(F.lit("Failed to process CSV: a value is not a number, date: "), day)
     )
     return error_rows(quotes.where(q_msg.isNotNull()), "stock_prices_rawdata", q_msg, run_ts).unionByName(others)

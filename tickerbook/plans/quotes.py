@@ -68,7 +68,7 @@ def quote_load_errors(stored: DataFrame, payloads: DataFrame, run_ts) -> DataFra
     s = status.join(added, "payload_id", "left")
     day = F.date_format("req_date", "yyyy-MM-dd")
     message = (
-        F.when(F.col("empty"), F.concat(F.lit("CSV data is empty for date: "), day))
+        F.when(F.col("empty"), P.empty_report_message(day))
         .when(F.col("rejected"), F.concat(F.lit("Report has a value that is not a number, date: "), day))
         .when(F.col("_new").isNull(), F.concat(F.lit("Data already exists for date: "), day))
     )

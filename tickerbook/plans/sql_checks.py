@@ -815,7 +815,7 @@ e AS (
       WHEN source = 'company_json' AND NOT (json_valid(body) AND json_type(body) = 'ARRAY') THEN 'company_info'
     END AS table_name,
     CASE
-      WHEN source = 'quote_report' AND (body IS NULL OR {_strip('body')} = '') THEN 'CSV data is empty for date: ' || day
+      WHEN source = 'quote_report' AND (body IS NULL OR {_strip('body')} = '') THEN 'No market report text for ' || day
       WHEN source = 'quote_report' THEN 'Failed to process CSV: a value is not a number, date: ' || day
       WHEN source = 'cashflow_page' THEN 'Missing headers for ' || req_year || 'Q' || req_quarter || ': '
                                           || array_to_string(missing, ', ')

@@ -232,15 +232,20 @@ def raw_statement_load(payloads: DataFrame, source: str) -> DataFrame:
     """Every quarter's latest page of ``source`` stacked with its own headers, uncleaned.
 
     Each row keeps its cells as ``fields map<header, text>`` so quarters with
-    different columns stack without a fixed schema; a repeated header keeps
-    its first cell.
+    different columns stack without a fixed schema. No cell is lost: a repeated
+    header gets its column's number, and a cell without a header is named by it.
     """
     of = P.latest_payload(P.of_source(payloads, source), ["req_year", "req_quarter"])
     pages = P.statement_pages(of).where(F.col("n_tables") > P.STATEMENT_TABLE_INDEX)
     rows = P.statement_rows(pages)
     pairs = F.arrays_zip(F.col("header").alias("h"), F.col("cells").alias("c"))
-    first = F.filter(pairs, lambda x, i: (F.array_position(F.col("header"), x["h"]) == i + 1) & x["h"].isNotNull())
-    fields = F.map_from_entries(F.transform(first, lambda x: F.struct(x["h"].alias("k"), x["c"].alias("v"))))
+
+    def name(header, i):
+        number = F.concat(F.lit("#"), (i + 1).cast("string"))
+        repeated = F.array_position(F.col("header"), header) != i + 1
+        return F.when(header.isNull(), number).when(repeated, F.concat(header, F.lit(" "), number)).otherwise(header)
+
+    fields = F.map_from_entries(F.transform(pairs, lambda x, i: F.struct(name(x["h"], i).alias("k"), x["c"].alias("v"))))
     return rows.select(
         F.col("year").cast("int").alias("year"),
         F.col("quarter").cast("int").alias("quarter"),

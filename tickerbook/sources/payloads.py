@@ -10,7 +10,7 @@ CSV market reports and JSON company lists need no Python at all.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
@@ -177,7 +177,8 @@ def latest_payload(payloads: DataFrame, by: list[str] | None = None) -> DataFram
     winners = payloads.groupBy(*by).agg(F.max(order).alias("_w")).select(
         *by, F.col("_w.payload_id").alias("payload_id")
     )
-    return payloads.join(winners.select("payload_id"), "payload_id", "left_semi")
+    # one id per request, such as a source's quarters: small, so page bodies stay where they are
+    return payloads.join(F.broadcast(winners.select("payload_id")), "payload_id", "left_semi")
 
 
 def latest_request_date(payloads: DataFrame, source: str) -> DataFrame:
@@ -356,11 +357,17 @@ def _line_bad(line: Column) -> Column:
     return bad
 
 
+def empty_report_message(day: Column) -> Column:
+    """What the error log says about a market report without text."""
+    return F.concat(F.lit("No market report text for "), day)
+
+
 def quote_reports(payloads: DataFrame) -> DataFrame:
     """Market reports with their line array, one row per report.
 
     Adds ``_lines`` (lines with ASCII spaces removed), ``_data`` (1-based
-    positions of the quote lines after the header) and ``empty`` (blank body).
+    positions of the quote lines after the header), ``empty`` (blank body) and
+    ``rejected`` (a junk number in a quote line).
     """
     reports = of_source(payloads, "quote_report")
     lines = F.transform(F.split(F.col("body"), "\r?\n", -1), lambda s: C.remove_spaces(s))
@@ -371,33 +378,27 @@ def quote_reports(payloads: DataFrame) -> DataFrame:
         .withColumn("_kept", kept)
         .withColumn("_data", data)
         .withColumn("empty", C.is_blank("body"))
+        .withColumn("rejected", F.coalesce(F.exists("_data", lambda i: _line_bad(F.element_at(F.col("_lines"), i))), F.lit(False)))
     )
 
 
-def _report_lines(payloads: DataFrame, keep_empty: bool) -> DataFrame:
+def _report_lines(payloads: DataFrame) -> DataFrame:
     # explode_outer: a plain explode makes the optimizer infer a size filter on
     # the array and inline the whole line-array expression into it.
     rows = quote_reports(payloads).select(
-        "payload_id", "fetched_at", "req_date", "empty", "_lines", F.explode_outer("_data").alias("line_no")
-    )
-    if not keep_empty:
-        rows = rows.where(F.col("line_no").isNotNull())
-    line = F.element_at("_lines", F.col("line_no"))
-    return rows.select(
-        "payload_id", "fetched_at", "req_date", "empty", "line_no", line.alias("line"), _line_bad(line).alias("bad")
+        "payload_id", "fetched_at", "req_date", "empty", "rejected", "_lines", F.explode_outer("_data").alias("line_no")
     )
+    rows = rows.where(F.col("line_no").isNotNull())
+    return rows.withColumn("line", F.element_at("_lines", F.col("line_no"))).drop("_lines")
 
 
 def quote_report_lines(payloads: DataFrame) -> DataFrame:
     """Quote lines of each market report, spaces removed, header line dropped.
 
     Yields ``payload_id, line_no`` (1-based position among all lines of the
-    body), ``line`` and the report's ``rejected`` flag. The flag is a window
-    over the lines of one report (bounded by one day's securities).
+    body), ``line`` and the report's ``rejected`` flag.
     """
-    rows = _report_lines(payloads, keep_empty=False)
-    rejected = F.max("bad").over(Window.partitionBy("payload_id"))
-    return rows.select("payload_id", "fetched_at", "req_date", rejected.alias("rejected"), "line_no", "line")
+    return _report_lines(payloads).select("payload_id", "fetched_at", "req_date", "rejected", "line_no", "line")
 
 
 def _field(pieces: Column, i: int) -> Column:
@@ -446,10 +447,7 @@ def quote_rows(lines: DataFrame) -> DataFrame:
 
 def quote_payload_status(payloads: DataFrame) -> DataFrame:
     """Per market report: ``empty`` (blank body) and ``rejected`` (a junk number in a quote line)."""
-    lines = _report_lines(payloads, keep_empty=True)
-    return lines.groupBy("payload_id", "fetched_at", "req_date", "empty").agg(
-        F.coalesce(F.max("bad"), F.lit(False)).alias("rejected")
-    )
+    return quote_reports(payloads).select("payload_id", "fetched_at", "req_date", "empty", "rejected")
 
 
 def pick_latest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:

@@ -77,7 +77,7 @@ def _quote_handler(log: CandidateLog, original: DataFrame, errors_dir: str, afte
         log.write(_quote_candidates(batch, original), batch_id)
         status = P.quote_payload_status(batch)
         day = F.date_format("req_date", "yyyy-MM-dd")
-        message = F.when(F.col("empty"), F.concat(F.lit("CSV data is empty for date: "), day)).when(
+        message = F.when(F.col("empty"), P.empty_report_message(day)).when(
             F.col("rejected"), F.concat(F.lit("Report has a value that is not a number, date: "), day)
         )
         errors = error_rows(status.where(message.isNotNull()), "stock_prices_rawdata", message, _batch_time())
@@ -260,7 +260,10 @@ def cashflow_stream_upsert(
 
 def _income_candidates(batch: DataFrame) -> DataFrame:
     pages = S.income_pages(batch, latest_only=False).where(F.col("width") == S.INCOME_WIDTH)
-    return S.income_rows(pages).select(*schemas.INCOME_COLUMNS, *ROW_ORDER)
+    rows = S.income_rows(pages).select(*schemas.INCOME_COLUMNS, *ROW_ORDER)
+    # Row 0 stands for the page itself: a valid page without rows still empties its quarter.
+    page = pages.select("year", "quarter", "fetched_at", "payload_id", F.lit(0).alias("row_no"))
+    return rows.unionByName(page, allowMissingColumns=True)
 
 
 def _newest_page_rows(rows: DataFrame) -> DataFrame:
@@ -286,7 +289,7 @@ def income_statement_stream_replace(
 
     stream = _stream(spark, data_dir, landing_dir, ("income_page",), max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{run}/checkpoint")
-    return _newest_page_rows(log.rows(spark)).select(*schemas.INCOME_COLUMNS)
+    return _newest_page_rows(log.rows(spark)).where("row_no > 0").select(*schemas.INCOME_COLUMNS)
 
 
 def exdividend_stream_append(spark, data_dir, landing_dir=None, run_dir=None, max_files_per_trigger=None):
