@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tickerbook.llm import textkit
 from tickerbook.llm.learning import filtered, fit_logistic, judged, learning_rows, sigmoid
 
-BEGINNINGS = (0, 6, 7, 8, 9, 10)  # bytes of a word that a lexicon looks at; 0: all
+BEGINNINGS = (0, 4, 5, 6, 7, 8, 9, 10)  # bytes of a word that a lexicon looks at; 0: all
 LEARNING_ROWS = 8_000
 THRESHOLD = 0.7
 
