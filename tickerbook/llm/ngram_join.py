@@ -203,9 +203,11 @@ def _rest_pairs(postings: DataFrame, about: DataFrame, labels: DataFrame) -> Dat
     """Pairs of classes that share an n-gram, lie in different components and pass the filters."""
     label = F.coalesce("component", "class")
     rows = postings.join(labels.withColumnRenamed("node", "class"), "class", "left").select("gram", "class", label.alias("label"))
-    open_ = rows.groupBy("gram").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
-    open_ = open_.where("size > 2 and low <> high").select("gram", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    open_ = stored(open_)
+    members = [F.bit_xor(F.xxhash64("class", F.lit(k))).alias(f"members{k}") for k in (0, 1)]
+    open_ = rows.groupBy("gram").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"), *members)
+    # a passage has many n-grams that the same classes share; one of them stands for all
+    open_ = open_.where("size > 2 and low <> high").groupBy("size", "members0", "members1").agg(F.min("gram").alias("gram"))
+    open_ = stored(open_.select("gram", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
     # in groups of several blocks, a pair is reported only by the smallest such n-gram that both have
     hot = rows.join(open_.where("blocks > 1"), "gram").groupBy("class").agg(F.sort_array(F.collect_set("gram")).alias("hot"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
