@@ -225,7 +225,9 @@ def dividend_fill(
     calendar date.
     """
     events = yields.select("stock_code", "ex_dividend_date", F.col("pre_ex_dividend_close_price").alias("pre_price"))
-    daily = price_by_day(quotes)
+    # Most securities never pay a dividend; their prices stay out of the shuffles below.
+    paying = quotes.join(events.select("stock_code").distinct(), "stock_code", "left_semi")
+    daily = price_by_day(paying)
     last_date = last_market_date(quotes).scalar()
     if include_last_date:
         last_date = F.date_add(last_date, 1)
@@ -276,7 +278,7 @@ def dividend_fill(
         "pre_price",
         (F.col("hit_day") - F.col("base_day") + 1).cast("int").alias("hit_days"),
     )
-    quoted = quotes.select("stock_code").distinct().withColumn("_quoted", F.lit(True))
+    quoted = paying.select("stock_code").distinct().withColumn("_quoted", F.lit(True))
     out = events.join(hits, ["stock_code", "ex_dividend_date", "pre_price"], "left").join(quoted, "stock_code", "left")
     return out.select(
         "stock_code",
