@@ -255,11 +255,10 @@ def loaded_periods(cashflow: DataFrame, min_year: int = 103) -> DataFrame:
 
 
 def missing_filers(company: DataFrame, balance: DataFrame, year: int = 113, quarter: int = 3) -> DataFrame:
-    """Companies of the snapshot with no balance sheet for the quarter."""
+    """Companies of the snapshot, one without a code included, with no balance sheet for the quarter."""
     filed = balance.where((F.col("year") == year) & (F.col("quarter") == quarter)).select("stock_code")
     return (
-        company.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code")
+        company.groupBy("stock_code")
         .agg(F.min("company_abbreviation").alias("company_abbreviation"))
         .join(filed, "stock_code", "left_anti")
     )

@@ -332,8 +332,7 @@ _ONE_INDUSTRY = f"""
 MISSING_FILERS_SQL = f"""
 SELECT stock_code, min(company_abbreviation) AS company_abbreviation
 FROM ({COMPANY_INFO_LOAD_SQL}) c
-WHERE stock_code IS NOT NULL
-  AND stock_code NOT IN (SELECT stock_code FROM balance_sheets WHERE year = 113 AND quarter = 3)
+WHERE NOT EXISTS (SELECT 1 FROM balance_sheets b WHERE b.stock_code = c.stock_code AND year = 113 AND quarter = 3)
 GROUP BY 1
 """
 
