@@ -81,7 +81,7 @@ def _apart(counts: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, rank: np.ndarray) -> DataFrame:
-    """Per row: its class, set size, the n-grams of its prefix and its counts in the hash ranges."""
+    """Per row: its class, set size, the n-grams of its prefix, its counts in the hash ranges and its text's hash."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets, classes in _sets(batches, rank):
@@ -96,12 +96,14 @@ def _signatures(docs: DataFrame, rank: np.ndarray) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))),
                     pa.array([_counts(s) for s in sets], pa.binary()),
+                    part.column("digest"),
                 ],
-                ["doc_id", "class", "n", "prefix", "counts"],
+                ["doc_id", "class", "n", "prefix", "counts", "digest"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, class bigint, n bigint, prefix array<bigint>, counts binary")
+    columns = f"doc_id {kind}, class bigint, n bigint, prefix array<bigint>, counts binary, digest bigint"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(sign, columns)
 
 
 def _shared_postings(signatures: DataFrame) -> DataFrame:
@@ -135,15 +137,19 @@ def _shared_postings(signatures: DataFrame) -> DataFrame:
     return stored(rows.join(shared, "gram"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, rank: np.ndarray) -> DataFrame:
-    """The pairs of classes ``a, b`` whose whole sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(membership_filter(ends, F.col("class")))
+def _verified(pairs: DataFrame, about: DataFrame, docs: DataFrame, rank: np.ndarray) -> DataFrame:
+    """The pairs of classes ``a, b`` whose whole sets are similar enough.
+
+    ``about`` names one text of each class by its hash, so that no other text is cut into n-grams again.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).join(about.select("class", "digest"), "class")
+    bitmap = docs.sparkSession.sparkContext.broadcast(membership_filter(ends, F.col("digest")))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for _, sets, classes in _sets(batches, rank):
-            keep = [i for i in np.flatnonzero(may_contain(bitmap.value, classes.view(np.uint64))) if not (classes[i] in seen or seen.add(classes[i]))]
+        chosen = (b.filter(pa.array(may_contain(bitmap.value, b.column("digest").to_numpy()))) for b in batches)
+        for _, sets, classes in _sets(chosen, rank):
+            keep = [i for i, c in enumerate(classes.tolist()) if not (c in seen or seen.add(c))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(classes[keep]), pa.array([sets[i].tobytes() for i in keep], pa.binary())], ["class", "grams"]
             )
@@ -157,7 +163,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, rank: np.ndarray) -> DataFrame:
                 keep[i] = 100 * both >= PERCENT * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    sets = stored(docs.select("text").mapInArrow(wanted, "class bigint, grams binary")).dropDuplicates(["class"])
+    sets = docs.select("text", F.xxhash64("text").alias("digest")).mapInArrow(wanted, "class bigint, grams binary").dropDuplicates(["class"])
     both = pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a").join(
         sets.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b"
     )
@@ -218,7 +224,7 @@ def _rest_pairs(postings: DataFrame, about: DataFrame, labels: DataFrame) -> Dat
         .join(hot, "class", "left")
         .withColumn("hot", F.when(F.col("blocks") > 1, F.col("hot")))
         .select("gram", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "class", "label", "hot")
-        .join(about, "class")
+        .join(about.select("class", "n", "counts"), "class")
         .repartition("gram", "one", "two")
         .sortWithinPartitions("gram", "one", "two")
     )
@@ -275,11 +281,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     signatures = stored(_signatures(docs, rank))
     postings = _shared_postings(signatures)
     linked = postings.select("class").distinct()
-    about = stored(signatures.select("class", "n", "counts").join(linked, "class", "left_semi").dropDuplicates(["class"]))
+    about = stored(signatures.select("class", "n", "counts", "digest").join(linked, "class", "left_semi").dropDuplicates(["class"]))
     pairs = _pivot_pairs(postings, about)
-    links = _verified(pairs, docs, rank)
+    links = _verified(pairs, about, docs, rank)
     rest = stored(_rest_pairs(postings, about, components(links)).join(pairs, ["a", "b"], "left_anti"))
-    labels = components(links.union(_verified(rest, docs, rank)))
+    labels = components(links.union(_verified(rest, about, docs, rank)))
     classes = signatures.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     classes = classes.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     groups = classes.groupBy("component").agg(F.min("least").alias("component_id"))
