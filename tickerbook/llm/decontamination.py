@@ -6,6 +6,7 @@ are read in overlapping windows half as long again as its largest item. Any item
 document repeats lies whole in one window, and their MinHash signatures then agree in at
 least one of 40 places but for about one case in a hundred thousand. Windows that agree
 with an item anywhere are verified by the exact share of the item's word 5-grams they hold.
+Documents without a single n-gram of any item need no signatures.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def _keys(lows: np.ndarray, size: int) -> np.ndarray:
 
 
 def _signed_items(items: DataFrame) -> DataFrame:
-    """``key, item_id, size, grams`` for each place of each item's signature."""
+    """``item_id, size, keys, grams`` of each item, with one key for each place of its signature."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in textkit.slices(batches, "text"):
@@ -48,17 +49,28 @@ def _signed_items(items: DataFrame) -> DataFrame:
             )
 
     kind = items.schema["item_id"].dataType.simpleString()
-    signed = items.select("item_id", F.lower("text").alias("text")).mapInArrow(sign, f"item_id {kind}, size bigint, keys array<bigint>, grams binary")
-    return signed.withColumn("key", F.explode("keys")).drop("keys")
+    return items.select("item_id", F.lower("text").alias("text")).mapInArrow(sign, f"item_id {kind}, size bigint, keys array<bigint>, grams binary")
 
 
-def _windows(docs: DataFrame, sizes: list[int], bitmap: np.ndarray) -> DataFrame:
+def _all_grams(signed: DataFrame) -> DataFrame:
+    """``gram`` of every item, from the packed hashes."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = b"".join(batch.column("grams").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed, dtype=np.int64))], ["gram"])
+
+    return signed.select("grams").mapInArrow(unpack, "gram bigint")
+
+
+def _windows(docs: DataFrame, sizes: list[int], item_keys: np.ndarray, item_grams: np.ndarray) -> DataFrame:
     """``doc_id, keys, window`` of the windows that share a signature place with some item.
 
     ``window`` holds the n-gram hashes. Minima are taken over blocks of the smallest half
-    size once, and joined in pairs for each larger size.
+    size once, and joined in pairs for each larger size. ``item_keys`` and ``item_grams``
+    are the membership filters of what the items have.
     """
-    filter_ = docs.sparkSession.sparkContext.broadcast(bitmap)
+    filters = docs.sparkSession.sparkContext.broadcast((item_keys, item_grams))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in textkit.slices(batches, "text", 1 << 20):
@@ -72,6 +84,9 @@ def _windows(docs: DataFrame, sizes: list[int], bitmap: np.ndarray) -> DataFrame
                 grams[a] = textkit.sequence_hash(w.hash[a:b])
                 whole[a] = True
             grams, text = grams[whole], w.text[whole]
+            shares = np.zeros(part.num_rows, dtype=bool)
+            shares[text[may_contain(filters.value[1], grams)]] = True
+            grams, text = grams[shares[text]], text[shares[text]]
             if not len(grams):
                 continue
             begin = np.searchsorted(text, np.arange(part.num_rows))
@@ -90,7 +105,7 @@ def _windows(docs: DataFrame, sizes: list[int], bitmap: np.ndarray) -> DataFrame
                         same = np.flatnonzero(owner[ahead:] == owner[:-ahead])
                         joined[same] = np.minimum(joined[same], lows[same + ahead])
                     keys = _keys(joined, 2 * step)
-                    seen = may_contain(filter_.value, keys)
+                    seen = may_contain(filters.value[0], keys)
                     hits = np.flatnonzero(seen.any(axis=1))
                     limit = np.append(begin[1:], len(grams))[owner[hits]]
                     yield pa.RecordBatch.from_arrays(
@@ -124,11 +139,12 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     signed = stored(_signed_items(items))
     sizes = sorted(r.size for r in signed.select("size").distinct().collect())  # at most one for each power of two
-    windows = _windows(docs, sizes or [SMALLEST], membership_filter(signed, F.col("key"), 26))
+    keyed = signed.select(F.explode("keys").alias("key"), "item_id", "grams")
+    windows = _windows(docs, sizes or [SMALLEST], membership_filter(keyed, F.col("key"), 26), membership_filter(_all_grams(signed), F.col("gram"), 26))
     found = (
         windows.withColumn("key", F.explode("keys"))
         .drop("keys")
-        .join(signed.select("key", "item_id", "grams"), "key")
+        .join(keyed, "key")
         .select("doc_id", "item_id", "grams", "window")
     )
 
