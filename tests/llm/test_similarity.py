@@ -63,6 +63,18 @@ def test_groups_match_brute_force(spark, seed):
     assert sorted(map(tuple, similar_groups(docs).collect())) == brute_groups(rows)
 
 
+def test_texts_and_their_longer_versions_are_linked(spark):
+    # made-up texts; each pair's set sizes lie on two sides of a power of two
+    rng = random.Random(3)
+    texts = []
+    for size in (60, 120, 240, 500, 1000, 4000):
+        for percent in (20, 22, 24, 25, 26):
+            longer = [f"w{rng.randrange(10**6)}" for _ in range(size * (100 + percent) // 100 + 4)]
+            texts += [" ".join(longer[: size + 4]), " ".join(longer)]
+    rows = list(enumerate(texts))
+    assert sorted(map(tuple, similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_groups(rows)
+
+
 def test_no_rows_and_null_ids(spark):
     kind = "doc_id long, text string"
     assert similar_groups(spark.createDataFrame([], kind)).collect() == []

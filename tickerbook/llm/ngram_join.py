@@ -72,11 +72,14 @@ def _unpacked(counts: pa.Scalar) -> np.ndarray:
 
 
 def _apart(counts: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """At least how many n-grams two sets don't share. The one with more ranges folds to the other's."""
+    """At least how many n-grams two sets don't share. The one with more ranges folds to the other's.
+
+    Folded counts stop at 3 like those of a set that had the fewer ranges from the start.
+    """
     while counts.shape[-1] > others.shape[-1]:
-        counts = counts[..., : counts.shape[-1] // 2] + counts[..., counts.shape[-1] // 2 :]
+        counts = np.minimum(counts[..., : counts.shape[-1] // 2] + counts[..., counts.shape[-1] // 2 :], 3)
     while others.shape[-1] > counts.shape[-1]:
-        others = others[..., : others.shape[-1] // 2] + others[..., others.shape[-1] // 2 :]
+        others = np.minimum(others[..., : others.shape[-1] // 2] + others[..., others.shape[-1] // 2 :], 3)
     return np.abs(counts - others).sum(axis=-1, dtype=np.int64)
 
 
