@@ -52,6 +52,21 @@ def test_main_text():
     assert [main_text(x) for x in ("", "<p>", "<script>x", "plain", "a < b", "<p title='")] == ["", "", "", "plain", "a < b", "<p title='"]
 
 
+def test_names_of_wrappers_dont_hide_the_article():
+    story = "<h1>Title</h1><p>Story</p>"
+    for page in (
+        f'<div class="content has-sidebar">{story}</div>',
+        f'<div id="main" class="no-comments">{story}</div>',
+        '<div class="article-header"><h1>Title</h1></div><p>Story</p>',
+        f'<div class="widget"><article>{story}<div class="comments">First!</div></article></div>',
+        f'<div class="widget"><main>{story}</main><div class="related"><article>Other</article></div></div>',
+        f'<article>{story}</article><div class="sidebar"><article>Other</article></div>',
+        '<article><div class="header"><h1>Title</h1></div><p>Story</p></article>',
+    ):
+        assert main_text(f"<body>{page}</body>") == "Title\n\nStory", page
+    assert main_text('<div class="widget"><div class="x"><p>Story</p></div></div>', place="/div.widget/div.x") == "Story"
+
+
 def test_template_of_a_host_goes(spark):
     rng = random.Random(6)
     words = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))

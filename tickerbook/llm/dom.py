@@ -16,22 +16,29 @@ INLINE = frozenset(
 )
 #: Start tags that end an open element of the same kind.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
-#: Elements and words in classes and ids that mark what surrounds an article.
+#: Elements, and whole classes, ids and roles, that mark what surrounds an article.
 SURROUNDING = frozenset("nav header footer aside form button select menu dialog".split())
-SURROUNDING_WORDS = frozenset(
+SURROUNDING_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus disclaimer footer form header menu masthead nav navbar "
-    "navigation newsletter notice notices pagination popup promo promoted recommended related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "navigation newsletter notice notices pagination popup promo promoted recommended related share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "comment-list comments-area cookie-banner cookie-consent cookie-notice main-nav related-posts share-buttons site-footer site-header site-nav social-share".split()
 )
 
 
 @dataclass
 class Node:
-    """An element, or with tag ``#`` a block of text. ``path`` names the elements from the root down."""
+    """An element, or with tag ``#`` a block of text. ``path`` names the elements from the root down.
+
+    ``marks`` counts the elements around it whose names mark them as surrounding. Inside an article
+    or main element it counts those within that element, and ``outer`` those around it.
+    """
 
     tag: str
     path: str
     aside: bool = False
     main: bool = False
+    marks: int = 0
+    outer: int = 0
     text: str = ""
     linked: int = 0
     children: list[Node] = field(default_factory=list)
@@ -59,7 +66,7 @@ def parse(page: str) -> Node:
         words = " ".join("".join(text).split())
         if words:
             top = stack[-1]
-            top.children.append(Node("#", top.path, top.aside, top.main, words, linked))
+            top.children.append(Node("#", top.path, top.aside, top.main, top.marks, top.outer, words, linked))
         text.clear()
         linked = 0
 
@@ -102,10 +109,18 @@ def parse(page: str) -> Node:
             stack.pop()  # a paragraph ends where any other block begins
         names = " ".join(x for m in _NAMES.findall(attributes) for x in m if x).lower()
         above = stack[-1]
-        title = above.aside and above.tag == "header" and above.main and re.fullmatch("h[1-6]", tag)
-        aside = (above.aside and not title) or tag in SURROUNDING or (tag not in ("html", "body", "article", "main") and not SURROUNDING_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
+        title = above.main and re.fullmatch("h[1-6]", tag) and "header" in above.path.rpartition("/")[2].split(".")
+        aside = tag in SURROUNDING or (above.aside and not (title and above.tag == "header"))
+        marks, outer = above.marks, above.outer
+        if title and above.tag != "header":
+            marks = max(marks - 1, 0)
+        elif tag in ("article", "main"):
+            if not above.main:
+                marks, outer = 0, marks
+        elif tag not in ("html", "body") and not SURROUNDING_NAMES.isdisjoint(names.split()):
+            marks += 1
         main = above.main or tag in ("article", "main")
-        node = Node(tag, f"{above.path}/{tag}.{'.'.join(sorted(names.split()))}" if names else f"{above.path}/{tag}", aside, main)
+        node = Node(tag, f"{above.path}/{tag}.{'.'.join(sorted(names.split()))}" if names else f"{above.path}/{tag}", aside, main, marks, outer)
         above.children.append(node)
         stack.append(node)
     close_block()

@@ -65,30 +65,36 @@ def induce(pages: list[str]) -> tuple[list[int], str | None]:
     with its own. Pages that share over half of their text are copies and prove nothing.
     """
     trees = [t for t in map(parse, pages) if len(t.blocks()) <= MOST_BLOCKS]
-    same, other, varying = Counter(), Counter(), Counter()
+    same, other, varying, marked = Counter(), Counter(), Counter(), Counter()
     for i, a in enumerate(trees):
         for b in trees[i + 1 :]:
             pairs = [(x, y) for x, y in matched(a, b)[1] if not x.aside]
-            equal = sum(len(x.text) for x, y in pairs if x.text == y.text)
-            if 2 * equal > sum(len(x.text) for x in a.blocks() if not x.aside):
+            equal = sum(len(x.text) for x, y in pairs if x.text == y.text and not x.marks)
+            if 2 * equal > sum(len(x.text) for x in a.blocks() if not (x.aside or x.marks)):
                 continue
             for x, y in pairs:
                 if x.text == y.text:
                     same[_key(x)] += 1
                 else:
                     other.update((_key(x), _key(y)))
-                    varying[x.path.rpartition("/")[0]] += len(x.text) - x.linked
+                    (marked if x.marks else varying)[x.path.rpartition("/")[0]] += len(x.text) - x.linked
     template = [k for k, n in same.items() if n >= LEAST_PAGES * (LEAST_PAGES - 1) // 2 and not other[k]]
+    varying = varying or marked
     return template, max(varying, key=lambda p: (varying[p], p)) if varying else None
 
 
 def main_text(page: str, template: frozenset[int] = frozenset(), place: str | None = None) -> str:
     """The article's blocks, joined by blank lines; empty if there is none."""
     blocks = [b for b in parse(page).blocks() if not b.aside]
-    inside = [b for b in blocks if b.main]
+    inside = [b for b in blocks if b.main and not b.marks]
+    # an article may lie in an element with a surrounding's name, unless the page has another outside
+    least = min((b.outer for b in inside), default=0)
+    inside = [b for b in inside if b.outer == least]
     if not inside and place is not None:
         inside = [b for b in blocks if f"{b.path}/".startswith(f"{place}/")]
-    blocks = inside or [b for b in blocks if 2 * b.linked <= len(b.text)]
+        least = min((b.marks for b in inside), default=0)
+        inside = [b for b in inside if b.marks == least]
+    blocks = inside or [b for b in blocks if not b.marks and 2 * b.linked <= len(b.text)]
     return "\n\n".join(b.text for b in blocks if _key(b) not in template) if template else "\n\n".join(b.text for b in blocks)
 
 
