@@ -82,6 +82,18 @@ def test_template_of_a_host_goes(spark):
     assert extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_rare_layouts_of_a_large_host_are_learned(spark):
+    # made-up pages: every tenth has another layout and a notice of its own
+    rng = random.Random(8)
+    words = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    bodies = [[words(30), words(40)] for _ in range(100)]
+    usual = "<body><div class=story><p>{}</p><p>{}</p></div><div class=end><p>All rights reserved</p></div></body>"
+    rare = "<body><div class=x><p>This page has moved here</p></div><div class=report><p>{}</p><p>{}</p><p>Printed version</p></div></body>"
+    rows = [(i, f"http://a.net/{i}", (usual if i % 10 else rare).format(*b)) for i, b in enumerate(bodies)]
+    texts = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: "\n\n".join(b) for i, b in enumerate(bodies)}
+
+
 def test_copies_of_one_page_keep_their_text(spark):
     rows = [(i, "http://a.net/", "<body><p>The same story on every page</p></body>") for i in range(9)]
     assert {r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()} == {"The same story on every page"}

@@ -1,21 +1,20 @@
 """Main text of web pages by wrapper induction.
 
-A few pages of each host are aligned as trees by simple tree matching. Text that stays the
-same where they align belongs to the host's template; places whose text varies hold content,
-and the element with most of it is where the host puts its articles. The wrapper so learned,
-together with what HTML itself says about menus, footers, forms and the like, picks the
-blocks of every page of the host.
+The pages of each host are aligned by the paths of their elements. A text that stays the same
+on most pages that have its element belongs to the host's template; elements whose text varies
+hold content, and the one with most of it is where the host puts its articles. Every page counts,
+so that rare layouts of a large host are learned like its usual one. The wrapper so learned,
+together with what HTML itself says about articles, menus, footers, forms and the like, picks
+the blocks of every page of the host.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerbook.llm import textkit
@@ -23,107 +22,108 @@ from tickerbook.llm.dom import Node, parse
 from tickerbook.llm.storage import stored
 from tickerbook.llm.urls import host_of
 
-SAMPLE = 6
 LEAST_PAGES = 3
-MOST_BLOCKS = 400
 
 
 def _key(block: Node) -> int:
     return xxhash.xxh64_intdigest(f"{block.path}\n{block.text}") - (1 << 63)
 
 
-def matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Size of the largest matching of two trees that keeps order and parents, and its pairs of text blocks.
-
-    Equal text counts double, so that constant blocks find each other.
-    """
-    if a.tag != b.tag:
-        return 0, []
-    if a.tag == "#":
-        return 1 + (a.text == b.text), [(a, b)]
-    found = [[matched(x, y) for y in b.children] for x in a.children]
-    best = np.zeros((len(a.children) + 1, len(b.children) + 1), dtype=np.int64)
-    for i, row in enumerate(found, 1):
-        for j, (size, _) in enumerate(row, 1):
-            best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + size)
-    i, j, pairs = len(a.children), len(b.children), []
-    while i and j:
-        if best[i, j] == best[i - 1, j]:
-            i -= 1
-        elif best[i, j] == best[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i][j][1]
-    return 1 + int(best[-1, -1]), pairs
-
-
-def induce(pages: list[str]) -> tuple[list[int], str | None]:
-    """Keys of the template's text blocks, and the path of the element that holds articles.
-
-    A block is template if it is the same in all pages it is aligned with, at least three
-    with its own. Pages that share over half of their text are copies and prove nothing.
-    """
-    trees = [t for t in map(parse, pages) if len(t.blocks()) <= MOST_BLOCKS]
-    same, other, varying, marked = Counter(), Counter(), Counter(), Counter()
-    for i, a in enumerate(trees):
-        for b in trees[i + 1 :]:
-            pairs = [(x, y) for x, y in matched(a, b)[1] if not x.aside]
-            equal = sum(len(x.text) for x, y in pairs if x.text == y.text and not x.marks)
-            if 2 * equal > sum(len(x.text) for x in a.blocks() if not (x.aside or x.marks)):
-                continue
-            for x, y in pairs:
-                if x.text == y.text:
-                    same[_key(x)] += 1
-                else:
-                    other.update((_key(x), _key(y)))
-                    (marked if x.marks else varying)[x.path.rpartition("/")[0]] += len(x.text) - x.linked
-    template = [k for k, n in same.items() if n >= LEAST_PAGES * (LEAST_PAGES - 1) // 2 and not other[k]]
-    varying = varying or marked
-    return template, max(varying, key=lambda p: (varying[p], p)) if varying else None
-
-
-def main_text(page: str, template: frozenset[int] = frozenset(), place: str | None = None) -> str:
-    """The article's blocks, joined by blank lines; empty if there is none."""
+def _candidates(page: str) -> tuple[bool, list[Node]]:
+    """The blocks of the page's article or main element and True, or if it has none, all blocks and False."""
     blocks = [b for b in parse(page).blocks() if not b.aside]
     inside = [b for b in blocks if b.main and not b.marks]
     # an article may lie in an element with a surrounding's name, unless the page has another outside
     least = min((b.outer for b in inside), default=0)
     inside = [b for b in inside if b.outer == least]
-    if not inside and place is not None:
+    return bool(inside), inside or blocks
+
+
+def _chosen(blocks: list[Node], places: Sequence[str]) -> list[Node]:
+    """The blocks in the first of the places that the page has; without any, those that are not mostly links."""
+    for place in places:
         inside = [b for b in blocks if f"{b.path}/".startswith(f"{place}/")]
-        least = min((b.marks for b in inside), default=0)
-        inside = [b for b in inside if b.marks == least]
-    blocks = inside or [b for b in blocks if not b.marks and 2 * b.linked <= len(b.text)]
-    return "\n\n".join(b.text for b in blocks if _key(b) not in template) if template else "\n\n".join(b.text for b in blocks)
+        if inside:
+            least = min(b.marks for b in inside)
+            return [b for b in inside if b.marks == least]
+    return [b for b in blocks if not b.marks and 2 * b.linked <= len(b.text)]
 
 
-def extract(pages: DataFrame) -> DataFrame:
-    """Return ``page_id, url, text, n_chars`` for every row of ``pages(page_id, url, html)``.
+def main_text(page: str, place: str | None = None) -> str:
+    """The article's blocks, joined by blank lines; empty if there is none."""
+    sure, blocks = _candidates(page)
+    return "\n\n".join(b.text for b in (blocks if sure else _chosen(blocks, [place] if place else [])))
 
-    The wrapper of a host comes from at most six of its pages, chosen by hash; it applies to
-    all. A host with fewer than three different pages has no template. Null or empty html
-    gives an empty text. Rows that repeat an id are read each by itself; other columns are
-    ignored.
+
+def _wrappers(read: DataFrame) -> DataFrame:
+    """``host, template, places``: keys of the template's blocks, and the elements that hold articles, best first.
+
+    Pages that have over half of their text in common with others are copies and prove nothing.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html", "page_id"))
-    sample = pages.select("host", "page_id", "html").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE)
+    rows = read.select("host", "page", "size", "sure", F.explode(F.arrays_zip("key", "path", "length", "linked", "marks")).alias("b"))
+    rows = rows.select("host", "page", "size", "sure", "b.*").withColumn("element", F.xxhash64("path"))
+    pages = F.count_distinct("page")
+    usual = rows.groupBy("host", "element", "key").agg(pages.alias("n")).where(F.col("n") >= LEAST_PAGES)
+    usual = usual.join(rows.groupBy("host", "element").agg(pages.alias("pages")), ["host", "element"])
+    common = stored(usual.where("2 * n >= pages").select("host", "key"))
+    shared = rows.join(common, ["host", "key"]).select("host", "page", "size", "key", "length").distinct()
+    own = shared.groupBy("host", "page", "size").agg(F.sum("length").alias("shared"), F.collect_list("key").alias("keys")).where("2 * shared <= size")
+    template = own.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count().where(F.col("count") >= LEAST_PAGES)
+    template = stored(template.select("host", "key"))
+    varying = rows.where("not sure").join(template, ["host", "key"], "left_anti").withColumn("place", F.regexp_replace("path", "/[^/]*$", ""))
+    varying = varying.select("host", "page", "key", "place", "marks", (F.col("length") - F.col("linked")).alias("length")).distinct()
+    places = varying.groupBy("host", "place").agg(F.min("marks").alias("marks"), F.sum("length").alias("length"), pages.alias("pages")).where("pages > 1")
+    ranked = F.sort_array(F.collect_list(F.struct("marks", (-F.col("length") / F.col("pages")).alias("less"), "place")))
+    return stored(
+        template.groupBy("host")
+        .agg(F.collect_list("key").alias("template"))
+        .join(places.groupBy("host").agg(ranked.getField("place").alias("places")), "host", "full")
+    )
 
-    def learn(group: pa.Table) -> pa.Table:
-        template, place = induce(sorted(group.column("html").to_pylist()))
-        columns = [pa.array([group.column("host")[0].as_py()]), pa.array([template], pa.list_(pa.int64())), pa.array([place], pa.string())]
-        return pa.Table.from_arrays(columns, ["host", "template", "article"])
 
-    # written first, so that Spark knows its size and can spare the pages a shuffle where it is small
-    wrappers = stored(sample.select("host", "html").groupBy("host").applyInArrow(learn, "host string, template array<bigint>, article string"))
+def extract(pages: DataFrame) -> DataFrame:
+    """Return ``page_id, url, text, n_chars`` for every row of ``pages(page_id, url, html)``.
+
+    The wrapper of a host comes from all of its pages. A host with fewer than three different
+    pages has no template. Null or empty html gives an empty text. Rows that repeat an id are
+    read each by itself; other columns are ignored.
+    """
+    kind = pages.schema["page_id"].dataType.simpleString()
+    html = F.coalesce("html", F.lit(""))
+    pages = pages.select("page_id", "url", html.alias("html"), host_of(F.col("url")).alias("host"), F.xxhash64(html).alias("page"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in textkit.slices(batches, "html"):
-            rows = zip(part.column("html").to_pylist(), part.column("template").to_pylist(), part.column("article").to_pylist(), strict=True)
-            texts = [main_text(page, frozenset(template or ()), place) for page, template, place in rows]
-            yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    joined = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "template", "article")
-    return joined.mapInArrow(read, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("bigint"))
+            found = [_candidates(page) for page in part.column("html").to_pylist()]
+            lists = lambda value, kind: pa.array([[value(b) for b in blocks] for _, blocks in found], pa.list_(kind))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(part.column(k) for k in ("page_id", "url", "host", "page")),
+                    pa.array([sum(len(b.text) for b in blocks) for _, blocks in found], pa.int64()),
+                    pa.array([sure for sure, _ in found], pa.bool_()),
+                    lists(_key, pa.int64()),
+                    lists(lambda b: b.path, pa.string()),
+                    lists(lambda b: b.text, pa.string()),
+                    lists(lambda b: len(b.text), pa.int64()),
+                    lists(lambda b: b.linked, pa.int64()),
+                    lists(lambda b: b.marks, pa.int64()),
+                ],
+                ["page_id", "url", "host", "page", "size", "sure", "key", "path", "text", "length", "linked", "marks"],
+            )
+
+    columns = "key array<bigint>, path array<string>, text array<string>, length array<bigint>, linked array<bigint>, marks array<bigint>"
+    # written, so that each page is parsed once
+    blocks = stored(pages.mapInArrow(read, f"page_id {kind}, url string, host string, page bigint, size bigint, sure boolean, {columns}"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            names = ("sure", "template", "places", "key", "path", "text", "linked", "marks")
+            for sure, template, places, keys, *about in zip(*(batch.column(k).to_pylist() for k in names), strict=True):
+                nodes = [Node("#", path, text=text, linked=linked, marks=marks) for path, text, linked, marks in zip(*about, strict=True)]
+                drop = {(n.path, n.text) for n, key in zip(nodes, keys, strict=True) if key in template} if template else ()
+                texts.append("\n\n".join(n.text for n in (nodes if sure else _chosen(nodes, places or ())) if (n.path, n.text) not in drop))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    joined = blocks.join(_wrappers(blocks), "host", "left").select("page_id", "url", "sure", "template", "places", "key", "path", "text", "linked", "marks")
+    return joined.mapInArrow(pick, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("bigint"))
