@@ -8,7 +8,8 @@ from collections import defaultdict
 
 import pytest
 
-from tickerbook.llm import packing, token_counts
+from tickerbook.llm import jobs, packing, token_counts
+from tickerbook.llm.storage import lasting_folder
 from tickerbook.llm.tokens import default_tokenizer, encoder
 
 #: Made-up texts with odd white space, special strings and characters of several scripts.
@@ -55,6 +56,13 @@ def test_counts_and_cache(spark, tmp_path, library):
     assert token_counts.count_tokens(empty, default_tokenizer("byte_bpe_50k.json"), str(tmp_path / "none")).count() == 0
 
 
+def test_later_runs_find_the_counts(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = (sorted(map(tuple, jobs.document_tokens(spark, str(tmp_path)).collect())) for _ in range(2))
+    assert first == second and len(first) == len(TEXTS)
+    assert spark.read.parquet(lasting_folder(spark, "token-counts")).count() == len({t or "" for t in TEXTS})
+
+
 def test_packing_round_trip(spark, library):
     rng = random.Random(2)
     texts = [*TEXTS, *(" ".join(rng.choice(["the", "of", "packing", "zebra"]) for _ in range(rng.randrange(4000))) for _ in range(60))]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerbook.llm import decontamination, extraction, nb_svm, ngram_join, packing, quality_rules, token_counts, toxicity
-from tickerbook.llm.storage import shared_folder
+from tickerbook.llm.storage import lasting_folder
 from tickerbook.llm.tokens import default_tokenizer
 from tickerbook.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
@@ -53,9 +53,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
-    """The number of tokens of each document. Give ``cache`` a lasting folder to count each text once over many runs."""
+    """The number of tokens of each document. Texts counted in earlier runs are found in ``cache``."""
     docs = _table(spark, data_dir, "documents")
-    return token_counts.count_tokens(docs, tokenizer or default_tokenizer("byte_bpe_50k.json"), cache or shared_folder(spark))
+    return token_counts.count_tokens(docs, tokenizer or default_tokenizer("byte_bpe_50k.json"), cache or lasting_folder(spark, "token-counts"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """A new path under ``spark.checkpoint.dir``, or under the warehouse where that is unset."""
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The same path at every call, under ``spark.checkpoint.dir`` or under the warehouse where that is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/tickerbook-llm/{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/tickerbook-llm/{name}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new path beside the lasting ones."""
+    return lasting_folder(spark, uuid.uuid4().hex)
 
 
 def stored(df: DataFrame) -> DataFrame:

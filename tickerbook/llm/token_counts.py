@@ -7,6 +7,7 @@ counts are appended to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ CACHE = "version string, digest binary, n_tokens bigint"
 def cached_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:
     """``digest, n_tokens`` that the cache folder holds for a tokenizer version; none if it doesn't exist yet."""
     try:
-        found = spark.read.schema(CACHE).parquet(cache)
+        found = spark.read.schema(CACHE).option("recursiveFileLookup", "true").parquet(cache)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -53,7 +54,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     misses = keyed.select("digest", "text").dropDuplicates(["digest"]).join(cached_counts(spark, cache, version), "digest", "left_anti")
-    _counted(misses, tokenizer).select(F.lit(version).alias("version"), "digest", "n_tokens").write.mode("append").parquet(cache)
+    # a folder for each run, as two that append to one at once can lose rows
+    _counted(misses, tokenizer).select(F.lit(version).alias("version"), "digest", "n_tokens").write.parquet(f"{cache}/run={uuid.uuid4().hex}")
     return (
         keyed.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
         .join(cached_counts(spark, cache, version), "digest")
