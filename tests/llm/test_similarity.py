@@ -88,6 +88,15 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_short_items_inside_long_documents(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [(i, words(5 + i % 4)) for i in range(200)]
+    docs = [(i, " ".join(words(100 + i) + item + words(200))) for i, item in items]
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(q)) for i, q in items], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found.collect()) == [(i, i, 1.0) for i in range(200)]
+
+
 def test_items_inside_long_documents(spark):
     rng = random.Random(5)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]

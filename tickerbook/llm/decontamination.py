@@ -25,7 +25,7 @@ from tickerbook.llm.vectors import may_contain, membership_filter
 WORDS = 5
 PERCENT = 80
 HASHES = 40
-SMALLEST = 16
+SMALLEST = 2
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,8 +66,8 @@ def _all_grams(signed: DataFrame) -> DataFrame:
 def _windows(docs: DataFrame, sizes: list[int], item_keys: np.ndarray, item_grams: np.ndarray) -> DataFrame:
     """``doc_id, keys, window`` of the windows that share a signature place with some item.
 
-    ``window`` holds the n-gram hashes. Minima are taken over blocks of the smallest half
-    size once, and joined in pairs for each larger size. ``item_keys`` and ``item_grams``
+    ``window`` holds the n-gram hashes. Minima are taken over blocks of half the smallest
+    item size once, and joined in pairs for each larger size. ``item_keys`` and ``item_grams``
     are the membership filters of what the items have.
     """
     filters = docs.sparkSession.sparkContext.broadcast((item_keys, item_grams))
@@ -91,7 +91,7 @@ def _windows(docs: DataFrame, sizes: list[int], item_keys: np.ndarray, item_gram
                 continue
             begin = np.searchsorted(text, np.arange(part.num_rows))
             place = np.arange(len(text)) - begin[text]
-            step = SMALLEST // 2
+            step = sizes[0] // 2
             starts = np.flatnonzero(place % step == 0)
             owner = text[starts]
             lows = np.empty((len(starts), HASHES), dtype=np.uint64)
