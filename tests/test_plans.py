@@ -40,3 +40,11 @@ def test_result_does_not_depend_on_partitioning(spark, mid_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+@pytest.mark.parametrize("name", ["daily_quotes_load", "load_error_log", "quote_load_status"])
+def test_market_reports_are_split_into_lines_once(spark, small_dir, name):
+    """A plan that splits the body per line would need time in the square of a report's lines."""
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(body") <= 2 * plan.count("quote_report")
+    assert plan.count("element_at") == 0

@@ -71,7 +71,7 @@ def load_error_log(payloads: DataFrame, run_ts) -> DataFrame:
     )
     message = (
         F.when(cash, F.concat(F.lit("Missing headers for "), quarter, F.lit(": "), F.array_join(missing, ", ")))
-        .when(table == "dividend_rawdata", F.concat(F.lit("No table found in the ex-dividend report of "), day))
+        .when(table == "dividend_rawdata", P.no_table_message(day))
         .when(table == "company_info", F.concat(F.lit("Company data is not a JSON array, date: "), day))
     )
     others = (
@@ -87,7 +87,5 @@ def load_error_log(payloads: DataFrame, run_ts) -> DataFrame:
         )
     )
     quotes = P.quote_payload_status(payloads)
-    q_msg = F.when(F.col("empty"), P.empty_report_message(day)).when(
-        F.col("rejected"), F.concat(F.lit("Failed to process CSV: a value is not a number, date: "), day)
-    )
+    q_msg = F.when(F.col("empty"), P.empty_report_message(day)).when(F.col("rejected"), P.rejected_report_message(day))
     return error_rows(quotes.where(q_msg.isNotNull()), "stock_prices_rawdata", q_msg, run_ts).unionByName(others)

@@ -69,7 +69,7 @@ def quote_load_errors(stored: DataFrame, payloads: DataFrame, run_ts) -> DataFra
     day = F.date_format("req_date", "yyyy-MM-dd")
     message = (
         F.when(F.col("empty"), P.empty_report_message(day))
-        .when(F.col("rejected"), F.concat(F.lit("Report has a value that is not a number, date: "), day))
+        .when(F.col("rejected"), P.rejected_report_message(day))
         .when(F.col("_new").isNull(), F.concat(F.lit("Data already exists for date: "), day))
     )
     return error_rows(s.where(message.isNotNull()), "stock_prices_rawdata", message, run_ts)
@@ -205,7 +205,7 @@ def exdividend_report_load(payloads: DataFrame) -> DataFrame:
 def exdividend_errors(payloads: DataFrame, run_ts) -> DataFrame:
     """Error rows for ex-dividend reports without a table."""
     pages = P.exdividend_pages(payloads).where(~F.col("has_table"))
-    message = F.concat(F.lit("No table in the ex-dividend report of "), F.date_format("req_date", "yyyy-MM-dd"))
+    message = P.no_table_message(F.date_format("req_date", "yyyy-MM-dd"))
     return error_rows(pages, "dividend_rawdata", message, run_ts)
 
 

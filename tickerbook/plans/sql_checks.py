@@ -815,10 +815,10 @@ e AS (
     END AS table_name,
     CASE
       WHEN source = 'quote_report' AND (body IS NULL OR {_strip('body')} = '') THEN 'No market report text for ' || day
-      WHEN source = 'quote_report' THEN 'Failed to process CSV: a value is not a number, date: ' || day
+      WHEN source = 'quote_report' THEN 'Report has a value that is not a number, date: ' || day
       WHEN source = 'cashflow_page' THEN 'Missing headers for ' || req_year || 'Q' || req_quarter || ': '
                                           || array_to_string(missing, ', ')
-      WHEN source = 'exdividend_report' THEN 'No table found in the ex-dividend report of ' || day
+      WHEN source = 'exdividend_report' THEN 'No table in the ex-dividend report of ' || day
       ELSE 'Company data is not a JSON array, date: ' || day
     END AS error_message
   FROM p

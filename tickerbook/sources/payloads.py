@@ -347,9 +347,8 @@ def _line_kept(line: Column) -> Column:
     return (F.size(F.split(line, '",', -1)) == 17) & ~line.startswith("=")
 
 
-def _line_bad(line: Column) -> Column:
-    """True when a numeric field of a quote line is neither a number, ``--`` nor empty."""
-    pieces = F.split(line, '",', -1)
+def _line_bad(pieces: Column) -> Column:
+    """True when a numeric field of a split quote line is neither a number, ``--`` nor empty."""
     bad = F.lit(False)
     for i, name in enumerate(schemas.QUOTE_FIELDS):
         if name in schemas.QUOTE_NUMERIC:
@@ -362,23 +361,34 @@ def empty_report_message(day: Column) -> Column:
     return F.concat(F.lit("No market report text for "), day)
 
 
+def rejected_report_message(day: Column) -> Column:
+    """What the error log says about a market report with a value that should be a number."""
+    return F.concat(F.lit("Report has a value that is not a number, date: "), day)
+
+
+def no_table_message(day: Column) -> Column:
+    """What the error log says about an ex-dividend report without a table."""
+    return F.concat(F.lit("No table in the ex-dividend report of "), day)
+
+
 def quote_reports(payloads: DataFrame) -> DataFrame:
-    """Market reports with their line array, one row per report.
+    """Market reports with their quote lines, one row per report.
 
-    Adds ``_lines`` (lines with ASCII spaces removed), ``_data`` (1-based
-    positions of the quote lines after the header), ``empty`` (blank body) and
-    ``rejected`` (a junk number in a quote line).
+    Adds ``_data`` (the quote lines after the header: 1-based ``no`` among all lines and
+    ``text`` with ASCII spaces removed), ``empty`` (blank body) and ``rejected`` (a junk
+    number in a quote line). Each line travels with its number, so no step looks a line up
+    in the whole report and the time grows with the report's length.
     """
-    reports = of_source(payloads, "quote_report")
-    lines = F.transform(F.split(F.col("body"), "\r?\n", -1), lambda s: C.remove_spaces(s))
-    kept = F.filter(F.sequence(F.lit(1), F.size("_lines")), lambda i: _line_kept(F.element_at(F.col("_lines"), i)))
-    data = F.slice(F.col("_kept"), 2, F.greatest(F.size("_kept") - 1, F.lit(0)))
+    lines = F.transform(
+        F.split(F.col("body"), "\r?\n", -1), lambda s, i: F.struct((i + 1).alias("no"), C.remove_spaces(s).alias("text"))
+    )
+    kept = F.filter(lines, lambda x: _line_kept(x["text"]))
+    pieces = F.transform("_data", lambda x: F.split(x["text"], '",', -1))
     return (
-        reports.withColumn("_lines", lines)
-        .withColumn("_kept", kept)
-        .withColumn("_data", data)
+        of_source(payloads, "quote_report")
+        .withColumn("_data", F.slice(kept, 2, 1 << 30))
         .withColumn("empty", C.is_blank("body"))
-        .withColumn("rejected", F.coalesce(F.exists("_data", lambda i: _line_bad(F.element_at(F.col("_lines"), i))), F.lit(False)))
+        .withColumn("rejected", F.coalesce(F.exists(pieces, _line_bad), F.lit(False)))
     )
 
 
@@ -386,10 +396,10 @@ def _report_lines(payloads: DataFrame) -> DataFrame:
     # explode_outer: a plain explode makes the optimizer infer a size filter on
     # the array and inline the whole line-array expression into it.
     rows = quote_reports(payloads).select(
-        "payload_id", "fetched_at", "req_date", "empty", "rejected", "_lines", F.explode_outer("_data").alias("line_no")
+        "payload_id", "fetched_at", "req_date", "empty", "rejected", F.explode_outer("_data").alias("_line")
     )
-    rows = rows.where(F.col("line_no").isNotNull())
-    return rows.withColumn("line", F.element_at("_lines", F.col("line_no"))).drop("_lines")
+    rows = rows.where(F.col("_line").isNotNull())
+    return rows.withColumns({"line_no": F.col("_line.no"), "line": F.col("_line.text")}).drop("_line")
 
 
 def quote_report_lines(payloads: DataFrame) -> DataFrame:
@@ -423,7 +433,7 @@ def quote_rows(lines: DataFrame) -> DataFrame:
     ``record_date`` is the report's requested date; numbers lose commas and
     ``--`` or empty become NULL; the sign symbol becomes ``plus``/``minus``.
     """
-    pieces = F.split(F.col("line"), '",', -1)
+    pieces = F.col("_pieces")
     raw = {name: _field(pieces, i) for i, name in enumerate(schemas.QUOTE_FIELDS)}
     extra = F.regexp_replace(F.get(pieces, 16), '^"|"$', "")
     out = []
@@ -434,7 +444,7 @@ def quote_rows(lines: DataFrame) -> DataFrame:
             out.append(C.change_sign(raw[name]).alias(name))
         else:
             out.append(raw[name].alias(name))
-    return lines.select(
+    return lines.withColumn("_pieces", F.split("line", '",', -1)).select(
         "payload_id",
         "fetched_at",
         "line_no",
