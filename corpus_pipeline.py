@@ -1,7 +1,12 @@
 """Pipeline from raw documents to packed training sequences.
 
 ``STAGES`` lists the steps in order. Each takes the documents its predecessor kept; its
-decisions take effect on them. All but the last return the columns of the documents.
+decisions take effect on them. All but the last return the columns of the documents,
+whatever their names, and empty tables where no document is left.
+
+Null and empty texts are judged like any other. A document with a null id takes part, and
+never stands for a group of near copies that holds one with an id. Rows that repeat both id and text count as copies of
+one document.
 """
 
 from __future__ import annotations
@@ -39,18 +44,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     key = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), _digest().alias("digest"))
     groups = stored(ngram_join.similar_groups(docs.select(key.alias("doc_id"), "text")))
     kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
-    found = docs.withColumn("_key", key).join(kept.select(F.col("doc_id").alias("_key"), "n"), "_key")
+    found = docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept.select(F.col("doc_id").alias("key"), "n"), "key")
     # rows that repeat both id and text can't be told apart; one of them stays
-    repeated = found.where("n > 1").dropDuplicates(["_key"])
-    return found.where("n = 1").unionByName(repeated).select(*docs.columns)
+    repeated = found.where("n > 1").dropDuplicates(["key"])
+    return found.where("n = 1").unionByName(repeated).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = decontamination.contained_items(docs.select(_digest().alias("doc_id"), "text"), items)
-    found = stored(leaks.select(F.col("doc_id").alias("_key")).distinct())
-    return docs.withColumn("_key", _digest()).join(found, "_key", "left_anti").select(*docs.columns)
+    found = stored(leaks.select(F.col("doc_id").alias("key")).distinct())
+    return docs.select(F.struct("*").alias("row"), _digest().alias("key")).join(found, "key", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
