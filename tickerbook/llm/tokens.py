@@ -9,7 +9,8 @@ import os
 import re
 from array import array
 
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 400_000
+AT_ONCE = 4_000
 _GAPS = re.compile(r"\s\s")
 
 
@@ -30,10 +31,14 @@ class Encoder:
     A byte-level tokenizer never joins a character to a space after it, so its words can be
     encoded one by one and kept; texts with two white-space characters in a row, where that
     doesn't hold, and other tokenizers are encoded whole.
+
+    Words are kept in two generations of at most ``KEPT_WORDS`` each, about 120 MB in all: a
+    word that no batch needs while a generation fills is dropped with the older one.
     """
 
     def __init__(self, path: str) -> None:
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         if path.endswith(".model"):
             import sentencepiece
 
@@ -66,11 +71,15 @@ class Encoder:
         split = [None if _GAPS.search(t) else t.split(" ") for t in texts]
         # every word but a text's first comes with the space before it
         need = {w for words in split if words for w in words[1:]}.difference(self.kept)
-        if len(self.kept) + len(need) > KEPT_WORDS:
-            self.kept = {}
+        if len(self.kept) > KEPT_WORDS:
+            self.older, self.kept = self.kept, {}
             need = {w for words in split if words for w in words[1:]}
-        new = list(need)
-        self.kept.update(zip(new, self.encode([f" {w}" for w in new]), strict=True))
+        again = self.older.keys() & need
+        self.kept.update((w, self.older[w]) for w in again)
+        new = list(need - again)
+        for at in range(0, len(new), AT_ONCE):  # the library holds about a kilobyte for each text of a call
+            part = new[at : at + AT_ONCE]
+            self.kept.update(zip(part, self.encode([f" {w}" for w in part]), strict=True))
         whole = iter(self.encode([t if words is None else words[0] for t, words in zip(texts, split, strict=True)]))
         get = self.kept.__getitem__
         return [first if words is None else first + b"".join(map(get, words[1:])) for first, words in zip(whole, split, strict=True)]
