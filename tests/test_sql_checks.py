@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from tickerbook import jobs
+from tickerbook.plans import history_sql as H
 from tickerbook.plans import sql_checks as R
 from tickerbook.streaming import jobs as streams
 
@@ -70,6 +71,11 @@ CASES = {
     "company_info_changes": R.COMPANY_INFO_CHANGES_SQL,
     "statement_restatements": R.STATEMENT_RESTATEMENTS_SQL,
     "fill_history_check": R.FILL_HISTORY_CHECK_SQL,
+    "adjusted_price_history": H.ADJUSTED_PRICE_HISTORY_SQL,
+    "trailing_year_results": H.TRAILING_YEAR_RESULTS_SQL,
+    "valuation_history": H.VALUATION_HISTORY_SQL,
+    "dividend_yield_backtest": H.DIVIDEND_YIELD_BACKTEST_SQL,
+    "yield_percent_check": H.YIELD_PERCENT_CHECK_SQL,
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerbook.plans import companies as CO
 from tickerbook.plans import dividends as D
+from tickerbook.plans import history as H
 from tickerbook.plans import quality as Q
 from tickerbook.plans import quotes as QT
 from tickerbook.plans import ratios as R
@@ -134,6 +135,40 @@ def industry_dividend_yield(spark, data_dir):
     return D.industry_dividend_yield(_yields(spark, data_dir), company_industry_join(spark, data_dir))
 
 
+def yield_percent_check(spark, data_dir):
+    """Events whose computed yield differs from the percentage the history states."""
+    return D.yield_percent_check(_t(spark, data_dir, "dividend_events"))
+
+
+# ---------------------------------------------------------------- histories
+
+
+def adjusted_price_history(spark, data_dir):
+    """Daily closes of every security, as quoted and adjusted for later cash dividends."""
+    return H.adjusted_price_history(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir))
+
+
+def trailing_year_results(spark, data_dir):
+    """Single-quarter and trailing four-quarter results of every company."""
+    return H.trailing_year_results(_t(spark, data_dir, "income_statements"), _t(spark, data_dir, "cashflow_statements"))
+
+
+def valuation_history(spark, data_dir):
+    """Price-to-earnings, price-to-book and dividend yield per company and day, from what was known then."""
+    return H.valuation_history(
+        _t(spark, data_dir, "quotes_daily"),
+        _t(spark, data_dir, "balance_sheets"),
+        _t(spark, data_dir, "income_statements"),
+        _t(spark, data_dir, "cashflow_statements"),
+        _yields(spark, data_dir),
+    )
+
+
+def dividend_yield_backtest(spark, data_dir, groups: int = 5):
+    """Total return of stocks grouped by the dividend yield of the year before."""
+    return H.dividend_yield_backtest(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir), groups)
+
+
 # ---------------------------------------------------------------- companies
 
 

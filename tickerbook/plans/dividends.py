@@ -31,12 +31,12 @@ def valid_dividends(history: DataFrame) -> DataFrame:
     )
 
 
-def dividend_yield(history: DataFrame) -> DataFrame:
+def dividend_yield(history: DataFrame, *more: str) -> DataFrame:
     """Cash dividend / pre-ex close * 100, to 3 places, per valid event (repeats kept).
 
     The price is read as decimal(10,2) and the dividend as decimal(10,4); a
     zero or unreadable price keeps the row with a NULL yield, while an
-    unreadable ex-date drops it.
+    unreadable ex-date drops it. ``more`` names history columns to keep as they are.
     """
     price = C.to_decimal("pre_ex_dividend_close_price", 10, 2).cast("double")
     dividend = C.to_decimal("rights_dividend_value", 10, 4).cast("double")
@@ -49,11 +49,32 @@ def dividend_yield(history: DataFrame) -> DataFrame:
             price.alias("pre_ex_dividend_close_price"),
             dividend.alias("rights_dividend_value"),
             C.round_half_even(C.finite(raw), 3).alias("dividend_yield"),
+            *more,
         )
         .where(F.col("ex_dividend_date").isNotNull())
     )
 
 
+def yield_percent_check(history: DataFrame, tolerance: str = "0.005") -> DataFrame:
+    """Events whose computed yield differs from the percentage that the history states.
+
+    A difference of up to ``tolerance``, taken exactly in decimals, is rounding. Events whose
+    percentage is missing or no plain decimal number are left out; repeated ones appear once.
+    """
+    text = C.strip(F.regexp_replace(C.strip("yield_percent"), "%$", ""))
+    stated = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("decimal(30,10)"))
+    events = dividend_yield(history, "yield_percent").withColumn("_stated", stated).where(F.col("_stated").isNotNull())
+    apart = F.abs(F.col("dividend_yield").cast("decimal(30,10)") - F.col("_stated")) > F.lit(tolerance).cast("decimal(10,6)")
+    return events.where(F.col("dividend_yield").isNull() | apart).select(
+        "stock_code",
+        "ex_dividend_date",
+        "pre_ex_dividend_close_price",
+        "rights_dividend_value",
+        "dividend_yield",
+        F.col("_stated").cast("double").alias("stated_yield"),
+    ).distinct()
+
+
 def _in_years(yields: DataFrame, first: int, last: int) -> DataFrame:
     # Bounds on the date itself, so a stored, date-partitioned table prunes files.
     lo = F.make_date(F.lit(first), F.lit(1), F.lit(1))

@@ -26,7 +26,10 @@ _DATE = (
     "lpad(regexp_extract({s}, '^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})$', 3), 2, '0') AS DATE)"
 )
 
-DIVIDEND_YIELD_SQL = f"""
+
+def dividend_yields(more: str = "") -> str:
+    """The event yields; ``more`` names history columns to keep, each with a comma before it."""
+    return f"""
 WITH kept AS (
   SELECT *,
     {_strip('pre_ex_dividend_close_price')} AS p_txt,
@@ -39,17 +42,20 @@ WITH kept AS (
     AND pre_ex_dividend_close_price IS NOT NULL AND pre_ex_dividend_close_price <> '-'
     AND dropa IS NOT NULL AND dropb IS NOT NULL
 ), typed AS (
-  SELECT {_DATE.format(s='e_txt')} AS ex_dividend_date, stock_code,
+  SELECT {_DATE.format(s='e_txt')} AS ex_dividend_date, stock_code{more},
     CAST(CASE WHEN {_plain('p_txt')} THEN try_cast(p_txt AS DECIMAL(10,2)) END AS DOUBLE) AS price,
     CAST(CASE WHEN {_plain('d_txt')} THEN try_cast(d_txt AS DECIMAL(10,4)) END AS DOUBLE) AS dividend
   FROM kept
 )
 SELECT ex_dividend_date, stock_code, price AS pre_ex_dividend_close_price,
   dividend AS rights_dividend_value,
-  CASE WHEN price <> 0 THEN round_even(dividend / price * 100 * 1000, 0) / 1000 END AS dividend_yield
+  CASE WHEN price <> 0 THEN round_even(dividend / price * 100 * 1000, 0) / 1000 END AS dividend_yield{more}
 FROM typed WHERE ex_dividend_date IS NOT NULL
 """
 
+
+DIVIDEND_YIELD_SQL = dividend_yields()
+
 DIVIDEND_YIELD_YEARLY_AVG_SQL = f"""
 WITH y AS ({DIVIDEND_YIELD_SQL}),
 g AS (
