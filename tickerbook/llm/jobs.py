@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerbook.llm import decontamination, extraction, nb_svm, ngram_join, packing, quality_rules, token_counts, toxicity
+from tickerbook.llm import decontamination, extraction, infill, max_score, nb_svm, ngram_join, packing, quality_rules, token_counts, toxicity
 from tickerbook.llm.storage import lasting_folder
 from tickerbook.llm.tokens import default_tokenizer
 from tickerbook.llm.urls import ALLOW, BLOCK, Rule, judge_urls
@@ -66,3 +67,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labelled ones."""
     return nb_svm.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
+    """The ``k`` vectors with the highest inner product to each vector whose id ``every`` divides, of all others."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", max_score.whole_units(F.col("embedding")).alias("units"))
+    return max_score.nearest(vectors, F.col("vec_id") % every == 0, k)
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut into a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    made = infill.infill(_table(spark, data_dir, "documents"), texts=False)
+    return made.withColumnsRenamed({"units": "n", "example_sha256": "output_sha256"})
