@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tickerbook import jobs
+from tickerbook import jobs, refresh
 from tickerbook.plans import history_sql as H
 from tickerbook.plans import sql_checks as R
 from tickerbook.streaming import jobs as streams
@@ -75,6 +75,8 @@ CASES = {
     "trailing_year_results": H.TRAILING_YEAR_RESULTS_SQL,
     "valuation_history": H.VALUATION_HISTORY_SQL,
     "dividend_yield_backtest": H.DIVIDEND_YIELD_BACKTEST_SQL,
+    "nightly_statement_refresh": H.NIGHTLY_STATEMENT_REFRESH_SQL,
+    "changed_quarters_refresh": H.CHANGED_QUARTERS_REFRESH_SQL,
     "yield_percent_check": H.YIELD_PERCENT_CHECK_SQL,
 }
 
@@ -107,7 +109,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql_statement(spark, duck, folder, name):
-    df = getattr(jobs, name, None) or getattr(streams, name)
+    df = next(getattr(m, name) for m in (jobs, streams, refresh) if hasattr(m, name))
     df = df(spark, folder)
     want = duck.execute(CASES[name])
     columns = [d[0] for d in want.description]

@@ -1,6 +1,17 @@
 """Plain SQL statements (DuckDB dialect) of the histories, checks and refreshes; see :mod:`tickerbook.plans.sql_checks`."""
 
-from tickerbook.plans.sql_checks import DIVIDEND_YIELD_SQL, _plain, _strip, dividend_yields
+from tickerbook.plans.sql_checks import (
+    _DEBT_COLUMNS,
+    BALANCE_SHEET_LOAD_SQL,
+    CASHFLOW_RATIO_SQL,
+    CASHFLOW_STATEMENT_LOAD_SQL,
+    DIVIDEND_YIELD_SQL,
+    INCOME_RATIO_SQL,
+    INCOME_STATEMENT_LOAD_SQL,
+    _plain,
+    _strip,
+    dividend_yields,
+)
 
 _CLOSES = """
   SELECT record_date, stock_code, max(CASE WHEN isfinite(closing_price) AND closing_price > 0 THEN closing_price END) AS close
@@ -115,3 +126,53 @@ SELECT DISTINCT stock_code, ex_dividend_date, pre_ex_dividend_close_price, right
   CAST(stated AS DOUBLE) AS stated_yield
 FROM n WHERE dividend_yield IS NULL OR abs(CAST(dividend_yield AS DECIMAL(30,10)) - stated) > 0.005
 """
+
+_MEASURES = f"""
+  SELECT stock_code, year, quarter, measure, max(CAST(value AS DOUBLE)) AS value FROM (
+    SELECT stock_code, year, quarter, unnest(['debt_to_assets_ratio', 'current_ratio']) AS measure,
+      unnest([CAST(debt_to_assets_ratio AS DOUBLE), CAST(current_ratio AS DOUBLE)]) AS value FROM ({_DEBT_COLUMNS})
+    UNION ALL SELECT stock_code, year, quarter, 'cashflow_ratio', CAST(cashflow_ratio AS DOUBLE)
+      FROM ({CASHFLOW_RATIO_SQL.replace('WHERE c.year >= 103', '')})
+    UNION ALL SELECT stock_code, year, quarter, unnest(['gross_profit_margin', 'operating_profit_margin', 'net_profit_margin']),
+      unnest([gross_profit_margin, operating_profit_margin, net_profit_margin]) FROM ({INCOME_RATIO_SQL})
+  ) WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def _updated(sql: str, *tables: str) -> str:
+    """The statement with ``new_`` before the names of the given tables."""
+    for name in tables:
+        sql = sql.replace(f"{name} ", f"new_{name} ").replace(f"{name}\n", f"new_{name}\n").replace(f"{name})", f"new_{name})")
+    return sql
+
+
+NIGHTLY_STATEMENT_REFRESH_SQL = f"""
+WITH new_balance_sheets AS ({BALANCE_SHEET_LOAD_SQL}), new_cashflow_statements AS ({CASHFLOW_STATEMENT_LOAD_SQL}),
+new_income_statements AS ({INCOME_STATEMENT_LOAD_SQL}),
+o AS ({_MEASURES}), n AS ({_updated(_MEASURES, 'balance_sheets', 'cashflow_statements', 'income_statements')})
+SELECT coalesce(o.stock_code, n.stock_code) AS stock_code, coalesce(o.year, n.year) AS year, coalesce(o.quarter, n.quarter) AS quarter,
+  coalesce(o.measure, n.measure) AS measure, o.value AS old_value, n.value AS new_value
+FROM o FULL JOIN n ON o.stock_code = n.stock_code AND o.measure = n.measure
+  AND o.year IS NOT DISTINCT FROM n.year AND o.quarter IS NOT DISTINCT FROM n.quarter
+WHERE o.value IS NULL OR n.value IS NULL OR abs(n.value - o.value) > 0.00005
+"""
+
+
+def _changes(statement: str, table: str, updated: str) -> str:
+    """Per quarter of the updated table, the keys that were added, changed or left as they were."""
+    return f"""
+  SELECT '{statement}' AS statement, n.year, n.quarter, count_if(o.year IS NULL) AS added,
+    count_if(o.year IS NOT NULL AND o IS DISTINCT FROM n) AS changed, count_if(o IS NOT DISTINCT FROM n) AS unchanged
+  FROM (SELECT * EXCLUDE (created_at) FROM ({updated})) n
+  LEFT JOIN (SELECT * EXCLUDE (created_at) FROM {table}) o
+    ON o.stock_code = n.stock_code AND o.year = n.year AND o.quarter = n.quarter
+  GROUP BY 2, 3
+"""
+
+
+CHANGED_QUARTERS_REFRESH_SQL = f"""
+SELECT statement, year, quarter, CAST(added AS BIGINT) AS added, CAST(changed AS BIGINT) AS changed,
+  CAST(unchanged AS BIGINT) AS unchanged, added + changed > 0 AS rewritten
+FROM ({_changes('balance_sheet', 'balance_sheets', BALANCE_SHEET_LOAD_SQL)}
+  UNION ALL {_changes('cashflow_statement', 'cashflow_statements', CASHFLOW_STATEMENT_LOAD_SQL)})
+"""

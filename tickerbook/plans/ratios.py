@@ -100,14 +100,15 @@ def debt_ratio_latest(balance: DataFrame, run_date) -> DataFrame:
 # ---------------------------------------------------------------- cash flow
 
 
-def cashflow_ratio(cashflow: DataFrame, balance: DataFrame, min_year: int = 103, run_ts=None) -> DataFrame:
-    """Operating cash flow / current liabilities * 100 as decimal(20,4), per cash-flow row.
+def cashflow_ratio(cashflow: DataFrame, balance: DataFrame, min_year: int | None = 103, run_ts=None) -> DataFrame:
+    """Operating cash flow / current liabilities * 100 as decimal(20,4), per cash-flow row from ``min_year`` on (None: all).
 
     The quotient is exact decimal arithmetic rounded half away from zero; no
     balance-sheet match or a zero divisor gives 0, with ``current_liabilities``
     NULL when unmatched.
     """
-    cf = cashflow.where(F.col("year") >= min_year).select(*KEY, "company_name", "operating_cashflow")
+    rows = cashflow if min_year is None else cashflow.where(F.col("year") >= min_year)
+    cf = rows.select(*KEY, "company_name", "operating_cashflow")
     bs = balance.select(*KEY, "current_liabilities")
     joined = cf.join(bs, KEY, "left")
     cl = F.col("current_liabilities")

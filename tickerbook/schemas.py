@@ -155,3 +155,16 @@ PAYLOAD_SCHEMA = (
     "payload_id bigint, source string, fetched_at timestamp_ntz, req_year int, "
     "req_quarter int, req_date date, req_code string, body string"
 )
+
+
+def _ddl(columns: list[str], kinds: dict[str, str], other: str) -> str:
+    return ", ".join(f"{c} {kinds.get(c, other)}" for c in columns)
+
+
+_KEY_KINDS = {"stock_code": "string", "year": "int", "quarter": "int", "company_name": "string", "created_at": "timestamp_ntz"}
+
+# Declared types of the tables that loads write to.
+BALANCE_SCHEMA = _ddl(BALANCE_COLUMNS, _KEY_KINDS | {"reference_net_value": "decimal(10,2)"}, "decimal(20,2)")
+CASHFLOW_SCHEMA = _ddl(CASHFLOW_COLUMNS, _KEY_KINDS, "decimal(20,2)")
+QUOTE_SCHEMA = _ddl(QUOTE_COLUMNS, {"record_date": "date"} | {c: "double" for c in QUOTE_NUMERIC}, "string")
+DIVIDEND_HISTORY_SCHEMA = _ddl(DIVIDEND_HISTORY_COLUMNS, {}, "string")
