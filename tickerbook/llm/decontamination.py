@@ -44,23 +44,12 @@ def _signed_items(items: DataFrame) -> DataFrame:
             sizes = [max(SMALLEST, 1 << (len(sets[i]) - 1).bit_length()) for i in rows]
             keys = [_keys((sets[i][:, None] * _FACTORS).min(axis=0), n).view(np.int64).tolist() for i, n in zip(rows, sizes, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("item_id").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array([sets[i].tobytes() for i in rows], pa.binary())],
+                [part.column("item_id").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array([sets[i].view(np.int64) for i in rows], pa.list_(pa.int64()))],
                 ["item_id", "size", "keys", "grams"],
             )
 
     kind = items.schema["item_id"].dataType.simpleString()
-    return items.select("item_id", F.lower("text").alias("text")).mapInArrow(sign, f"item_id {kind}, size bigint, keys array<bigint>, grams binary")
-
-
-def _all_grams(signed: DataFrame) -> DataFrame:
-    """``gram`` of every item, from the packed hashes."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = b"".join(batch.column("grams").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed, dtype=np.int64))], ["gram"])
-
-    return signed.select("grams").mapInArrow(unpack, "gram bigint")
+    return items.select("item_id", F.lower("text").alias("text")).mapInArrow(sign, f"item_id {kind}, size bigint, keys array<bigint>, grams array<bigint>")
 
 
 def _windows(docs: DataFrame, sizes: list[int], item_keys: np.ndarray, item_grams: np.ndarray) -> DataFrame:
@@ -112,7 +101,7 @@ def _windows(docs: DataFrame, sizes: list[int], item_keys: np.ndarray, item_gram
                         [
                             part.column("doc_id").take(pa.array(owner[hits])),
                             pa.array([keys[i][seen[i]].view(np.int64).tolist() for i in hits], pa.list_(pa.int64())),
-                            pa.array([grams[starts[i] : min(starts[i] + 3 * step, end)].tobytes() for i, end in zip(hits, limit, strict=True)], pa.binary()),
+                            pa.array([grams[starts[i] : min(starts[i] + 3 * step, end)].view(np.int64) for i, end in zip(hits, limit, strict=True)], pa.list_(pa.int64())),
                         ],
                         ["doc_id", "keys", "window"],
                     )
@@ -125,7 +114,7 @@ def _windows(docs: DataFrame, sizes: list[int], item_keys: np.ndarray, item_gram
                 step *= 2
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(find, f"doc_id {kind}, keys array<bigint>, window binary")
+    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(find, f"doc_id {kind}, keys array<bigint>, window array<bigint>")
 
 
 def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -140,22 +129,14 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     signed = stored(_signed_items(items))
     sizes = sorted(r.size for r in signed.select("size").distinct().collect())  # at most one for each power of two
     keyed = signed.select(F.explode("keys").alias("key"), "item_id", "grams")
-    windows = _windows(docs, sizes or [SMALLEST], membership_filter(keyed, F.col("key"), 26), membership_filter(_all_grams(signed), F.col("gram"), 26))
-    found = (
-        windows.withColumn("key", F.explode("keys"))
-        .drop("keys")
-        .join(keyed, "key")
-        .select("doc_id", "item_id", "grams", "window")
+    grams = signed.select(F.explode("grams").alias("gram"))
+    windows = _windows(docs, sizes or [SMALLEST], membership_filter(keyed, F.col("key"), 26), membership_filter(grams, F.col("gram"), 26))
+    found = windows.withColumn("key", F.explode("keys")).drop("keys").join(keyed, "key")
+    # Compared outside Python, as a task would need a second worker for it.
+    held, size = F.size(F.array_intersect("grams", "window")), F.size("grams")
+    return (
+        found.select("doc_id", "item_id", held.alias("held"), size.alias("size"))
+        .where(F.col("held") * 100 >= F.col("size") * PERCENT)
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.col("held") / F.col("size")).alias("containment"))
     )
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = np.zeros(batch.num_rows)
-            for i, (a, b) in enumerate(zip(batch.column("grams"), batch.column("window"), strict=True)):
-                a, b = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (a, b))
-                shares[i] = np.isin(a, b).mean()
-            out = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(shares)], ["doc_id", "item_id", "containment"])
-            yield out.filter(pa.array(shares * 100 >= PERCENT))
-
-    kinds = [f"{c} {t.schema[c].dataType.simpleString()}" for t, c in ((docs, "doc_id"), (items, "item_id"))]
-    return found.mapInArrow(verify, f"{', '.join(kinds)}, containment double").groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
