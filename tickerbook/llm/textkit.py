@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -96,7 +96,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
 
 
 def parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, a few megabytes at a time; one empty part if there are none."""
+    """The texts in order, about a megabyte at a time; one empty part if there are none."""
     if not len(texts):
         yield texts
     for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
