@@ -93,6 +93,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the worker waits for other tasks now, which may need the memory
 
 
 def parts(texts: pa.Array) -> Iterator[pa.Array]:
