@@ -1,8 +1,11 @@
 """URL rules, page text and preference pairs on made-up rows."""
 
+import itertools
 import random
 
+from tickerbook.llm.dom import parse
 from tickerbook.llm.extraction import extract, main_text
+from tickerbook.llm.layout import Tree, layout, match
 from tickerbook.llm.preferences import conversations, format_preferences
 from tickerbook.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
@@ -94,6 +97,50 @@ def test_rare_layouts_of_a_large_host_are_learned(spark):
     assert texts == {i: "\n\n".join(b) for i, b in enumerate(bodies)}
 
 
+def test_headings_that_all_articles_have_stay(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    bodies = [[words(30), words(40)] for _ in range(10)]
+    for element in ("article", "div"):
+        page = f"<body><h1>Our site</h1><{element} class=story><h2>Summary</h2><p>{{}}</p><h2>Details</h2><p>{{}}</p><p>Subscribe to our letter</p></{element}></body>"
+        rows = [(i, f"http://a.net/{i}", page.format(*b)) for i, b in enumerate(bodies)]
+        texts = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert texts == {i: f"Summary\n\n{a}\n\nDetails\n\n{b}" for i, (a, b) in enumerate(bodies)}
+
+
+def test_tree_matching_finds_as_many_elements_as_brute_force():
+    def made_up_tree(rng, n):
+        lines = ["-1 "]
+        for i in range(1, n):
+            lines.append(f"{rng.randrange(i)} {rng.choice('ab')}")
+        return Tree("\n".join(lines))
+
+    def most(one, two, x, y):
+        """Tries every ordered choice of children."""
+        a, b = one.below[x], two.below[y]
+        best = 0
+        for k in range(1, min(len(a), len(b)) + 1):
+            for left in itertools.combinations(a, k):
+                for right in itertools.combinations(b, k):
+                    if all(one.name[i] == two.name[j] for i, j in zip(left, right, strict=True)):
+                        best = max(best, sum(most(one, two, i, j) for i, j in zip(left, right, strict=True)))
+        return 1 + best
+
+    rng = random.Random(5)
+    for _ in range(80):
+        one, two = made_up_tree(rng, rng.randrange(1, 10)), made_up_tree(rng, rng.randrange(1, 10))
+        found = {x: y for x, y in enumerate(match(one, two)) if y >= 0}
+        assert len(found) == len(set(found.values())) == most(one, two, 0, 0)
+        assert all(one.name[x] == two.name[y] and (x == 0 or found[one.parent[x]] == two.parent[y]) for x, y in found.items())
+
+
+def test_layouts_count_equal_neighbours_once():
+    few, many = (parse(f"<body><ul>{'<li><p>y</p></li>' * n}</ul><p class=end>z</body>") for n in (1, 7))
+    assert layout(few)[0] == layout(many)[0] == "-1 \n0 body\n1 ul\n1 p.end\n2 li\n4 p"
+    assert sorted(layout(many)[1].values()) == [3] + [5] * 7
+    assert layout(parse("<div>" * 5000 + "deep"))[0].count("\n") == 5000
+
+
 def test_copies_of_one_page_keep_their_text(spark):
     rows = [(i, "http://a.net/", "<body><p>The same story on every page</p></body>") for i in range(9)]
     assert {r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()} == {"The same story on every page"}

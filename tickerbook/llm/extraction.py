@@ -1,15 +1,17 @@
 """Main text of web pages by wrapper induction.
 
-The pages of each host are aligned by the paths of their elements. A text that stays the same
-on most pages that have its element belongs to the host's template; elements whose text varies
-hold content, and the one with most of it is where the host puts its articles. Every page counts,
-so that rare layouts of a large host are learned like its usual one. The wrapper so learned,
+The element trees of a host's pages are aligned by simple tree matching: each distinct layout is
+matched once with the host's usual one. A text that stays the same on most pages that have its
+element belongs to the host's template; elements whose text varies hold content, and the one with
+most of it is where the host puts its articles. Every page counts, so that rare layouts of a large
+host are learned like its usual one. Headings within an article stay, even if all articles have them. The wrapper so learned,
 together with what HTML itself says about articles, menus, footers, forms and the like, picks
 the blocks of every page of the host.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -19,19 +21,17 @@ from pyspark.sql import functions as F
 
 from tickerbook.llm import textkit
 from tickerbook.llm.dom import Node, parse
+from tickerbook.llm.layout import layout, slots
 from tickerbook.llm.storage import stored
 from tickerbook.llm.urls import host_of
 
 LEAST_PAGES = 3
+_HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
 
 
-def _key(block: Node) -> int:
-    return xxhash.xxh64_intdigest(f"{block.path}\n{block.text}") - (1 << 63)
-
-
-def _candidates(page: str) -> tuple[bool, list[Node]]:
+def _candidates(tree: Node) -> tuple[bool, list[Node]]:
     """The blocks of the page's article or main element and True, or if it has none, all blocks and False."""
-    blocks = [b for b in parse(page).blocks() if not b.aside]
+    blocks = [b for b in tree.blocks() if not b.aside]
     inside = [b for b in blocks if b.main and not b.marks]
     # an article may lie in an element with a surrounding's name, unless the page has another outside
     least = min((b.outer for b in inside), default=0)
@@ -51,7 +51,7 @@ def _chosen(blocks: list[Node], places: Sequence[str]) -> list[Node]:
 
 def main_text(page: str, place: str | None = None) -> str:
     """The article's blocks, joined by blank lines; empty if there is none."""
-    sure, blocks = _candidates(page)
+    sure, blocks = _candidates(parse(page))
     return "\n\n".join(b.text for b in (blocks if sure else _chosen(blocks, [place] if place else [])))
 
 
@@ -60,8 +60,8 @@ def _wrappers(read: DataFrame) -> DataFrame:
 
     Pages that have over half of their text in common with others are copies and prove nothing.
     """
-    rows = read.select("host", "page", "size", "sure", F.explode(F.arrays_zip("key", "path", "length", "linked", "marks")).alias("b"))
-    rows = rows.select("host", "page", "size", "sure", "b.*").withColumn("element", F.xxhash64("path"))
+    rows = read.select("host", "page", "size", "sure", F.explode(F.arrays_zip("key", "slot", "path", "length", "linked", "marks")).alias("b"))
+    rows = rows.select("host", "page", "size", "sure", "b.*").withColumnRenamed("slot", "element")
     pages = F.count_distinct("page")
     usual = rows.groupBy("host", "element", "key").agg(pages.alias("n")).where(F.col("n") >= LEAST_PAGES)
     usual = usual.join(rows.groupBy("host", "element").agg(pages.alias("pages")), ["host", "element"])
@@ -81,6 +81,23 @@ def _wrappers(read: DataFrame) -> DataFrame:
     )
 
 
+def _aligned(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with ``slot``, the matched element of each block, and ``key``, that element with the block's text."""
+    layouts = blocks.groupBy("host", "layout").agg(F.count("*").alias("n"))
+    usual = layouts.groupBy("host").agg(F.max_by("layout", F.struct("n", "layout")).alias("usual"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [slots(*pair) for pair in zip(batch.column("layout").to_pylist(), batch.column("usual").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("layout"), pa.array(found, pa.list_(pa.int64()))], ["host", "layout", "slots"])
+
+    pairs = layouts.join(usual, "host").select("host", "layout", "usual").repartition("host", "layout")
+    matched = stored(pairs.mapInArrow(compare, "host string, layout string, slots array<bigint>"))
+    key = F.transform(F.arrays_zip("slot", "digest"), lambda b: F.xxhash64(b["slot"], b["digest"]))
+    found = blocks.join(matched, ["host", "layout"]).withColumn("slot", F.transform("node", lambda i: F.get("slots", i)))
+    return found.withColumn("key", key).drop("slots", "layout", "node", "digest")
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """Return ``page_id, url, text, n_chars`` for every row of ``pages(page_id, url, html)``.
 
@@ -94,26 +111,30 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in textkit.slices(batches, "html"):
-            found = [_candidates(page) for page in part.column("html").to_pylist()]
+            trees = [parse(page) for page in part.column("html").to_pylist()]
+            found = [_candidates(tree) for tree in trees]
+            shapes = [layout(tree) for tree in trees]
             lists = lambda value, kind: pa.array([[value(b) for b in blocks] for _, blocks in found], pa.list_(kind))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(k) for k in ("page_id", "url", "host", "page")),
                     pa.array([sum(len(b.text) for b in blocks) for _, blocks in found], pa.int64()),
                     pa.array([sure for sure, _ in found], pa.bool_()),
-                    lists(_key, pa.int64()),
+                    pa.array([lines for lines, _ in shapes], pa.string()),
+                    pa.array([[at[id(b)] for b in blocks] for (_, blocks), (_, at) in zip(found, shapes, strict=True)], pa.list_(pa.int32())),
+                    lists(lambda b: xxhash.xxh64_intdigest(b.text) - (1 << 63), pa.int64()),
                     lists(lambda b: b.path, pa.string()),
                     lists(lambda b: b.text, pa.string()),
                     lists(lambda b: len(b.text), pa.int64()),
                     lists(lambda b: b.linked, pa.int64()),
                     lists(lambda b: b.marks, pa.int64()),
                 ],
-                ["page_id", "url", "host", "page", "size", "sure", "key", "path", "text", "length", "linked", "marks"],
+                ["page_id", "url", "host", "page", "size", "sure", "layout", "node", "digest", "path", "text", "length", "linked", "marks"],
             )
 
-    columns = "key array<bigint>, path array<string>, text array<string>, length array<bigint>, linked array<bigint>, marks array<bigint>"
+    columns = "layout string, node array<int>, digest array<bigint>, path array<string>, text array<string>, length array<bigint>, linked array<bigint>, marks array<bigint>"
     # written, so that each page is parsed once
-    blocks = stored(pages.mapInArrow(read, f"page_id {kind}, url string, host string, page bigint, size bigint, sure boolean, {columns}"))
+    blocks = _aligned(stored(pages.mapInArrow(read, f"page_id {kind}, url string, host string, page bigint, size bigint, sure boolean, {columns}")))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +142,9 @@ def extract(pages: DataFrame) -> DataFrame:
             names = ("sure", "template", "places", "key", "path", "text", "linked", "marks")
             for sure, template, places, keys, *about in zip(*(batch.column(k).to_pylist() for k in names), strict=True):
                 nodes = [Node("#", path, text=text, linked=linked, marks=marks) for path, text, linked, marks in zip(*about, strict=True)]
-                drop = {(n.path, n.text) for n, key in zip(nodes, keys, strict=True) if key in template} if template else ()
+                known = set(template or ())
+                placed = sure or places
+                drop = {(n.path, n.text) for n, key in zip(nodes, keys, strict=True) if key in known and not (placed and _HEADING.search(n.path))}
                 texts.append("\n\n".join(n.text for n in (nodes if sure else _chosen(nodes, places or ())) if (n.path, n.text) not in drop))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
