@@ -44,6 +44,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(at)), *map(pa.array, columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"]
             )
+        encoder(tokenizer).rest()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")

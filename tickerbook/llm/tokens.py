@@ -85,6 +85,11 @@ class Encoder:
         return [first if words is None else first + b"".join(map(get, words[1:])) for first, words in zip(whole, split, strict=True)]
 
 
+    def rest(self) -> None:
+        """Drop the older words at the end of a task, as others may need the memory before the next."""
+        self.older = {}
+
+
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder per file and worker process."""
