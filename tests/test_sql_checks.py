@@ -9,6 +9,7 @@ import pytest
 
 from tickerbook import jobs, refresh
 from tickerbook.plans import history_sql as H
+from tickerbook.plans import returns_sql as RT
 from tickerbook.plans import sql_checks as R
 from tickerbook.streaming import jobs as streams
 
@@ -78,6 +79,11 @@ CASES = {
     "nightly_statement_refresh": H.NIGHTLY_STATEMENT_REFRESH_SQL,
     "changed_quarters_refresh": H.CHANGED_QUARTERS_REFRESH_SQL,
     "yield_percent_check": H.YIELD_PERCENT_CHECK_SQL,
+    "industry_return_index": RT.INDUSTRY_RETURN_INDEX_SQL,
+    "dividend_event_study": RT.DIVIDEND_EVENT_STUDY_SQL,
+    "comoving_stocks": RT.COMOVING_STOCKS_SQL,
+    "financial_health_score": RT.FINANCIAL_HEALTH_SCORE_SQL,
+    "balance_sheet_versions": RT.BALANCE_SHEET_VERSIONS_SQL,
 }
 
 

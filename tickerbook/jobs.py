@@ -17,6 +17,7 @@ from tickerbook.plans import history as H
 from tickerbook.plans import quality as Q
 from tickerbook.plans import quotes as QT
 from tickerbook.plans import ratios as R
+from tickerbook.plans import returns as RT
 from tickerbook.plans import statements as S
 from tickerbook.sources import payloads as P
 from tickerbook.sources.tables import read_payloads, read_table
@@ -169,6 +170,26 @@ def dividend_yield_backtest(spark, data_dir, groups: int = 5):
     return H.dividend_yield_backtest(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir), groups)
 
 
+def financial_health_score(spark, data_dir):
+    """Nine signs of financial health per company and quarter, against the year before."""
+    return H.financial_health_score(*[_t(spark, data_dir, t) for t in ("balance_sheets", "income_statements", "cashflow_statements")])
+
+
+def industry_return_index(spark, data_dir):
+    """Daily total-return index of every industry, from 100."""
+    return RT.industry_return_index(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir), company_industry_join(spark, data_dir))
+
+
+def dividend_event_study(spark, data_dir, first: int = -10, last: int = 20):
+    """Mean returns against the market on the trading days around ex-dividend dates."""
+    return RT.dividend_event_study(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir), first, last)
+
+
+def comoving_stocks(spark, data_dir, peers: int = 10):
+    """For every listed stock, those whose daily returns moved most like its own over the last year."""
+    return RT.comoving_stocks(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir), peers)
+
+
 # ---------------------------------------------------------------- companies
 
 
@@ -279,6 +300,11 @@ def balance_sheet_rebuild(spark, data_dir):
     return S.balance_sheet_rebuild(read_payloads(spark, data_dir))
 
 
+def balance_sheet_versions(spark, data_dir):
+    """Every published version of each balance sheet, with the time it was current."""
+    return S.balance_sheet_versions(read_payloads(spark, data_dir))
+
+
 def balance_sheet_backfill_status(spark, data_dir, first=(103, 1), last=(113, 2)):
     """Per quarter of the backfill range, whether balance-sheet pages delivered data."""
     return S.quarter_status(spark, read_payloads(spark, data_dir), first, last)

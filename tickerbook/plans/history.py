@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerbook.functions import columns as C
 from tickerbook.operators.asof import latest_before
+from tickerbook.plans.ratios import income_ratio
 
 KEY = ["stock_code", "year", "quarter"]
 MONEY = "decimal(20,2)"
@@ -120,6 +121,55 @@ def trailing_year_results(income: DataFrame, cashflow: DataFrame) -> DataFrame:
     )
 
 
+def financial_health_score(balance: DataFrame, income: DataFrame, cashflow: DataFrame) -> DataFrame:
+    """Nine yes-or-no signs of financial health per company and quarter, and how many are true.
+
+    Amounts are trailing four-quarter ones, compared with the same quarter a year earlier. A
+    sign that lacks a number, or would divide by 0, is NULL and counts neither for nor against.
+    """
+    sheet = ["total_assets", "current_assets", "current_liabilities", "non_current_liabilities", "parent_equity", "reference_net_value"]
+    results = trailing_year_results(income, cashflow).select(
+        *KEY, *[F.col(f"trailing_{c}").cast("double").alias(c) for c in ("revenue", "net_profit", "operating_cashflow")]
+    )
+    margins = income_ratio(income).select(*KEY, F.col("gross_profit_margin").alias("margin"))
+    sheets = balance.select(*KEY, *[F.col(c).cast("double").alias(c) for c in sheet], F.lit(True).alias("_filed"))
+    parts = sheets.unionByName(results, allowMissingColumns=True).unionByName(margins, allowMissingColumns=True)
+    known = parts.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in parts.columns if c not in KEY])
+
+    def ratio(n: str, d: str) -> Column:
+        return F.try_divide(n, d)
+
+    compared = {
+        "return": ratio("net_profit", "total_assets"),
+        "debt": ratio("non_current_liabilities", "total_assets"),
+        "liquidity": ratio("current_assets", "current_liabilities"),
+        "margin": F.col("margin"),
+        "turnover": ratio("revenue", "total_assets"),
+        "shares": ratio("parent_equity", "reference_net_value"),
+    }
+    # One row per quarter of a stock, so a stock's window is bounded by the calendar.
+    year_before = Window.partitionBy("stock_code").orderBy("_no").rangeBetween(-4, -4)
+    now = known.withColumns({"_no": C.quarter_ordinal("year", "quarter"), "_now": F.struct(*[c.alias(k) for k, c in compared.items()])})
+    both = now.withColumn("_then", F.max("_now").over(year_before)).where("_filed")
+    change = {k: (F.col(f"_now.{k}"), F.col(f"_then.{k}")) for k in compared}
+    up = lambda k: change[k][0] > change[k][1]
+    signs = {
+        "profit_positive": F.col("net_profit") > 0,
+        "cash_positive": F.col("operating_cashflow") > 0,
+        "cash_above_profit": F.col("operating_cashflow") > F.col("net_profit"),
+        "return_up": up("return"),
+        "debt_down": change["debt"][0] < change["debt"][1],
+        "liquidity_up": up("liquidity"),
+        "margin_up": up("margin"),
+        "turnover_up": up("turnover"),
+        "no_dilution": change["shares"][0] <= 1.01 * change["shares"][1],
+    }
+    count = lambda test: sum((F.when(test(F.col(c)), 1).otherwise(0) for c in signs), F.lit(0))
+    return both.select(*KEY, *[c.alias(k) for k, c in signs.items()]).withColumns(
+        {"score": count(lambda c: c), "known": count(lambda c: c.isNotNull())}
+    )
+
+
 def due_date() -> Column:
     """The day by which a quarter's statement must be filed: 15 May, 14 August, 14 November or 31 March of the next year."""
     year, q = F.col("year") + 1911, F.col("quarter")

@@ -115,6 +115,30 @@ def balance_sheet_rebuild(payloads: DataFrame) -> DataFrame:
     return agg.select(*KEY, *[F.col(f"_m._v_{c}").alias(c) for c in values], F.col("created_at").cast("timestamp_ntz"))
 
 
+def balance_sheet_versions(payloads: DataFrame) -> DataFrame:
+    """Every published version of each company's balance sheet, with the time it was current.
+
+    A version begins at the first page that holds the company, and at each later fetch whose
+    name or amounts differ from the fetch before. It ends where the next one begins; the
+    current one has no end. Pages that repeat the values or lack the company change nothing,
+    so the versions current at any time are the balance sheet rebuilt from the pages fetched by then.
+    """
+    values = [c for c in schemas.BALANCE_COLUMNS if c not in KEY and c != "created_at"]
+    # A key has one row per fetch of its quarter.
+    fetches = Window.partitionBy(*KEY).orderBy("fetched_at")
+    rows = P.pick_latest(balance_sheet_rows(payloads), [*KEY, "fetched_at"], ["payload_id", "row_no"])
+    rows = rows.withColumn("_values", F.struct(*values)).withColumn("_before", F.lag("_values").over(fetches))
+    begun = rows.where(~F.col("_values").eqNullSafe(F.col("_before")))
+    since = F.col("fetched_at").cast("timestamp_ntz")
+    return begun.select(
+        *KEY,
+        F.row_number().over(fetches).cast("int").alias("version_no"),
+        since.alias("valid_from"),
+        F.lead(since).over(fetches).alias("valid_to"),
+        *values,
+    )
+
+
 def quarter_status(spark: SparkSession, payloads: DataFrame, first=(103, 1), last=(113, 2)) -> DataFrame:
     """Per quarter of the range: 'success' if some balance-sheet page delivered a data row."""
     status = statement_load_status(spark, payloads, first, last, sources=("balance_sheet_page",))
