@@ -43,6 +43,18 @@ def test_trees_learn_from_labelled_urls(spark):
     assert sum(r.verdict == (BLOCK if r.page_id % 2 else ALLOW) for r in found) > 190
 
 
+def test_pages_without_a_rule_are_judged_by_their_sites(spark):
+    rng = random.Random(4)
+    # made-up hosts; one site holds a third of all pages
+    bad = ["m.lucky-casino.example.com", "free-bets.example.net", "best-pills.example.com"]
+    good = ["news.example.com"] * 4 + [f"{a}.example.{b}" for a in ("story", "betty", "m.garden", "www.adsorb", "daily-mail") for b in ("com", "net")]
+    hosts = [rng.choice(bad if i % 10 == 0 else good) for i in range(900)] + ["casino.org", "once.example.com"]
+    pages = spark.createDataFrame([(i, f"http://{h}/en/{rng.randrange(999)}?page=2") for i, h in enumerate(hosts)], "page_id long, url string")
+    found = judge_urls(pages, [Rule(ALLOW, "org")]).collect()
+    assert len(found) == len(hosts)
+    assert {r.host for r in found if r.verdict == BLOCK} == set(bad)
+
+
 #: A made-up page with everything that is not the article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div><!-- x > y -->

@@ -24,7 +24,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's address is allowed, by ``URL_RULES`` or else by trees that learn from them."""
+    """Whether each page's address is allowed, by ``URL_RULES`` or else by trees that learn how unwanted sites look."""
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
 
 
