@@ -107,3 +107,34 @@ def test_versions_give_back_the_balance_sheet_of_any_time(spark, mid_dir):
     # The versions of the earlier pages stay as they were when later pages land.
     early = S.balance_sheet_versions(payloads.where(payloads.fetched_at <= fetched[len(fetched) // 2])).drop("valid_to").collect()
     assert {tuple(r) for r in early} <= {tuple(r) for r in versions.drop("valid_to").collect()}
+
+
+def test_forecast_beats_the_share_of_cuts_and_ignores_the_future(spark):
+    rng = random.Random(9)
+    usual = {f"{1000 + i}": rng.randrange(2, 9) for i in range(70)}
+    paid = [(s, D(y, 7, 1), usual[s] + rng.choice((-1.0, -0.5, 0.0, 0.5, 1.0)), 1.0) for y in range(2010, 2022) for s in usual]
+    none = income(spark), spark.createDataFrame([], "stock_code string, year int, quarter int, operating_cashflow decimal(20,2)")
+
+    def forecast(last):
+        return H.dividend_cut_forecast(*none, spark.createDataFrame([p for p in paid if p[1].year <= last], YIELDS)).collect()
+
+    found = forecast(2021)
+    assert {r.year for r in found if r.was_cut is None} == {2020} and {r.year for r in found if r.cut_probability is None} == {2010}
+    error, plain, judged = 0.0, 0.0, 0
+    for r in found:
+        past = [o.was_cut for o in found if o.year < r.year]
+        share = sum(past) / len(past) if past else None
+        if len(past) < 200:
+            assert r.cut_probability == pytest.approx(share)
+        elif r.was_cut is not None:
+            judged += 1
+            error += (r.was_cut - r.cut_probability) ** 2
+            plain += (r.was_cut - share) ** 2
+    assert judged >= 200 and error < 0.9 * plain
+    known = {(r.stock_code, r.year): r.cut_probability for r in found}
+    assert all(known[r.stock_code, r.year] == r.cut_probability for r in forecast(2017))
+
+
+def income(spark):
+    kinds = {"year": "int", "quarter": "int"}
+    return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in schemas.INCOME_COLUMNS))

@@ -81,6 +81,7 @@ CASES = {
     "yield_percent_check": H.YIELD_PERCENT_CHECK_SQL,
     "industry_return_index": RT.INDUSTRY_RETURN_INDEX_SQL,
     "dividend_event_study": RT.DIVIDEND_EVENT_STUDY_SQL,
+    "dividend_cut_forecast": RT.DIVIDEND_CUT_FORECAST_SQL,
     "comoving_stocks": RT.COMOVING_STOCKS_SQL,
     "financial_health_score": RT.FINANCIAL_HEALTH_SCORE_SQL,
     "balance_sheet_versions": RT.BALANCE_SHEET_VERSIONS_SQL,

@@ -175,6 +175,11 @@ def financial_health_score(spark, data_dir):
     return H.financial_health_score(*[_t(spark, data_dir, t) for t in ("balance_sheets", "income_statements", "cashflow_statements")])
 
 
+def dividend_cut_forecast(spark, data_dir):
+    """How likely each company was, at the end of each year, to cut its dividend in the next one."""
+    return H.dividend_cut_forecast(_t(spark, data_dir, "income_statements"), _t(spark, data_dir, "cashflow_statements"), _yields(spark, data_dir))
+
+
 def industry_return_index(spark, data_dir):
     """Daily total-return index of every industry, from 100."""
     return RT.industry_return_index(_t(spark, data_dir, "quotes_daily"), _yields(spark, data_dir), company_industry_join(spark, data_dir))

@@ -280,3 +280,53 @@ def dividend_yield_backtest(quotes: DataFrame, yields: DataFrame, groups: int =
     )
     upto = Window.partitionBy("yield_group").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return results.withColumn("growth", F.product(1 + F.col("mean_return")).over(upto))
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def _level(amount: Column, whole: Column, bounds: tuple[str, ...]) -> Column:
+    """How many of the ``bounds`` ``amount`` exceeds as a multiple of ``whole``, in exact decimals."""
+    return sum(((amount > F.lit(b).cast("decimal(4,2)") * whole).cast("int") for b in bounds), F.lit(0))
+
+
+def dividend_cut_forecast(income: DataFrame, cashflow: DataFrame, yields: DataFrame, least_past: int = 200, weight: int = 20) -> DataFrame:
+    """How likely each company was, at the end of each year, to pay a lower dividend in the next one.
+
+    Companies are compared with earlier cases like theirs: those whose dividend stood alike to
+    their own average of earlier years, and to the trailing earnings per share of the latest
+    statement due by the end of the year. The probability is the share of cuts among these
+    cases, with ``weight`` cases added that were cut as often as all earlier ones. With fewer
+    than ``least_past`` earlier cases, it is the share of all of them. So what happens later
+    never changes it. ``was_cut`` is NULL in the last year, whose next year isn't over.
+    """
+    paid = dividends_by_date(yields).groupBy("stock_code", F.year("ex_dividend_date").alias("year")).agg(F.sum("dividend").cast("decimal(20,4)").alias("dividend"))
+    latest = paid.agg(F.max("year")).scalar()
+    # One row per year of a stock.
+    years = Window.partitionBy("stock_code").orderBy("year")
+    before = years.rowsBetween(Window.unboundedPreceding, -1)
+    following = F.when(F.lead("year").over(years) == F.col("year") + 1, F.lead("dividend").over(years)).otherwise(F.lit(0))
+    cases = paid.withColumns({"_next": following, "_n": F.count("*").over(before).cast("decimal(10,0)"), "_sum": F.sum("dividend").over(before)})
+    cases = cases.where(F.col("year") < latest).select(
+        "stock_code",
+        "year",
+        "dividend",
+        F.when(F.col("year") < latest - 1, F.col("_next") < F.col("dividend")).alias("was_cut"),
+        F.when(F.col("_n") > 0, _level(F.col("dividend") * F.col("_n"), F.col("_sum"), ("0.8", "1", "1.25"))).otherwise(-1).alias("_to_mean"),
+        F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)).alias("record_date"),
+    )
+    earned = trailing_year_results(income, cashflow).select("stock_code", due_date().alias("record_date"), F.col("trailing_eps").alias("eps"))
+    to_earnings = F.when(F.col("eps") > 0, _level(F.col("dividend"), F.col("eps"), ("0.4", "0.7", "1"))).when(F.col("eps") <= 0, 4).otherwise(-1)
+    cases = latest_before(cases, earned, ["stock_code"], "record_date", ["eps"]).withColumn("_to_earnings", to_earnings)
+
+    # At most 30 kinds of cases a year.
+    kind = ["_to_mean", "_to_earnings"]
+    counts = cases.groupBy(*kind, "year").agg(F.count("*").alias("_n"), F.count_if("was_cut").alias("_cuts"))
+    earlier = lambda w: w.orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    past = lambda c, w: F.coalesce(F.sum(c).over(earlier(w)), F.lit(0))
+    alike, everyone = Window.partitionBy(*kind), Window.partitionBy()
+    share = F.try_divide("_all_cuts", "_all")
+    known = counts.select(
+        *kind, "year", past("_n", alike).alias("_n"), past("_cuts", alike).alias("_cuts"), past("_n", everyone).alias("_all"), past("_cuts", everyone).alias("_all_cuts")
+    ).select(*kind, "year", F.when(F.col("_all") < least_past, share).otherwise((F.col("_cuts") + weight * share) / (F.col("_n") + weight)).alias("cut_probability"))
+    return cases.join(F.broadcast(known), [*kind, "year"]).select("stock_code", "year", "dividend", "was_cut", "cut_probability")

@@ -1,6 +1,8 @@
-"""Plain SQL statements (DuckDB dialect) of the return histories, the health score and the balance-sheet versions."""
+"""Plain SQL statements (DuckDB dialect) of the return histories, the health score, the dividend forecast
+and the balance-sheet versions.
+"""
 
-from tickerbook.plans.history_sql import ADJUSTED_PRICE_HISTORY_SQL, TRAILING_YEAR_RESULTS_SQL
+from tickerbook.plans.history_sql import _DIVIDENDS, _DUE, ADJUSTED_PRICE_HISTORY_SQL, TRAILING_YEAR_RESULTS_SQL
 from tickerbook.plans.sql_checks import (
     _BALANCE_HEADERS,
     BALANCE_SHEET_REBUILD_SQL,
@@ -98,3 +100,25 @@ v AS (SELECT * FROM f QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION
 SELECT {_KEY}, CAST(row_number() OVER w AS INTEGER) AS version_no, created_at AS valid_from, lead(created_at) OVER w AS valid_to, {_VALUES}
 FROM v WINDOW w AS (PARTITION BY {_KEY} ORDER BY created_at)
 """
+
+DIVIDEND_CUT_FORECAST_SQL = f"""
+WITH y AS (SELECT stock_code, CAST(year(ex) AS INTEGER) AS year, CAST(sum(CAST(dividend AS DECIMAL(20,4))) AS DECIMAL(20,4)) AS dividend FROM ({_DIVIDENDS}) GROUP BY 1, 2),
+e AS (SELECT stock_code, {_DUE} AS due, trailing_eps AS eps FROM ({TRAILING_YEAR_RESULTS_SQL}) WHERE trailing_eps IS NOT NULL),
+r AS (
+  SELECT y.*, CASE WHEN y.year < (SELECT max(year) - 1 FROM y) THEN coalesce(n.dividend, 0) < y.dividend END AS was_cut,
+    y.dividend::DOUBLE / (SELECT sum(p.dividend)::DOUBLE / count(*) FROM y p WHERE p.stock_code = y.stock_code AND p.year < y.year) AS m,
+    (SELECT arg_max(eps, due) FROM e WHERE e.stock_code = y.stock_code AND year(due) <= y.year)::DOUBLE AS eps
+  FROM y LEFT JOIN y n ON n.stock_code = y.stock_code AND n.year = y.year + 1 WHERE y.year < (SELECT max(year) FROM y)
+), c AS (
+  SELECT *, CASE WHEN m IS NULL THEN -1 ELSE (m > 0.8)::INTEGER + (m > 1)::INTEGER + (m > 1.25)::INTEGER END AS k,
+    CASE WHEN eps IS NULL THEN -1 WHEN eps <= 0 THEN 4
+      ELSE (dividend::DOUBLE / eps > 0.4)::INTEGER + (dividend::DOUBLE / eps > 0.7)::INTEGER + (dividend::DOUBLE / eps > 1)::INTEGER END AS l
+  FROM r
+), p AS (
+  SELECT a.*, count(b.year) AS n, count_if(b.was_cut) / nullif(count(b.year), 0) AS share,
+    count_if(b.k = a.k AND b.l = a.l) AS alike, count_if(b.k = a.k AND b.l = a.l AND b.was_cut) AS cuts
+  FROM c a LEFT JOIN c b ON b.year < a.year GROUP BY ALL
+)
+SELECT stock_code, year, dividend, was_cut, CASE WHEN n < 200 THEN share ELSE (cuts + 20 * share) / (alike + 20) END AS cut_probability
+FROM p
+"""
