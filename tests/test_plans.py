@@ -48,3 +48,9 @@ def test_market_reports_are_split_into_lines_once(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(body") <= 2 * plan.count("quote_report")
     assert plan.count("element_at") == 0
+
+
+def test_matrix_rows_are_built_where_their_date_is(spark, small_dir):
+    """Rows as wide as the matrix are never shuffled, nor begun in more than one task."""
+    plan = jobs.daily_high_matrix(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == plan.count("Exchange hashpartitioning(record_date") == 1
