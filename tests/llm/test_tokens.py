@@ -10,7 +10,7 @@ import pytest
 
 from tickerbook.llm import jobs, packing, token_counts
 from tickerbook.llm.storage import lasting_folder
-from tickerbook.llm.tokens import default_tokenizer, encoder
+from tickerbook.llm.tokens import Encoder, default_tokenizer, encoder
 
 #: Made-up texts with odd white space, special strings and characters of several scripts.
 TEXTS = [
@@ -37,6 +37,16 @@ def test_ids_are_the_library_s(name):
         assert [array("I", x).tolist() for x in own.ids(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_share_a_call():
+    """A call of the library for each word costs more than encoding the word."""
+    own, given = Encoder(default_tokenizer("byte_bpe_50k.json")), []
+    encode = own.encode
+    own.encode = lambda texts: given.extend(texts) or encode(texts)
+    text = " ".join(f"w{i}é,\n{i}<|endoftext|>" for i in range(3000))
+    assert own.ids([text, "", "a b "]) == encode([text, "", "a b "])
+    assert len(given) < 1100
+
+
 def test_sentencepiece_model():
     import sentencepiece
 

@@ -8,9 +8,14 @@ import json
 import os
 import re
 from array import array
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 KEPT_WORDS = 400_000
-AT_ONCE = 4_000
+AT_ONCE = 1_000
 _GAPS = re.compile(r"\s\s")
 
 
@@ -63,27 +68,46 @@ class Encoder:
             and split.get("use_regex", True)
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in parts.get("added_tokens", []))
         )
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        self.after_space = np.zeros(max([*vocabulary.values(), *tokenizer.get_added_tokens_decoder()], default=0) + 1, dtype=bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # byte-level files write a space so
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes; an empty text has none."""
         if not self.by_word:
             return self.encode(texts)
-        split = [None if _GAPS.search(t) else t.split(" ") for t in texts]
+        if not texts:
+            return []
+        apart = [_GAPS.search(t) is not None for t in texts]
+        split = pc.split_pattern(pa.array(["" if a else t for a, t in zip(apart, texts, strict=True)], pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        found = pa.array(self._after_space(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        ends, data = np.frombuffer(found.buffers()[1], np.int64), memoryview(found.buffers()[2] or b"")
         # every word but a text's first comes with the space before it
-        need = {w for words in split if words for w in words[1:]}.difference(self.kept)
+        begins = self.encode([t if a else t.partition(" ")[0] for a, t in zip(apart, texts, strict=True)])
+        bounds = pairwise(split.offsets.to_pylist())
+        return [begin + data[ends[first + 1] : ends[end]] for begin, (first, end) in zip(begins, bounds, strict=True)]
+
+    def _after_space(self, words: list[str]) -> list[bytes]:
+        """Ids of each of some distinct words with a space before it."""
         if len(self.kept) > KEPT_WORDS:
             self.older, self.kept = self.kept, {}
-            need = {w for words in split if words for w in words[1:]}
-        again = self.older.keys() & need
-        self.kept.update((w, self.older[w]) for w in again)
-        new = list(need - again)
-        for at in range(0, len(new), AT_ONCE):  # the library holds about a kilobyte for each text of a call
+        need = [w for w in words if w not in self.kept]
+        self.kept.update((w, self.older[w]) for w in need if w in self.older)
+        new = [w for w in need if w not in self.kept]
+        for at in range(0, len(new), AT_ONCE):
             part = new[at : at + AT_ONCE]
-            self.kept.update(zip(part, self.encode([f" {w}" for w in part]), strict=True))
-        whole = iter(self.encode([t if words is None else words[0] for t, words in zip(texts, split, strict=True)]))
-        get = self.kept.__getitem__
-        return [first if words is None else first + b"".join(map(get, words[1:])) for first, words in zip(whole, split, strict=True)]
-
+            self.kept.update(zip(part, self._encode_words(part), strict=True))
+        return [self.kept[w] for w in words]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, which costs less than a call's overhead for each, and cut its ids before each space."""
+        if all(words):
+            data = self.encode([" " + " ".join(words)])[0]
+            cuts = np.flatnonzero(self.after_space[np.frombuffer(data, np.uint32)]) * 4
+            if len(cuts) == len(words) and cuts[0] == 0:
+                return [data[a:b] for a, b in pairwise([*cuts.tolist(), len(data)])]
+        return self.encode([f" {w}" for w in words])
 
     def rest(self) -> None:
         """Drop the older words at the end of a task, as others may need the memory before the next."""
